@@ -14,15 +14,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def ordered_rank(df: DataFrame, keys: Sequence[str], order: Sequence[str], rank_col: str = "position",
+def ordered_rank(df: DataFrame, keys: Sequence[str], order: Sequence, rank_col: str = "position",
                  running: dict[str, str] | None = None, partitions: int | None = None) -> DataFrame:
     """Add a 0-based rank of each row within ``keys`` ordered by ``order``, plus running sums.
 
-    ``order`` must make rows unique within a key (end it with an id). ``running``
-    maps output column -> summed column; each running sum includes the row itself.
+    ``order`` holds column names or sort expressions (``F.desc(...)``) and must
+    make rows unique within a key (end it with an id). ``running`` maps output
+    column -> summed column; each running sum includes the row itself.
     """
-    keys, order, running = list(keys), list(order), dict(running or {})
-    cols = [F.col(c) for c in keys + order]
+    keys, running = list(keys), dict(running or {})
+    order = [F.col(c) if isinstance(c, str) else c for c in order]
+    cols = [F.col(c) for c in keys] + order
     ranged = (df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols))
     ranged = (ranged.sortWithinPartitions(*cols)
               .withColumn("_rk_mid", F.monotonically_increasing_id())

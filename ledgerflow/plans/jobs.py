@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import anomaly, budget, cleaning, stats
+from ledgerflow.operators import alerts, anomaly, budget, cleaning, stats
 from ledgerflow.operators.ordering import ordered_rank
 from ledgerflow.plans.defaults import AS_OF, DAYS_REMAINING
 from ledgerflow.session import work_path
@@ -221,3 +221,88 @@ def quick_insights(spark, folder):
     ledger = _ledger(spark, folder)
     return budget.quick_insights(ledger, budget.ledger_summary(ledger), stats.category_breakdown(ledger),
                                  _budgets(spark, folder))
+
+
+# --- alerts ---------------------------------------------------------------------------------
+
+def _summary(spark, folder):
+    return budget.ledger_summary(_ledger(spark, folder))
+
+
+def budget_alerts(spark, folder, warning: float = 0.7, critical: float = 0.9):
+    return alerts.budget_alerts(_summary(spark, folder), _budgets(spark, folder), warning, critical)
+
+
+def anomaly_alerts(spark, folder, threshold: float = 0.6):
+    return alerts.anomaly_alerts(_ledger(spark, folder), threshold)
+
+
+def category_alerts(spark, folder, threshold: float = 0.8):
+    return alerts.category_alerts(_ledger(spark, folder), read_table(spark, folder, "category_limits"), threshold)
+
+
+def daily_summary_alerts(spark, folder, as_of: dt.datetime = AS_OF):
+    ledger = _ledger(spark, folder, as_of)
+    return alerts.daily_summary_alerts(ledger, budget.ledger_summary(ledger), _budgets(spark, folder, as_of),
+                                       as_of.date())
+
+
+def alert_candidates(spark, folder, as_of: dt.datetime = AS_OF, budget_rule: bool = True,
+                     anomaly_rule: bool = True, category_rule: bool = True, daily_summary_rule: bool = True):
+    """The enabled alert rules for every user, as alert-log rows."""
+    ledger = _ledger(spark, folder, as_of)
+    summary = budget.ledger_summary(ledger)
+    in_force = _budgets(spark, folder, as_of)
+    rows = {}
+    if budget_rule:
+        rows["budget"] = alerts.budget_alerts(summary, in_force)
+    if anomaly_rule:
+        rows["anomaly"] = alerts.anomaly_alerts(ledger)
+    if category_rule:
+        rows["category"] = alerts.category_alerts(ledger, read_table(spark, folder, "category_limits"))
+    if daily_summary_rule:
+        rows["daily_summary"] = alerts.daily_summary_alerts(ledger, summary, in_force, as_of.date())
+    return alerts.as_alerts(rows, as_of)
+
+
+def generate_alerts(spark, folder, as_of: dt.datetime = AS_OF, log_path: str | None = None, **switches):
+    """Nightly run: append the new alerts to the log at ``log_path`` (a copy of the stored log when
+    not given) and return the rows appended."""
+    if log_path is None:
+        log_path = work_path(spark, "alert-log")
+        read_table(spark, folder, "alerts").select(*alerts.ALERT_COLUMNS).write.parquet(log_path)
+    return alerts.append_new_alerts(spark, alert_candidates(spark, folder, as_of, **switches), log_path)
+
+
+def active_alerts(spark, folder, severity: str | None = None):
+    return alerts.active_alerts(read_table(spark, folder, "alerts"), severity)
+
+
+def acknowledge_alerts(spark, folder, out_path: str | None = None):
+    updated = alerts.acknowledge_alerts(read_table(spark, folder, "alerts"), read_table(spark, folder, "alert_acks"))
+    out_path = out_path or work_path(spark, "alert-log")
+    updated.write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
+def expire_alerts(spark, folder, as_of: dt.datetime = AS_OF, days: int = 30):
+    return alerts.expire_alerts(read_table(spark, folder, "alerts"), as_of, days)
+
+
+def alert_summary(spark, folder):
+    return alerts.alert_summary(read_table(spark, folder, "alerts"))
+
+
+def export_alerts(spark, folder, out_path: str | None = None):
+    out_path = out_path or work_path(spark, "alerts-json")
+    alerts.export_alerts(read_table(spark, folder, "alerts"), out_path)
+    return alerts.read_exported_alerts(spark, out_path)
+
+
+def import_alerts(spark, folder, log_path: str | None = None):
+    """Export the stored log, import the files into an empty log at ``log_path``, return its rows."""
+    exported = work_path(spark, "alerts-json")
+    alerts.export_alerts(read_table(spark, folder, "alerts"), exported)
+    log_path = log_path or work_path(spark, "alert-log")
+    alerts.import_alerts(spark, exported).write.mode("append").parquet(log_path)
+    return spark.read.parquet(log_path)

@@ -1,23 +1,22 @@
 -- The analysis ledger: valid rows, cleaned text, standard categories, IQR flags, copies removed.
 ws AS (SELECT '[\t\n\x{0b}\f\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]' AS c),
 kept AS (
-  SELECT e.id, e.user_id, e.date, e.amount,
+  SELECT e.id, e.user_id, e.date, e.amount, e.category AS raw_category,
          regexp_replace(e.description, '^' || ws.c || '+|' || ws.c || '+$', '', 'g') AS d0,
-         lower(regexp_replace(e.category, '^' || ws.c || '+|' || ws.c || '+$', '', 'g')) AS c0
+         coalesce(isfinite(e.amount) AND e.amount > 0 AND e.date <= TIMESTAMP '2025-12-31 23:59:59', false) AS valid
   FROM expenses e, ws
-  WHERE isfinite(e.amount) AND e.amount > 0 AND e.date <= TIMESTAMP '2025-12-31 23:59:59'
 ),
 brands(pat, rep, ord) AS (VALUES
   ('mcdonalds?(''s)?', 'McDonald''s', 1), ('uber', 'Uber', 2), ('amazon', 'Amazon', 3),
   ('netflix', 'Netflix', 4), ('starbucks?', 'Starbucks', 5), ('google', 'Google', 6),
   ('apple', 'Apple', 7), ('microsoft', 'Microsoft', 8)),
 described AS (
-  SELECT id, user_id, date, amount, c0,
+  SELECT id, user_id, date, amount, raw_category, valid,
     CASE WHEN d0 IS NULL OR d0 IN ('', 'nan') THEN 'Unknown Expense' ELSE d0 END AS d1
   FROM kept
 ),
 rewritten AS (
-  SELECT id, user_id, date, amount, c0,
+  SELECT id, user_id, date, amount, raw_category, valid,
     -- each rewrite runs twice: a match consumes the separator after it, which the next match needs
     regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
     regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
@@ -40,8 +39,12 @@ rewritten AS (
       '(?i)(^|[^\pL\pN_])microsoft([^\pL\pN_]|$)', '\1Microsoft\2', 'g') AS description
   FROM described
 ),
-categorized AS (
-  SELECT id, user_id, date, amount, description,
+labels AS (
+  SELECT raw_category, lower(regexp_replace(raw_category, '^' || ws.c || '+|' || ws.c || '+$', '', 'g')) AS c0
+  FROM (SELECT DISTINCT category AS raw_category FROM expenses), ws
+),
+label_map AS (
+  SELECT raw_category,
     CASE
       WHEN c0 IS NULL THEN 'Other'
       WHEN contains(c0, 'food & dining') OR contains(c0, 'food & drink') OR contains(c0, 'restaurants')
@@ -61,7 +64,12 @@ categorized AS (
       WHEN c0 IN ('food', 'travel', 'entertainment', 'shopping', 'healthcare', 'bills', 'education', 'other')
         THEN upper(c0[1]) || c0[2:]
       ELSE 'Other' END AS category
-  FROM rewritten
+  FROM labels
+),
+categorized AS (
+  SELECT r.id, r.user_id, r.date, r.amount, r.description, m.category
+  FROM rewritten r JOIN label_map m ON r.raw_category IS NOT DISTINCT FROM m.raw_category
+  WHERE r.valid
 ),
 quartiles AS (
   SELECT user_id, quantile_cont(amount, 0.25) AS q1, quantile_cont(amount, 0.75) AS q3

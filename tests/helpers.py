@@ -32,6 +32,12 @@ def duck(folder_path: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if not isinstance(v, (list, tuple)) and not hasattr(v, "tolist"):
+        try:
+            if pd.isna(v):
+                return None
+        except (TypeError, ValueError):
+            pass
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
