@@ -26,13 +26,13 @@ def valid_expenses(expenses: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 
 def clean_descriptions(expenses: DataFrame) -> DataFrame:
-    return expenses.select("id", text.clean_description(F.col("description")).alias("description"))
+    return text.with_clean_description(expenses.select("id", "description"))
 
 
 def canonicalize_categories(expenses: DataFrame) -> DataFrame:
     """One row per distinct stored label with its standard category."""
     labels = expenses.select(F.col("category").alias("raw_category")).distinct()
-    return labels.withColumn("category", text.canonical_category(F.col("raw_category")))
+    return text.with_canonical_category(labels, "raw_category", "category")
 
 
 def exact_quantiles(rows: DataFrame, probs: dict[str, float], key: str = "user_id", value: str = "amount",
@@ -97,11 +97,8 @@ def dedup_transactions(rows: DataFrame, key_cols=("user_id", "date", "amount", "
 def build_ledger(expenses: DataFrame, as_of: dt.datetime, outliers: bool = True, position: bool = True,
                  exact_quartiles: bool = True) -> DataFrame:
     """The analysis ledger. ``outliers`` and ``position`` can be skipped when a report needs neither."""
-    kept = valid_expenses(expenses, as_of).select(
-        "id", "user_id", "date", "amount",
-        text.clean_description(F.col("description")).alias("description"),
-        text.canonical_category(F.col("category")).alias("category"),
-    )
+    kept = valid_expenses(expenses, as_of).select("id", "user_id", "date", "amount", "description", "category")
+    kept = text.with_canonical_category(text.with_clean_description(kept))
     if outliers:
         kept = flag_outliers(kept, iqr_bounds(kept, exact=exact_quartiles)).drop("q1", "q3")
     else:

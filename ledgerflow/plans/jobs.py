@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions import text
 from ledgerflow.operators import alerts, anomaly, budget, cleaning, stats
 from ledgerflow.operators.ordering import ordered_rank
 from ledgerflow.plans.defaults import AS_OF, DAYS_REMAINING
@@ -65,9 +66,8 @@ def approx_iqr_outliers(spark: SparkSession, folder: str, as_of: dt.datetime = A
 
 
 def dedup_expenses(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    from ledgerflow.functions.text import clean_description
-    rows = cleaning.valid_expenses(read_table(spark, folder, "expenses"), as_of).select(
-        "id", "user_id", "date", "amount", clean_description(F.col("description")).alias("description"))
+    rows = text.with_clean_description(cleaning.valid_expenses(read_table(spark, folder, "expenses"), as_of)
+                                       .select("id", "user_id", "date", "amount", "description"))
     return cleaning.dedup_transactions(rows).select("id", "user_id", "date", "amount", "description")
 
 
