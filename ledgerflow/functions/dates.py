@@ -14,10 +14,16 @@ def parse_date(col: Column, formats=None) -> Column:
     A format applies only when the whole value has its shape and names a real
     calendar date, so 2024-02-30 and words give null.
     """
-    out = None
+    # Formats sharing a shape (MM/dd/yyyy and dd/MM/yyyy) are tried in order under one shape test;
+    # different shapes exclude each other, so testing each shape once keeps the list's precedence.
+    by_shape: dict[str, list[str]] = {}
     for pattern, shape in (formats or rules.DATE_FORMATS):
-        parsed = F.when(col.rlike(shape), F.try_to_timestamp(col, F.lit(pattern)))
-        out = parsed if out is None else F.coalesce(out, parsed)
+        by_shape.setdefault(shape, []).append(pattern)
+    out = None
+    for shape, patterns in by_shape.items():
+        tries = [F.try_to_timestamp(col, F.lit(p)) for p in patterns]
+        parsed = tries[0] if len(tries) == 1 else F.coalesce(*tries)
+        out = F.when(col.rlike(shape), parsed) if out is None else out.when(col.rlike(shape), parsed)
     return out.cast("timestamp_ntz")
 
 

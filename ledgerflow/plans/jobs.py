@@ -17,6 +17,7 @@ from ledgerflow.operators import alerts, anomaly, budget, cleaning, stats
 from ledgerflow.operators.ordering import ordered_rank
 from ledgerflow.plans.defaults import AS_OF, DAYS_REMAINING
 from ledgerflow.session import work_path
+from ledgerflow.sources import uploads
 from ledgerflow.sources.tables import read_table
 
 
@@ -306,3 +307,51 @@ def import_alerts(spark, folder, log_path: str | None = None):
     log_path = log_path or work_path(spark, "alert-log")
     alerts.import_alerts(spark, exported).write.mode("append").parquet(log_path)
     return spark.read.parquet(log_path)
+
+
+# --- uploaded files -------------------------------------------------------------------------
+
+def _uploads(spark, folder):
+    return uploads.UploadParse(read_table(spark, folder, "upload_files"), read_table(spark, folder, "upload_lines"))
+
+
+def detect_upload_encoding(spark, folder):
+    return uploads.detect_encoding(read_table(spark, folder, "upload_files"), read_table(spark, folder, "upload_lines"))
+
+
+def normalize_upload_headers(spark, folder):
+    return _uploads(spark, folder).mapping
+
+
+def parse_dates(spark, folder):
+    return _uploads(spark, folder).dates()
+
+
+def parse_amounts(spark, folder):
+    return _uploads(spark, folder).amounts()
+
+
+def ingest_uploads_tables(spark, folder, out_path: str, as_of: dt.datetime = AS_OF) -> str:
+    """Clean every upload and store, under ``out_path``: ``cleaned`` (ledger rows), ``quarantined_files``
+    (files lacking required columns, with the names) and ``quarantined_lines`` (dropped lines, with the reason).
+
+    Each table is written whole with overwrite, so a rerun after a stop leaves the same output."""
+    parse = _uploads(spark, folder)
+    cleaned, dropped = parse.cleaned(as_of, with_reasons=True)
+    cleaned.write.mode("overwrite").parquet(f"{out_path}/cleaned")
+    parse.quarantined_files().write.mode("overwrite").parquet(f"{out_path}/quarantined_files")
+    dropped.write.mode("overwrite").parquet(f"{out_path}/quarantined_lines")
+    return f"{out_path}/cleaned"
+
+
+def ingest_uploads(spark, folder, as_of: dt.datetime = AS_OF):
+    return spark.read.parquet(ingest_uploads_tables(spark, folder, work_path(spark, "uploads"), as_of))
+
+
+def upload_quality_report(spark, folder, as_of: dt.datetime = AS_OF):
+    parse = _uploads(spark, folder)
+    return uploads.quality_report(parse, parse.cleaned(as_of))
+
+
+def cleaning_suggestions(spark, folder, as_of: dt.datetime = AS_OF):
+    return uploads.cleaning_suggestions(_uploads(spark, folder).cleaned(as_of))
