@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import text
-from ledgerflow.operators import alerts, anomaly, budget, cleaning, stats
+from ledgerflow.operators import alerts, allocation, anomaly, budget, cleaning, insights, registry, requests, stats
 from ledgerflow.operators.ordering import ordered_rank
 from ledgerflow.plans.defaults import AS_OF, DAYS_REMAINING
 from ledgerflow.session import work_path
+from ledgerflow.sources import requests as req_source
 from ledgerflow.sources import uploads
 from ledgerflow.sources.tables import read_table
 
@@ -355,3 +356,164 @@ def upload_quality_report(spark, folder, as_of: dt.datetime = AS_OF):
 
 def cleaning_suggestions(spark, folder, as_of: dt.datetime = AS_OF):
     return uploads.cleaning_suggestions(_uploads(spark, folder).cleaned(as_of))
+
+
+# --- allocation and recommendations ----------------------------------------------------------
+
+def trend_category_spend(spark, folder, days_remaining: int = DAYS_REMAINING):
+    return allocation.trend_category_spend(_ledger(spark, folder), days_remaining)
+
+
+def allocate_budget(spark, folder, days_remaining: int = DAYS_REMAINING):
+    return allocation.allocate_budget(_ledger(spark, folder), _budgets(spark, folder), days_remaining)
+
+
+def allocation_summary(spark, folder, days_remaining: int = DAYS_REMAINING):
+    return allocation.allocation_summary(_ledger(spark, folder), _budgets(spark, folder), days_remaining)
+
+
+def default_allocation(spark, folder, days_remaining: int = DAYS_REMAINING):
+    return allocation.default_allocation(_budgets(spark, folder), _ledger(spark, folder), days_remaining)
+
+
+def saving_tips(spark, folder):
+    return allocation.saving_tips(_ledger(spark, folder))
+
+
+def spending_recommendations(spark, folder, models_available: int = 0):
+    ledger = _ledger(spark, folder, position=True)
+    daily = stats.daily_totals(ledger)
+    n_rows = ledger.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    return insights.spending_recommendations(
+        n_rows, anomaly.list_anomalies(ledger), stats.category_stats(ledger), stats.spending_trend(daily),
+        stats.weekend_vs_weekday(ledger), models_available)
+
+
+# --- request bodies -------------------------------------------------------------------------
+
+def _requests(spark, folder):
+    return read_table(spark, folder, "api_requests")
+
+
+def parse_api_requests(spark, folder):
+    return req_source.expense_records(_requests(spark, folder))
+
+
+def quarantined_requests(spark, folder):
+    return req_source.quarantined_bodies(_requests(spark, folder))
+
+
+def drop_incomplete_rows(spark, folder):
+    return requests.drop_incomplete_rows(req_source.expense_records(_requests(spark, folder)))
+
+
+def depletion_report(spark, folder):
+    r = _requests(spark, folder)
+    return requests.depletion_report(r, req_source.expense_records(r))
+
+
+def spending_forecast(spark, folder):
+    r = _requests(spark, folder)
+    return requests.spending_forecast(r, req_source.expense_records(r))
+
+
+def category_forecast(spark, folder):
+    r = _requests(spark, folder)
+    return requests.category_forecast(r, req_source.expense_records(r))
+
+
+def allocation_score(spark, folder):
+    r = _requests(spark, folder)
+    return requests.allocation_score(r, req_source.expense_records(r))
+
+
+def anomaly_risk_levels(spark, folder):
+    return requests.anomaly_risk_levels(_requests(spark, folder))
+
+
+# --- stored tables and their versions --------------------------------------------------------
+
+def active_dataset(spark, folder):
+    return registry.active_dataset(read_table(spark, folder, "users"), read_table(spark, folder, "datasets"))
+
+
+def inactive_users(spark, folder, as_of: dt.datetime = AS_OF, days: int = 365):
+    """Users not active in the ``days`` days before ``as_of``: the default set for removal."""
+    users = read_table(spark, folder, "users")
+    return users.filter(F.col("last_active") < F.lit(as_of) - F.make_dt_interval(F.lit(days))) \
+        .select(F.col("id").alias("user_id"))
+
+
+def cascade_user_removal(spark, folder, removed=None, out_path: str | None = None):
+    """Remove users (a DataFrame with ``user_id``; default: :func:`inactive_users`) with their
+    expenses, budgets and datasets; write the four new table versions and return what remains."""
+    tables = {n: read_table(spark, folder, n) for n in ("users", "expenses", "budgets", "datasets")}
+    removed = removed if removed is not None else inactive_users(spark, folder)
+    kept = registry.remove_users(tables, removed)
+    out_path = out_path or work_path(spark, "tables")
+    for name, df in kept.items():
+        df.write.mode("overwrite").parquet(f"{out_path}/{name}")
+    return registry.remaining_rows({n: spark.read.parquet(f"{out_path}/{n}") for n in kept})
+
+
+def register_datasets(spark, folder, as_of: dt.datetime = AS_OF, out_path: str | None = None):
+    cleaned = _uploads(spark, folder).cleaned(as_of)
+    snapshot = registry.register_datasets(read_table(spark, folder, "datasets"),
+                                          read_table(spark, folder, "upload_files"), cleaned)
+    out_path = out_path or work_path(spark, "datasets")
+    snapshot.write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
+def apply_budget_requests(spark, folder, out_path: str | None = None):
+    rows, skipped = registry.budget_requests(_requests(spark, folder))
+    snapshot = registry.apply_budget_requests(read_table(spark, folder, "budgets"), rows)
+    out_path = out_path or work_path(spark, "budgets")
+    snapshot.write.mode("overwrite").parquet(f"{out_path}/budgets")
+    skipped.write.mode("overwrite").parquet(f"{out_path}/skipped_requests")
+    return spark.read.parquet(f"{out_path}/budgets")
+
+
+def load_expenses(spark, folder, loaded_at: dt.datetime = AS_OF, as_of: dt.datetime = AS_OF,
+                  expenses_path: str | None = None):
+    """Append every upload's cleaned rows to the stored expenses at ``expenses_path`` (a copy of the
+    stored table when not given); uploads already present are skipped. Returns the appended rows."""
+    if expenses_path is None:
+        expenses_path = work_path(spark, "expenses")
+        read_table(spark, folder, "expenses").write.parquet(expenses_path)
+    stored = spark.read.parquet(expenses_path)
+    cleaned = spark.read.parquet(ingest_uploads_tables(spark, folder, work_path(spark, "uploads"), as_of))
+    new_rows = registry.expenses_from_uploads(stored, cleaned, loaded_at)
+    staged = f"{expenses_path.rstrip('/')}-staged"
+    new_rows.write.mode("overwrite").parquet(staged)
+    spark.read.parquet(staged).select(*registry.EXPENSE_COLUMNS).write.mode("append").parquet(expenses_path)
+    return spark.read.parquet(staged)
+
+
+def page_expenses(spark, folder, page_size: int = 20, offset: int = 0):
+    return registry.page_expenses(read_table(spark, folder, "expenses"), page_size, offset)
+
+
+def filter_expenses(spark, folder, **filters):
+    return registry.filter_expenses(read_table(spark, folder, "expenses"), **filters)
+
+
+def recent_expenses(spark, folder):
+    return registry.recent_expenses(_ledger(spark, folder))
+
+
+def score_expenses(spark, folder, scored_at: dt.datetime = AS_OF, out_path: str | None = None):
+    """Score every ledger row and write the flags back into a new version of stored expenses."""
+    scores = anomaly.score_expenses(_ledger(spark, folder))
+    out_path = out_path or work_path(spark, "expenses")
+    scores.write.mode("overwrite").parquet(f"{out_path}/scores")
+    stored = spark.read.parquet(f"{out_path}/scores")
+    anomaly.merge_scores(read_table(spark, folder, "expenses"), stored, scored_at) \
+        .write.mode("overwrite").parquet(f"{out_path}/expenses")
+    return stored
+
+
+def export_ledger_csv(spark, folder, out_path: str | None = None):
+    out_path = out_path or work_path(spark, "ledger-csv")
+    registry.write_ledger_csv(_ledger(spark, folder, outliers=True), out_path)
+    return registry.read_ledger_csv(spark, out_path)
