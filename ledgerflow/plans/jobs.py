@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import text
-from ledgerflow.operators import alerts, allocation, anomaly, budget, cleaning, insights, registry, requests, stats
+from ledgerflow.operators import (alerts, allocation, anomaly, budget, cleaning, forest, insights, models, registry,
+                                  requests, stats, textmodel)
 from ledgerflow.operators.ordering import ordered_rank
 from ledgerflow.plans.defaults import AS_OF, DAYS_REMAINING
 from ledgerflow.session import work_path
@@ -517,3 +518,147 @@ def export_ledger_csv(spark, folder, out_path: str | None = None):
     out_path = out_path or work_path(spark, "ledger-csv")
     registry.write_ledger_csv(_ledger(spark, folder, outliers=True), out_path)
     return registry.read_ledger_csv(spark, out_path)
+
+
+# --- text classifier --------------------------------------------------------------------------
+
+def normalize_descriptions(spark, folder):
+    return textmodel.normalize_descriptions(read_table(spark, folder, "phrases"))
+
+
+def augment_descriptions(spark, folder):
+    return textmodel.augment_descriptions(read_table(spark, folder, "phrases"))
+
+
+def stratified_split(spark, folder, seed: int = 42):
+    return textmodel.stratified_split(textmodel.normalize_descriptions(read_table(spark, folder, "phrases")), seed)
+
+
+def tfidf_features(spark, folder, stop_words: list[str] | None = None):
+    normalized = textmodel.normalize_descriptions(read_table(spark, folder, "phrases"))
+    weights, _ = textmodel.tfidf_features(normalized, stop_words)
+    return weights.select("phrase_id", "term", "weight")
+
+
+def train_category_model_tables(spark, folder, model_path: str, seed: int = 42):
+    """Split, augment the training part, fit; save the model and the held-out report under ``model_path``.
+    Returns the held-out predictions."""
+    phrases = read_table(spark, folder, "phrases")
+    normalized = textmodel.normalize_descriptions(phrases)
+    split = textmodel.stratified_split(normalized, seed)
+    train_ids = split.filter(F.col("split") == "train").select("phrase_id")
+    augmented = textmodel.augment_descriptions(phrases.join(train_ids, "phrase_id"))
+    train_rows = augmented.select((F.col("phrase_id") * 2 + F.col("variant")).alias("_rid"),
+                                  text.normalize_text(F.col("description")).alias("text"), "category") \
+        .filter(F.col("text") != "")
+    model = textmodel.train_text_model(train_rows)
+    model.save(spark, f"{model_path}/model")
+    test = normalized.join(split.filter(F.col("split") == "test").select("phrase_id"), "phrase_id")
+    pred = model.predict(test.select("phrase_id", "text"), "phrase_id")
+    out = test.select("phrase_id", F.col("category").alias("label")).join(pred, "phrase_id")
+    out.write.mode("overwrite").parquet(f"{model_path}/test_predictions")
+    stored = spark.read.parquet(f"{model_path}/test_predictions")
+    textmodel.classification_report(stored.select(F.col("label").alias("truth"), F.col("predicted").alias("prediction"))) \
+        .write.mode("overwrite").parquet(f"{model_path}/report")
+    return stored
+
+
+def train_category_model(spark, folder, seed: int = 42):
+    return train_category_model_tables(spark, folder, work_path(spark, "text-model"), seed)
+
+
+def classification_report(spark, folder):
+    """The keyword categoriser judged against the phrase labels."""
+    phrases = read_table(spark, folder, "phrases")
+    return textmodel.classification_report(phrases.select(
+        F.col("category").alias("truth"), text.keyword_category(F.col("description")).alias("prediction")))
+
+
+def categorize_by_keyword(spark, folder):
+    expenses = read_table(spark, folder, "expenses").select("id", "description")
+    return text.with_keyword_category(expenses, "description", "category", "confidence") \
+        .select("id", "category", "confidence")
+
+
+def predict_category(spark, folder, model_path: str | None = None):
+    """Category and probability of every stored description by the text classifier.
+
+    Equal normalised texts are predicted once. ``model_path`` names a saved
+    model; without one a model is trained from the phrases first.
+    """
+    if model_path is None:
+        model_path = work_path(spark, "text-model")
+        train_category_model_tables(spark, folder, model_path)
+    model = textmodel.TextModel.load(spark, f"{model_path}/model")
+    expenses = read_table(spark, folder, "expenses").select("id", text.normalize_text(F.col("description")).alias("text"))
+    texts = expenses.filter(F.col("text") != "").select(F.col("text").alias("_tid"), "text").distinct()
+    pred = model.predict(texts, "_tid")
+    j = expenses.join(pred, expenses["text"] == pred["_tid"], "left")
+    empty = F.col("text") == ""
+    return j.select("id", F.when(empty, "Other").otherwise(F.col("predicted")).alias("category"),
+                    F.when(empty, F.lit(0.0)).otherwise(F.col("probability")).alias("confidence"))
+
+
+# --- numeric models ---------------------------------------------------------------------------
+
+def anomaly_features(spark, folder):
+    return forest.anomaly_features(_ledger(spark, folder))
+
+
+def train_anomaly_model_tables(spark, folder, model_path: str):
+    ledger = _ledger(spark, folder)
+    scale = forest.feature_scaler(ledger)
+    model, scored = forest.train(spark, forest.anomaly_features(ledger, scale))
+    forest.save(model, scale, spark, f"{model_path}/model")
+    scored.write.mode("overwrite").parquet(f"{model_path}/scores")
+    stored = spark.read.parquet(f"{model_path}/scores")
+    stored.agg(F.count_if(~F.col("flagged")).alias("normal"), F.count_if("flagged").alias("anomalous"),
+               F.min("score").alias("min_score"), F.max("score").alias("max_score")) \
+        .write.mode("overwrite").parquet(f"{model_path}/training_stats")
+    return stored
+
+
+def train_anomaly_model(spark, folder):
+    return train_anomaly_model_tables(spark, folder, work_path(spark, "forest"))
+
+
+def detect_anomalies(spark, folder, model_path: str | None = None, use_category: bool = True,
+                     use_date: bool = True, as_of: dt.datetime = AS_OF):
+    if model_path is None:
+        model_path = work_path(spark, "forest")
+        train_anomaly_model_tables(spark, folder, model_path)
+    model, scale = forest.load(spark, f"{model_path}/model")
+    return forest.detect(spark, _ledger(spark, folder), model, scale, use_category,
+                         None if use_date else as_of.date())
+
+
+def depletion_features(spark, folder):
+    return models.depletion_features(stats.daily_totals(_ledger(spark, folder)))
+
+
+def train_depletion_model(spark, folder):
+    return models.train_depletion_model(models.depletion_features(stats.daily_totals(_ledger(spark, folder))))
+
+
+def model_depletion(spark, folder):
+    ledger = _ledger(spark, folder)
+    coefficients = models.train_depletion_model(models.depletion_features(stats.daily_totals(ledger)))
+    in_force = _budgets(spark, folder)
+    linear = budget.linear_depletion(budget.ledger_summary(ledger), in_force)
+    return models.model_depletion(ledger, in_force, coefficients, linear)
+
+
+def train_category_regressors(spark, folder, out_path: str | None = None):
+    fitted = models.train_category_regressors(_ledger(spark, folder))
+    out_path = out_path or work_path(spark, "category-regressors")
+    fitted.write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
+def model_category_spend(spark, folder, days_remaining: int = DAYS_REMAINING):
+    ledger = _ledger(spark, folder)
+    return models.model_category_spend(ledger, models.train_category_regressors(ledger), days_remaining)
+
+
+def train_allocation_model(spark, folder):
+    return models.train_allocation_model(stats.allocation_features(_ledger(spark, folder)))
