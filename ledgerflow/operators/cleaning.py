@@ -126,12 +126,15 @@ def dropped_counts(expenses: DataFrame, ledger: DataFrame, as_of: dt.datetime) -
                     (F.col("_kept") - F.coalesce(F.col("_ledger"), F.lit(0))).alias("duplicate")))
 
 
-def write_ledger(ledger: DataFrame, path: str, buckets: int | None = None) -> None:
+def write_ledger(ledger: DataFrame, path: str, files: int | None = None) -> None:
     """Store the ledger clustered by user so per-user reads touch few files.
 
-    Rows are hash-partitioned by user and sorted by (user, date) within files,
-    so Parquet min/max statistics prune by user; no directory per user is made,
-    which would not scale to millions of users.
+    Rows are range-partitioned on (user, date, row_id) and sorted within files:
+    each file holds a contiguous user range, so Parquet min/max statistics prune
+    per-user reads, and a user with very many rows spans several files instead
+    of one oversized task. No directory per user is made, which would not scale
+    to millions of users.
     """
-    out = ledger.repartition(buckets, "user_id") if buckets else ledger.repartition("user_id")
-    out.sortWithinPartitions("user_id", "date", "row_id").write.mode("overwrite").parquet(path)
+    cols = [F.col("user_id"), F.col("date"), F.col("row_id")]
+    out = ledger.repartitionByRange(files, *cols) if files else ledger.repartitionByRange(*cols)
+    out.sortWithinPartitions(*cols).write.mode("overwrite").parquet(path)

@@ -16,17 +16,35 @@ from ledgerflow.functions import text
 from ledgerflow.operators import (alerts, allocation, anomaly, budget, cleaning, forest, insights, models, registry,
                                   requests, stats, textmodel)
 from ledgerflow.operators.ordering import ordered_rank
+from ledgerflow.plans import reports
 from ledgerflow.plans.defaults import AS_OF, DAYS_REMAINING
 from ledgerflow.session import work_path
 from ledgerflow.sources import requests as req_source
 from ledgerflow.sources import uploads
 from ledgerflow.sources.tables import read_table
+from ledgerflow.streaming import entries
+
+
+_STORED_LEDGERS: dict[tuple, str] = {}
+
+
+def ledger_table(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """The stored ledger of ``folder`` for ``as_of``, built and written once per session.
+
+    Analytics read this table, as they would read the nightly ledger table in
+    production, instead of re-cleaning the expenses in every job.
+    """
+    key = (spark.sparkContext.applicationId, folder, as_of)
+    path = _STORED_LEDGERS.get(key)
+    if path is None:
+        path = build_ledger_table(spark, folder, work_path(spark, "ledger"), as_of)
+        _STORED_LEDGERS[key] = path
+    return spark.read.parquet(path)
 
 
 def _ledger(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF, outliers: bool = False,
             position: bool = False) -> DataFrame:
-    return cleaning.build_ledger(read_table(spark, folder, "expenses"), as_of, outliers=outliers,
-                                 position=position)
+    return ledger_table(spark, folder, as_of)
 
 
 def _budgets(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -> DataFrame:
@@ -47,7 +65,9 @@ def build_ledger_table(spark: SparkSession, folder: str, out_path: str, as_of: d
 
 
 def build_ledger(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    return spark.read.parquet(build_ledger_table(spark, folder, work_path(spark, "ledger"), as_of))
+    path = build_ledger_table(spark, folder, work_path(spark, "ledger"), as_of)
+    _STORED_LEDGERS[(spark.sparkContext.applicationId, folder, as_of)] = path
+    return spark.read.parquet(path)
 
 
 def canonicalize_categories(spark: SparkSession, folder: str) -> DataFrame:
@@ -662,3 +682,60 @@ def model_category_spend(spark, folder, days_remaining: int = DAYS_REMAINING):
 
 def train_allocation_model(spark, folder):
     return models.train_allocation_model(stats.allocation_features(_ledger(spark, folder)))
+
+
+# --- streams of manual entries ----------------------------------------------------------------
+
+def _entries_source(folder: str):
+    return folder.rstrip("/"), "new_entries.parquet*"
+
+
+def ingest_new_entries(spark, folder, out_path: str | None = None):
+    """Run the entry stream to the end of its input; return the accepted entries.
+
+    Restarting with the same ``out_path`` resumes from its checkpoint.
+    """
+    out_path = out_path or work_path(spark, "entries")
+    query = entries.run_ingest(spark, _entries_source(folder), out_path, f"{out_path}/_checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{out_path}/accepted").drop("batch_id")
+
+
+def streaming_daily_totals(spark, folder, out_path: str | None = None):
+    out_path = out_path or work_path(spark, "daily-totals")
+    query = entries.run_daily_totals(spark, _entries_source(folder), out_path, f"{out_path}/_checkpoint")
+    query.awaitTermination()
+    return entries.latest_values(spark.read.parquet(f"{out_path}/updates"), ["user_id", "day"], ["total", "n"])
+
+
+def streaming_budget_alerts(spark, folder, as_of: dt.datetime = AS_OF, out_path: str | None = None):
+    out_path = out_path or work_path(spark, "budget-stream")
+    in_force = _budgets(spark, folder, as_of)
+    query = entries.run_budget_alerts(spark, _entries_source(folder), in_force, out_path,
+                                      f"{out_path}/_checkpoint", as_of)
+    query.awaitTermination()
+    return entries.budget_levels(entries.current_spend(spark, out_path), in_force)
+
+
+# --- composite reports ------------------------------------------------------------------------
+
+def ledger_analysis(spark, folder, models_available: int = 0):
+    return reports.ledger_analysis(_ledger(spark, folder, position=True), models_available)
+
+
+def dashboard_summary(spark, folder):
+    ledger = _ledger(spark, folder)
+    in_force = _budgets(spark, folder)
+    depletion = budget.linear_depletion(budget.ledger_summary(ledger), in_force)
+    return reports.dashboard_summary(ledger, in_force, depletion)
+
+
+def spending_patterns(spark, folder):
+    records = requests.drop_incomplete_rows(req_source.expense_records(_requests(spark, folder)))
+    return reports.spending_patterns(records.withColumn("row_id", F.col("position").cast("long")))
+
+
+def ingest_report(spark, folder, as_of: dt.datetime = AS_OF):
+    parse = _uploads(spark, folder)
+    cleaned = spark.read.parquet(ingest_uploads_tables(spark, folder, work_path(spark, "uploads"), as_of))
+    return reports.ingest_report(uploads.quality_report(parse, cleaned), cleaned, uploads.cleaning_suggestions(cleaned))
