@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.numeric import round2
+
 # Recommendation rules in the order they are considered: (number, type, priority).
 RULES = [
     (1, "anomaly_alert", "high"),
@@ -54,3 +56,15 @@ def spending_recommendations(n_rows: DataFrame, anomalies: DataFrame, category_s
     w = Window.partitionBy("user_id").orderBy("_rule", F.asc_nulls_first("category"))
     ranked = out.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= limit)
     return ranked.select("user_id", F.col("rank").cast("int").alias("rank"), "type", "priority", "category")
+
+
+def burn_rate(summary: DataFrame, consistency: DataFrame, anomalies: DataFrame) -> DataFrame:
+    """Spend per active day with weekly and monthly projections, the consistency label and the
+    percentage of rows listed as anomalies (figures rounded half-up to 2 places)."""
+    listed = anomalies.groupBy("user_id").agg(F.count(F.lit(1)).alias("_a"))
+    j = summary.join(consistency.select("user_id", F.col("label").alias("consistency")), "user_id") \
+        .join(listed, "user_id", "left")
+    rate = F.col("total") / F.col("active_days")
+    return j.select("user_id", round2(rate).alias("daily_burn_rate"), round2(rate * 7).alias("weekly_projection"),
+                    round2(rate * 30).alias("monthly_projection"), "consistency",
+                    round2(F.lit(100.0) * F.coalesce(F.col("_a"), F.lit(0)) / F.col("n")).alias("anomaly_rate"))

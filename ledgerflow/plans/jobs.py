@@ -164,6 +164,12 @@ def spending_consistency(spark, folder):
     return stats.spending_consistency(stats.daily_totals(_ledger(spark, folder)))
 
 
+def burn_rate(spark, folder):
+    ledger = _ledger(spark, folder, position=True)
+    return insights.burn_rate(budget.ledger_summary(ledger), stats.spending_consistency(stats.daily_totals(ledger)),
+                              anomaly.list_anomalies(ledger))
+
+
 def recent_activity(spark, folder):
     return stats.recent_activity(_ledger(spark, folder))
 
