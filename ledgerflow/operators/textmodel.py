@@ -56,12 +56,13 @@ def terms(texts: DataFrame, id_col: str, stop_words: list[str], max_n: int = 3)
     stop = F.array(*[F.lit(w) for w in stop_words]) if stop_words else F.array().cast("array<string>")
     tokens = F.filter(F.split(F.col("text"), " "), lambda t: (F.length(t) >= 2) & ~F.array_contains(stop, t))
     with_tokens = texts.select(id_col, tokens.alias("_tok"))
+    def gram(n):
+        return lambda i: F.array_join(F.slice(F.col("_tok"), i + 1, n), " ")
+
     grams = [F.col("_tok")]
     for n in range(2, max_n + 1):
         idx = F.sequence(F.lit(0), F.size("_tok") - n)
-        grams.append(F.when(F.size("_tok") >= n, F.transform(
-            idx, lambda i, n=n: F.array_join(F.slice(F.col("_tok"), i + 1, n), " "))).otherwise(
-            F.array().cast("array<string>")))
+        grams.append(F.when(F.size("_tok") >= n, F.transform(idx, gram(n))).otherwise(F.array().cast("array<string>")))
     exploded = with_tokens.select(id_col, F.explode(F.concat(*grams)).alias("term"))
     return exploded.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
 
