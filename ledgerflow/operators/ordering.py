@@ -4,6 +4,11 @@ A window partitioned by the key would put one user's rows on one task. Instead
 the rows are range-partitioned on (key, order), which splits a heavy key over
 many tasks; each task numbers its rows locally, and a small table of per-task,
 per-key counts and sums -- at most (#keys + #tasks) rows -- supplies the offsets.
+
+The numbered rows are read twice (for the block table and for the rows), and
+range bounds come from sampling, so the numbered rows are checkpointed to the
+session's checkpoint folder: both reads then see the same task assignment, and
+a lost executor cannot re-sample different bounds.
 """
 
 from __future__ import annotations
@@ -13,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.session import checkpoint_root
+
 
 def ordered_rank(df: DataFrame, keys: Sequence[str], order: Sequence, rank_col: str = "position",
                  running: dict[str, str] | None = None, partitions: int | None = None) -> DataFrame:
@@ -29,6 +36,8 @@ def ordered_rank(df: DataFrame, keys: Sequence[str], order: Sequence, rank_col:
     ranged = (ranged.sortWithinPartitions(*cols)
               .withColumn("_rk_mid", F.monotonically_increasing_id())
               .withColumn("_rk_part", F.shiftright(F.col("_rk_mid"), 33)))
+    checkpoint_root(df.sparkSession)
+    ranged = ranged.checkpoint(eager=True)
 
     sums = [F.sum(src).alias(f"_rk_sum_{out}") for out, src in running.items()]
     blocks = ranged.groupBy("_rk_part", *keys).agg(F.min("_rk_mid").alias("_rk_first"),

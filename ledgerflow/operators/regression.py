@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.session import ship_package
+
 
 def _moments(df: DataFrame, keys: list[str], features: list[str], label: str) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("_n"), F.avg(label).alias(f"_m_{label}")]
@@ -65,6 +67,7 @@ def fit_linear(df: DataFrame, keys: Sequence[str], features: Sequence[str], labe
             res["rows"] = pdf["_n"].astype("int64")
             yield res
 
+    ship_package(df.sparkSession)
     coef = moments.mapInPandas(solve, out_schema)
     pred = F.col("intercept")
     for f in features:

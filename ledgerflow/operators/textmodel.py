@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import text
 from ledgerflow.operators.ordering import ordered_rank
+from ledgerflow.session import ship_package
 
 WORD = r"(?U)[^\s\x1c-\x1f]+"
 
@@ -104,6 +105,7 @@ def _to_vector(size: int):
 
 def vectors(weights: DataFrame, ids: DataFrame, id_col: str, size: int) -> DataFrame:
     """One sparse feature vector per id (empty for ids without vocabulary terms)."""
+    ship_package(weights.sparkSession)
     grouped = weights.groupBy(id_col).agg(F.collect_list(F.struct("index", "weight")).alias("_e"))
     return ids.join(grouped, id_col, "left").withColumn("features", _to_vector(size)(F.col("_e"))).drop("_e")
 
@@ -161,7 +163,7 @@ def train_text_model(train_rows: DataFrame, stop_words: list[str] | None = None,
     data = vectors(tfidf_weights(tf, vocab, "_rid"), train_rows, "_rid", size) \
         .withColumn("label", F.element_at(index, F.col("category"))) \
         .withColumn("w", F.element_at(weight, F.col("category")))
-    lr = LogisticRegression(family="multinomial", regParam=1.0 / (c * n), elasticNetParam=0.0,
+    lr = LogisticRegression(family="multinomial", regParam=1.0 / (c * n), elasticNetParam=0.0, tol=1e-4,
                             standardization=False, maxIter=max_iter, weightCol="w", fitIntercept=True)
     return TextModel(vocab, labels, lr.fit(data), stop_words)
 

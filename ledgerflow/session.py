@@ -65,3 +65,27 @@ def work_path(spark: SparkSession, name: str) -> str:
     root = checkpoint_root(spark)
     sep = "/" if "://" in root else os.sep
     return f"{root}{sep}{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session (once per application).
+
+    Operators that run pandas functions on executors call this; it zips the
+    package and adds it with ``addPyFile``, the standard way Spark distributes
+    Python code, unless the workers already import it from an installed copy.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="ledgerflow-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "ledgerflow"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

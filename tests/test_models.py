@@ -147,11 +147,13 @@ def test_tfidf_matches_brute_force(spark, small):
     assert len(e) == len(expected) and np.allclose(e["weight_x"], e["weight_y"])
 
 
-@pytest.mark.parametrize("partitions", [1, 5])
+@pytest.mark.parametrize("partitions", [1, 5, 16])
 def test_ordered_rank_equals_row_number_with_a_hot_key(spark, partitions):
-    rng = np.random.default_rng(partitions)
-    rows = [(0 if i % 3 else int(rng.integers(1, 50)), int(rng.integers(0, 100)), i, float(i % 7)) for i in range(3000)]
-    df = spark.createDataFrame(rows, "k long, t long, id long, v double").repartition(partitions)
+    # a third of the rows share key 0; enough rows that range bounds come from sampling
+    n = 60000
+    df = spark.range(n).select(F.col("id"), F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id") % 997 + 1)
+                               .alias("k"), (F.xxhash64("id") % 1000).alias("t"), (F.col("id") % 7).cast("double")
+                               .alias("v")).repartition(partitions)
     got = ordered_rank(df, ["k"], ["t", "id"], running={"run": "v"}).toPandas().sort_values("id")
     w = Window.partitionBy("k").orderBy("t", "id")
     exp = df.select("id", (F.row_number().over(w) - 1).alias("position"),
