@@ -21,7 +21,7 @@ from ledgerflow.plans.defaults import AS_OF, DAYS_REMAINING
 from ledgerflow.session import work_path
 from ledgerflow.sources import requests as req_source
 from ledgerflow.sources import uploads
-from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.tables import read_spread, read_table
 from ledgerflow.streaming import entries
 
 
@@ -56,7 +56,7 @@ def _budgets(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -> Da
 def build_ledger_table(spark: SparkSession, folder: str, out_path: str, as_of: dt.datetime = AS_OF) -> str:
     """Build the ledger, store it clustered by user under ``out_path``/ledger, and store per-user
     drop counts (bad amount, future date, duplicate) under ``out_path``/dropped."""
-    expenses = read_table(spark, folder, "expenses")
+    expenses = read_spread(spark, folder, "expenses")
     ledger = cleaning.build_ledger(expenses, as_of)
     cleaning.write_ledger(ledger, f"{out_path}/ledger")
     stored = spark.read.parquet(f"{out_path}/ledger")
@@ -75,7 +75,7 @@ def canonicalize_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_descriptions(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_descriptions(read_table(spark, folder, "expenses"))
+    return cleaning.clean_descriptions(read_spread(spark, folder, "expenses"))
 
 
 def flag_iqr_outliers(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF, exact: bool = True) -> DataFrame:
@@ -89,7 +89,7 @@ def approx_iqr_outliers(spark: SparkSession, folder: str, as_of: dt.datetime = A
 
 
 def dedup_expenses(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    rows = text.with_clean_description(cleaning.valid_expenses(read_table(spark, folder, "expenses"), as_of)
+    rows = text.with_clean_description(cleaning.valid_expenses(read_spread(spark, folder, "expenses"), as_of)
                                        .select("id", "user_id", "date", "amount", "description"))
     return cleaning.dedup_transactions(rows).select("id", "user_id", "date", "amount", "description")
 
@@ -340,7 +340,7 @@ def import_alerts(spark, folder, log_path: str | None = None):
 # --- uploaded files -------------------------------------------------------------------------
 
 def _uploads(spark, folder):
-    return uploads.UploadParse(read_table(spark, folder, "upload_files"), read_table(spark, folder, "upload_lines"))
+    return uploads.UploadParse(read_table(spark, folder, "upload_files"), read_spread(spark, folder, "upload_lines"))
 
 
 def detect_upload_encoding(spark, folder):
@@ -365,24 +365,38 @@ def ingest_uploads_tables(spark, folder, out_path: str, as_of: dt.datetime = AS_
 
     Each table is written whole with overwrite, so a rerun after a stop leaves the same output."""
     parse = _uploads(spark, folder)
-    cleaned, dropped = parse.cleaned(as_of, with_reasons=True)
+    # Parsed lines are staged once; cleaned rows and both quarantines are derived from the stage.
+    parse.parsed_rows(as_of).write.mode("overwrite").parquet(f"{out_path}/parsed")
+    cleaned, dropped = parse.clean(spark.read.parquet(f"{out_path}/parsed"))
     cleaned.write.mode("overwrite").parquet(f"{out_path}/cleaned")
     parse.quarantined_files().write.mode("overwrite").parquet(f"{out_path}/quarantined_files")
     dropped.write.mode("overwrite").parquet(f"{out_path}/quarantined_lines")
     return f"{out_path}/cleaned"
 
 
+_STORED_UPLOADS: dict[tuple, str] = {}
+
+
+def uploads_table(spark, folder, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """The cleaned upload rows of ``folder`` for ``as_of``, built and stored once per session."""
+    key = (spark.sparkContext.applicationId, folder, as_of)
+    if key not in _STORED_UPLOADS:
+        _STORED_UPLOADS[key] = ingest_uploads_tables(spark, folder, work_path(spark, "uploads"), as_of)
+    return spark.read.parquet(_STORED_UPLOADS[key])
+
+
 def ingest_uploads(spark, folder, as_of: dt.datetime = AS_OF):
-    return spark.read.parquet(ingest_uploads_tables(spark, folder, work_path(spark, "uploads"), as_of))
+    path = ingest_uploads_tables(spark, folder, work_path(spark, "uploads"), as_of)
+    _STORED_UPLOADS[(spark.sparkContext.applicationId, folder, as_of)] = path
+    return spark.read.parquet(path)
 
 
 def upload_quality_report(spark, folder, as_of: dt.datetime = AS_OF):
-    parse = _uploads(spark, folder)
-    return uploads.quality_report(parse, parse.cleaned(as_of))
+    return uploads.quality_report(_uploads(spark, folder), uploads_table(spark, folder, as_of))
 
 
 def cleaning_suggestions(spark, folder, as_of: dt.datetime = AS_OF):
-    return uploads.cleaning_suggestions(_uploads(spark, folder).cleaned(as_of))
+    return uploads.cleaning_suggestions(uploads_table(spark, folder, as_of))
 
 
 # --- allocation and recommendations ----------------------------------------------------------
@@ -484,7 +498,7 @@ def cascade_user_removal(spark, folder, removed=None, out_path: str | None = Non
 
 
 def register_datasets(spark, folder, as_of: dt.datetime = AS_OF, out_path: str | None = None):
-    cleaned = _uploads(spark, folder).cleaned(as_of)
+    cleaned = uploads_table(spark, folder, as_of)
     snapshot = registry.register_datasets(read_table(spark, folder, "datasets"),
                                           read_table(spark, folder, "upload_files"), cleaned)
     out_path = out_path or work_path(spark, "datasets")
@@ -509,8 +523,7 @@ def load_expenses(spark, folder, loaded_at: dt.datetime = AS_OF, as_of: dt.datet
         expenses_path = work_path(spark, "expenses")
         read_table(spark, folder, "expenses").write.parquet(expenses_path)
     stored = spark.read.parquet(expenses_path)
-    cleaned = spark.read.parquet(ingest_uploads_tables(spark, folder, work_path(spark, "uploads"), as_of))
-    new_rows = registry.expenses_from_uploads(stored, cleaned, loaded_at)
+    new_rows = registry.expenses_from_uploads(stored, uploads_table(spark, folder, as_of), loaded_at)
     staged = f"{expenses_path.rstrip('/')}-staged"
     new_rows.write.mode("overwrite").parquet(staged)
     spark.read.parquet(staged).select(*registry.EXPENSE_COLUMNS).write.mode("append").parquet(expenses_path)
@@ -601,7 +614,7 @@ def classification_report(spark, folder):
 
 
 def categorize_by_keyword(spark, folder):
-    expenses = read_table(spark, folder, "expenses").select("id", "description")
+    expenses = read_spread(spark, folder, "expenses").select("id", "description")
     return text.with_keyword_category(expenses, "description", "category", "confidence") \
         .select("id", "category", "confidence")
 
@@ -616,7 +629,7 @@ def predict_category(spark, folder, model_path: str | None = None):
         model_path = work_path(spark, "text-model")
         train_category_model_tables(spark, folder, model_path)
     model = textmodel.TextModel.load(spark, f"{model_path}/model")
-    expenses = read_table(spark, folder, "expenses").select("id", text.normalize_text(F.col("description")).alias("text"))
+    expenses = read_spread(spark, folder, "expenses").select("id", text.normalize_text(F.col("description")).alias("text"))
     texts = expenses.filter(F.col("text") != "").select(F.col("text").alias("_tid"), "text").distinct()
     pred = model.predict(texts, "_tid")
     j = expenses.join(pred, expenses["text"] == pred["_tid"], "left")
@@ -743,5 +756,5 @@ def spending_patterns(spark, folder):
 
 def ingest_report(spark, folder, as_of: dt.datetime = AS_OF):
     parse = _uploads(spark, folder)
-    cleaned = spark.read.parquet(ingest_uploads_tables(spark, folder, work_path(spark, "uploads"), as_of))
+    cleaned = uploads_table(spark, folder, as_of)
     return reports.ingest_report(uploads.quality_report(parse, cleaned), cleaned, uploads.cleaning_suggestions(cleaned))

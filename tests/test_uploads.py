@@ -69,19 +69,16 @@ def test_ingest(spark, where):
 
 
 def test_csv_folder_reader_matches_line_table(spark, where, tmp_path):
-    """Write each upload back out as a CSV file, read the folder, and clean it the same way."""
-    from pyspark.sql import functions as F
-
+    """Write each upload's bytes back out as a CSV file, read the folder, and clean it the same way."""
     from ledgerflow.sources import uploads
-    from ledgerflow.sources.tables import read_table
-
-    lines = read_table(spark, where, "upload_lines")
-    out = str(tmp_path / "files")
-    # one file per upload, lines in order, end-of-line bytes normalised to "\n"
-    lines.select("upload_id", "line_no", F.regexp_replace(F.col("raw").cast("string"), r"(\r\n|\n)$", "").alias("v")) \
-        .repartition("upload_id").sortWithinPartitions("upload_id", "line_no") \
-        .select("upload_id", "v").write.partitionBy("upload_id").text(out)
-    files, read_lines = uploads.read_csv_files(spark, out + "/*")
+
+    _, by_file = ref.read_lines(where)
+    out = tmp_path / "files"
+    out.mkdir()
+    for upload_id, lines in by_file.items():
+        if lines:
+            (out / f"{upload_id}.csv").write_bytes(b"".join(raw for _, raw in sorted(lines)))
+    files, read_lines = uploads.read_csv_files(spark, str(out))
     parse = uploads.UploadParse(files, read_lines)
     got = parse.cleaned(jobs.AS_OF).select("date", "amount", "description", "category", "is_outlier")
     expected = jobs.ingest_uploads(spark, where).select("date", "amount", "description", "category", "is_outlier")
