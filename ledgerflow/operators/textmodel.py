@@ -163,6 +163,8 @@ def train_text_model(train_rows: DataFrame, stop_words: list[str] | None = None,
     data = vectors(tfidf_weights(tf, vocab, "_rid"), train_rows, "_rid", size) \
         .withColumn("label", F.element_at(index, F.col("category"))) \
         .withColumn("w", F.element_at(weight, F.col("category")))
+    # L-BFGS runs one Spark job per iteration; a small training set gains nothing from many partitions.
+    data = data.repartition(max(1, min(data.sparkSession.sparkContext.defaultParallelism, n // 50000 + 1)))
     lr = LogisticRegression(family="multinomial", regParam=1.0 / (c * n), elasticNetParam=0.0, tol=1e-4,
                             standardization=False, maxIter=max_iter, weightCol="w", fitIntercept=True)
     return TextModel(vocab, labels, lr.fit(data), stop_words)
