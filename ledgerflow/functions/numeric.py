@@ -36,3 +36,8 @@ def positive_amount(col: Column) -> Column:
 def exact_sum(col: Column) -> Column:
     """Order-independent sum of amounts: summed as decimal, returned as double."""
     return F.sum(col.cast("decimal(24,6)")).cast("double")
+
+
+def exact_mean(col: Column) -> Column:
+    """Mean of the non-null values as an exact decimal sum divided by their count (null when none)."""
+    return F.try_divide(exact_sum(col), F.count(col))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import dates, rules
-from ledgerflow.functions.numeric import exact_sum, round1, round2
+from ledgerflow.functions.numeric import exact_mean, exact_sum, round1, round2
 from ledgerflow.operators.cleaning import exact_quantiles
 
 DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
@@ -116,7 +116,7 @@ def share_status_summary(ledger: DataFrame, shares: DataFrame | None = None) ->
 def daily_stats(daily: DataFrame) -> DataFrame:
     """Statistics of daily totals; a user's days are bounded by the calendar, so exact medians are cheap."""
     return daily.groupBy("user_id").agg(
-        F.avg("total").alias("mean"), F.median("total").alias("median"),
+        exact_mean(F.col("total")).alias("mean"), F.median("total").alias("median"),
         F.coalesce(F.stddev_samp("total"), F.lit(0.0)).alias("stddev"),
         F.min_by("day", F.struct(-F.col("total"), F.col("day"))).alias("highest_day"),
         F.max("total").alias("highest_total"),
@@ -128,13 +128,14 @@ def weekly_average(ledger: DataFrame, by_year: bool = False) -> DataFrame:
     """Mean of the sums per ISO week number; weeks of different years share a group unless ``by_year``."""
     keys = [F.weekofyear("date").alias("_wk")] + ([F.year("date").alias("_yr")] if by_year else [])
     sums = ledger.groupBy("user_id", *keys).agg(exact_sum(F.col("amount")).alias("_s"))
-    return sums.groupBy("user_id").agg(F.avg("_s").alias("weekly_average"), F.count(F.lit(1)).alias("weeks"))
+    return sums.groupBy("user_id").agg(exact_mean(F.col("_s")).alias("weekly_average"), F.count(F.lit(1)).alias("weeks"))
 
 
 def monthly_average(ledger: DataFrame, by_year: bool = False) -> DataFrame:
     keys = [F.month("date").alias("_m")] + ([F.year("date").alias("_yr")] if by_year else [])
     sums = ledger.groupBy("user_id", *keys).agg(exact_sum(F.col("amount")).alias("_s"))
-    return sums.groupBy("user_id").agg(F.avg("_s").alias("monthly_average"), F.count(F.lit(1)).alias("months"))
+    return sums.groupBy("user_id").agg(exact_mean(F.col("_s")).alias("monthly_average"),
+                                       F.count(F.lit(1)).alias("months"))
 
 
 def weekday_patterns(ledger: DataFrame) -> DataFrame:
@@ -165,8 +166,8 @@ def weekday_totals(ledger: DataFrame) -> DataFrame:
 def weekend_vs_weekday(ledger: DataFrame, ratio: float = 1.2) -> DataFrame:
     weekend = dates.is_weekend(F.col("date"))
     agg = ledger.groupBy("user_id").agg(
-        F.avg(F.when(weekend, F.col("amount"))).alias("weekend_mean"),
-        F.avg(F.when(~weekend, F.col("amount"))).alias("weekday_mean"))
+        exact_mean(F.when(weekend, F.col("amount"))).alias("weekend_mean"),
+        exact_mean(F.when(~weekend, F.col("amount"))).alias("weekday_mean"))
     label = (F.when(F.col("weekend_mean").isNull() | F.col("weekday_mean").isNull(), "insufficient_data")
              .when(F.col("weekend_mean") > ratio * F.col("weekday_mean"), "higher_on_weekends")
              .when(F.col("weekday_mean") > ratio * F.col("weekend_mean"), "higher_on_weekdays")
@@ -188,7 +189,7 @@ def _indexed_days(daily: DataFrame) -> DataFrame:
 def spending_trend(daily: DataFrame, tolerance: float = 0.05) -> DataFrame:
     agg = _indexed_days(daily).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("days"), F.regr_slope("total", "_x").alias("_slope"),
-        F.avg("total").alias("_m"))
+        exact_mean(F.col("total")).alias("_m"))
     slope = F.when(F.col("days") >= 3, F.col("_slope"))
     label = (F.when(F.col("days") < 3, "insufficient_data")
              .when(F.col("_slope") > tolerance * F.col("_m"), "increasing")
@@ -215,7 +216,7 @@ def trend_direction(ledger: DataFrame) -> DataFrame:
 
 def spending_consistency(daily: DataFrame) -> DataFrame:
     agg = daily.groupBy("user_id").agg(F.count(F.lit(1)).alias("days"),
-                                       F.try_divide(F.stddev_samp("total"), F.avg("total")).alias("_cv"))
+                                       F.try_divide(F.stddev_samp("total"), exact_mean(F.col("total"))).alias("_cv"))
     cv = F.when(F.col("days") >= 3, F.col("_cv"))
     label = (F.when(F.col("days") < 3, "insufficient_data").when(F.col("_cv") < 0.3, "very_consistent")
              .when(F.col("_cv") < 0.6, "moderately_consistent").when(F.col("_cv") < 1, "variable")
@@ -302,7 +303,7 @@ def user_expense_stats(ledger: DataFrame, users: DataFrame, start_date: dt.date
 def allocation_features(ledger: DataFrame) -> DataFrame:
     """Per user and category: mean, sample deviation, count, commonest weekday (lowest on ties), share of spend."""
     agg = ledger.groupBy("user_id", "category").agg(
-        F.avg("amount").alias("mean"), F.stddev_samp("amount").alias("stddev"), F.count(F.lit(1)).alias("n"),
+        exact_mean(F.col("amount")).alias("mean"), F.stddev_samp("amount").alias("stddev"), F.count(F.lit(1)).alias("n"),
         F.mode(dates.weekday(F.col("date")), True).cast("int").alias("mode_weekday"),
         exact_sum(F.col("amount")).alias("_total"))
     share = F.col("_total") / F.sum("_total").over(Window.partitionBy("user_id"))

@@ -4,7 +4,7 @@
 listed AS (SELECT l.user_id, count(*) AS a FROM ledger l JOIN r ON lower(l.category) = r.cat
            WHERE l.amount < r.lo OR l.amount > r.hi GROUP BY l.user_id),
 d AS (SELECT user_id, date::date AS day, sum(amount::decimal(24,6))::double AS total FROM ledger GROUP BY 1, 2),
-c AS (SELECT user_id, count(*) AS days, stddev_samp(total) / avg(total) AS cv FROM d GROUP BY user_id),
+c AS (SELECT user_id, count(*) AS days, stddev_samp(total) / (sum(total::decimal(24,6))::double / count(total)) AS cv FROM d GROUP BY user_id),
 s AS (SELECT user_id, count(*) AS n, sum(amount::decimal(24,6))::double AS total, count(DISTINCT date::date) AS act
       FROM ledger GROUP BY user_id)
 SELECT s.user_id, floor(total / act * 100 + 0.5 + 1e-6) / 100 AS daily_burn_rate,

@@ -12,8 +12,8 @@ cst AS (SELECT user_id, category, floor(t * 100 + 0.5 + 1e-6) / 100 AS total, fl
 top AS (SELECT user_id, arg_min(category, (-total, category)) AS cat, arg_min(percent, (-total, category)) AS pct FROM cst GROUP BY 1),
 d AS (SELECT user_id, date::date AS day, sum(amount::decimal(24,6))::double AS total FROM ledger GROUP BY 1, 2),
 x AS (SELECT *, (row_number() OVER (PARTITION BY user_id ORDER BY day) - 1)::double AS xi FROM d),
-tr AS (SELECT user_id, count(*) AS days, regr_slope(total, xi) AS s, avg(total) AS m FROM x GROUP BY 1),
-wk AS (SELECT user_id, avg(CASE WHEN isodow(date) >= 6 THEN amount END) AS we, avg(CASE WHEN isodow(date) < 6 THEN amount END) AS wd
+tr AS (SELECT user_id, count(*) AS days, regr_slope(total, xi) AS s, sum(total::decimal(24,6))::double / count(total) AS m FROM x GROUP BY 1),
+wk AS (SELECT user_id, sum(CASE WHEN isodow(date) >= 6 THEN amount END::decimal(24,6))::double / count(CASE WHEN isodow(date) >= 6 THEN amount END) AS we, sum(CASE WHEN isodow(date) < 6 THEN amount END::decimal(24,6))::double / count(CASE WHEN isodow(date) < 6 THEN amount END) AS wd
        FROM ledger GROUP BY 1),
 cand AS (
   SELECT n.user_id, 1 AS rule, NULL::varchar AS category, 'anomaly_alert' AS type, 'high' AS priority FROM n JOIN listed USING (user_id) WHERE a > 0.1 * n
