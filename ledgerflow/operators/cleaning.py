@@ -60,7 +60,7 @@ def exact_quantiles(rows: DataFrame, probs: dict[str, float], key: str = "user_i
                  F.max(frac).alias(f"_{name}_f")]
     per_key = ranked.filter(cond).groupBy(key).agg(*aggs)
     return per_key.select(key, *[
-        (F.col(f"_{n}_lo") + (F.col(f"_{n}_hi") - F.col(f"_{n}_lo")) * F.col(f"_{n}_f")).cast("double").alias(n)
+        (F.col(f"_{n}_lo") * (1 - F.col(f"_{n}_f")) + F.col(f"_{n}_hi") * F.col(f"_{n}_f")).cast("double").alias(n)
         for n in probs])
 
 

@@ -23,12 +23,15 @@ def depletion_features(daily: DataFrame, window: int = 7) -> DataFrame:
     mean of this and up to ``window - 1`` previous active days, the day's total and the running total."""
     w = Window.partitionBy("user_id").orderBy("day")
     first = F.min("day").over(Window.partitionBy("user_id"))
+    exact = F.col("total").cast("decimal(24,6)")
     return daily.select(
         "user_id", "day", (F.datediff("day", first) + 1).cast("int").alias("days_since_start"),
         dates.weekday(F.col("day")).cast("int").alias("weekday"), F.dayofmonth("day").alias("day_of_month"),
-        F.month("day").alias("month"), F.avg("total").over(w.rowsBetween(-(window - 1), 0)).alias("recent_avg"),
+        F.month("day").alias("month"),
+        (F.sum(exact).over(w.rowsBetween(-(window - 1), 0)).cast("double")
+         / F.count(F.lit(1)).over(w.rowsBetween(-(window - 1), 0))).alias("recent_avg"),
         F.col("total").alias("daily_total"),
-        F.sum("total").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cumulative"))
+        F.sum(exact).over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("double").alias("cumulative"))
 
 
 def train_depletion_model(features: DataFrame, alpha: float = 1.0, min_days: int = 7) -> DataFrame:

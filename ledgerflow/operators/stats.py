@@ -58,7 +58,7 @@ def _category_aggregate(ledger: DataFrame) -> DataFrame:
         exact_sum(F.col("amount")).alias("total"), F.count(F.lit(1)).alias("n"),
         F.stddev_samp("amount").alias("_sd"), F.min("amount").alias("min_amount"),
         F.max("amount").alias("max_amount"))
-    user_total = F.sum("total").over(Window.partitionBy("user_id"))
+    user_total = F.sum(F.col("total").cast("decimal(24,6)")).over(Window.partitionBy("user_id")).cast("double")
     return agg.withColumn("mean", F.col("total") / F.col("n")) \
         .withColumn("percent", F.lit(100.0) * F.col("total") / user_total)
 
@@ -306,5 +306,5 @@ def allocation_features(ledger: DataFrame) -> DataFrame:
         exact_mean(F.col("amount")).alias("mean"), F.stddev_samp("amount").alias("stddev"), F.count(F.lit(1)).alias("n"),
         F.mode(dates.weekday(F.col("date")), True).cast("int").alias("mode_weekday"),
         exact_sum(F.col("amount")).alias("_total"))
-    share = F.col("_total") / F.sum("_total").over(Window.partitionBy("user_id"))
+    share = F.col("_total") / F.sum(F.col("_total").cast("decimal(24,6)")).over(Window.partitionBy("user_id")).cast("double")
     return agg.select("user_id", "category", "mean", "stddev", "n", "mode_weekday", share.alias("share"))

@@ -192,10 +192,11 @@ def user_expense_stats(spark, folder, start_date=None, end_date=None):
 
 
 def running_spend(spark, folder):
-    ledger = _ledger(spark, folder).select("user_id", "row_id", "date", "amount")
+    ledger = _ledger(spark, folder).select("user_id", "row_id", "date", "amount",
+                                           F.col("amount").cast("decimal(24,6)").alias("_exact"))
     ranked = ordered_rank(ledger, ["user_id"], ["date", "row_id"], rank_col="_pos",
-                          running={"running_total": "amount"})
-    return ranked.select("user_id", "row_id", "date", "amount", "running_total")
+                          running={"running_total": "_exact"})
+    return ranked.select("user_id", "row_id", "date", "amount", F.col("running_total").cast("double").alias("running_total"))
 
 
 # --- anomalies ------------------------------------------------------------------------------

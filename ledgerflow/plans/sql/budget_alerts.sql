@@ -5,6 +5,6 @@ summ AS (SELECT user_id, count(*) AS n, sum(amount::decimal(24,6))::double AS to
            max(date) AS last_date, count(DISTINCT date::date) AS active_days,
            CAST(floor(epoch(max(date) - min(date)) / 86400) AS BIGINT) AS span_days FROM ledger GROUP BY user_id)
 SELECT user_id, CASE WHEN total / budget >= 0.9 THEN 'critical' ELSE 'warning' END AS severity, total AS spent, budget,
-  100 * total / budget AS percentage, CASE WHEN total / budget >= 1 THEN total - budget END AS overspend,
+  100 * (total / budget) AS percentage, CASE WHEN total / budget >= 1 THEN total - budget END AS overspend,
   CASE WHEN total / budget < 1 THEN budget - total END AS remaining
 FROM summ JOIN bif USING (user_id) WHERE total / budget >= 0.7

@@ -1,7 +1,7 @@
 -- reads: ledger
 , c AS (SELECT user_id, category, sum(amount::decimal(24,6))::double AS total, count(*) AS n,
           coalesce(stddev_samp(amount), 0) AS stddev FROM ledger GROUP BY user_id, category),
-p AS (SELECT *, total / n AS mean, 100 * total / sum(total) OVER (PARTITION BY user_id) AS percent,
+p AS (SELECT *, total / n AS mean, 100 * total / sum(total::decimal(24,6)) OVER (PARTITION BY user_id)::double AS percent,
         CASE category WHEN 'Bills' THEN 40 WHEN 'Food' THEN 25 WHEN 'Shopping' THEN 15 WHEN 'Healthcare' THEN 20
           WHEN 'Travel' THEN 10 WHEN 'Entertainment' THEN 10 WHEN 'Other' THEN 10 ELSE 20 END::double AS "limit"
       FROM c)

@@ -5,5 +5,5 @@
 SELECT user_id, category, floor(t * 100 + 0.5 + 1e-6) / 100 AS total,
   floor(t / n * 100 + 0.5 + 1e-6) / 100 AS mean, n, floor(sd * 100 + 0.5 + 1e-6) / 100 AS stddev,
   floor(mn * 100 + 0.5 + 1e-6) / 100 AS min_amount, floor(mx * 100 + 0.5 + 1e-6) / 100 AS max_amount,
-  floor(100 * t / sum(t) OVER (PARTITION BY user_id) * 10 + 0.5 + 1e-6) / 10 AS percent
+  floor(100 * t / sum(t::decimal(24,6)) OVER (PARTITION BY user_id)::double * 10 + 0.5 + 1e-6) / 10 AS percent
 FROM c

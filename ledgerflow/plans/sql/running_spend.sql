@@ -1,4 +1,4 @@
 -- reads: ledger
 SELECT user_id, row_id, date, amount,
-  sum(amount) OVER (PARTITION BY user_id ORDER BY date, row_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_total
+  sum(amount::decimal(24,6)) OVER (PARTITION BY user_id ORDER BY date, row_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::double AS running_total
 FROM ledger

@@ -1,6 +1,6 @@
 -- reads: ledger
 , c AS (SELECT user_id, category, sum(amount::decimal(24,6))::double AS total FROM ledger GROUP BY user_id, category),
-p AS (SELECT *, 100 * total / sum(total) OVER (PARTITION BY user_id) AS pct,
+p AS (SELECT *, 100 * total / sum(total::decimal(24,6)) OVER (PARTITION BY user_id)::double AS pct,
         CASE category WHEN 'Bills' THEN 40 WHEN 'Food' THEN 25 WHEN 'Shopping' THEN 15 WHEN 'Healthcare' THEN 20
           WHEN 'Travel' THEN 10 WHEN 'Entertainment' THEN 10 WHEN 'Other' THEN 10 ELSE 20 END AS lim FROM c),
 s AS (SELECT *, CASE WHEN pct <= lim THEN 'good' WHEN pct <= 1.5 * lim THEN 'warning' ELSE 'alert' END AS st FROM p),

@@ -8,7 +8,7 @@ c AS (SELECT user_id, category, sum(amount::decimal(24,6))::double AS t, count(*
       FROM ledger GROUP BY 1, 2),
 cst AS (SELECT user_id, category, floor(t * 100 + 0.5 + 1e-6) / 100 AS total, floor(t / cn * 100 + 0.5 + 1e-6) / 100 AS mean, cn,
           floor(sd * 100 + 0.5 + 1e-6) / 100 AS stddev,
-          floor(100 * t / sum(t) OVER (PARTITION BY user_id) * 10 + 0.5 + 1e-6) / 10 AS percent FROM c),
+          floor(100 * t / sum(t::decimal(24,6)) OVER (PARTITION BY user_id)::double * 10 + 0.5 + 1e-6) / 10 AS percent FROM c),
 top AS (SELECT user_id, arg_min(category, (-total, category)) AS cat, arg_min(percent, (-total, category)) AS pct FROM cst GROUP BY 1),
 d AS (SELECT user_id, date::date AS day, sum(amount::decimal(24,6))::double AS total FROM ledger GROUP BY 1, 2),
 x AS (SELECT *, (row_number() OVER (PARTITION BY user_id ORDER BY day) - 1)::double AS xi FROM d),
