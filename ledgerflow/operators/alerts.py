@@ -171,14 +171,16 @@ def new_alerts(candidates: DataFrame, log: DataFrame) -> DataFrame:
     return candidates.join(log.select("id").distinct(), "id", "left_anti")
 
 
-def append_new_alerts(spark, candidates: DataFrame, log_path: str) -> DataFrame:
+def append_new_alerts(spark, candidates: DataFrame, log_path: str, known: DataFrame | None = None) -> DataFrame:
     """Append to the log at ``log_path`` the candidates it does not hold yet; return them.
 
+    ``known`` replaces the log as the set of existing alerts (for a log kept in layers).
+
     The new rows are written to their own folder first and then appended, so a
     stop between the two steps leaves the log unchanged and a restart recomputes
     the same rows.
     """
-    log = spark.read.schema(ALERT_SCHEMA).parquet(log_path)
+    log = known if known is not None else spark.read.schema(ALERT_SCHEMA).parquet(log_path)
     fresh = new_alerts(candidates, log)
     staged = f"{log_path.rstrip('/')}-staged"
     fresh.write.mode("overwrite").parquet(staged)

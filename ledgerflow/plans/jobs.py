@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -295,13 +296,20 @@ def alert_candidates(spark, folder, as_of: dt.datetime = AS_OF, budget_rule: boo
     return alerts.as_alerts(rows, as_of)
 
 
-def generate_alerts(spark, folder, as_of: dt.datetime = AS_OF, log_path: str | None = None, **switches):
-    """Nightly run: append the new alerts to the log at ``log_path`` (a copy of the stored log when
-    not given) and return the rows appended."""
-    if log_path is None:
-        log_path = work_path(spark, "alert-log")
-        read_table(spark, folder, "alerts").select(*alerts.ALERT_COLUMNS).write.parquet(log_path)
-    return alerts.append_new_alerts(spark, alert_candidates(spark, folder, as_of, **switches), log_path)
+def generate_alerts(spark, folder, as_of: dt.datetime = AS_OF, log_path: str | None = None,
+                    appended_path: str | None = None, **switches):
+    """Nightly run: append the new alerts to the log and return the rows appended.
+
+    With ``log_path`` the alerts are appended to that log. Otherwise the stored log of ``folder``
+    is left as it is and new alerts go to ``appended_path`` (default: a new folder), the log being
+    the union of both.
+    """
+    candidates = alert_candidates(spark, folder, as_of, **switches)
+    if log_path is not None:
+        return alerts.append_new_alerts(spark, candidates, log_path)
+    target = appended_path or work_path(spark, "alerts-appended")
+    known = _layered(spark, read_table(spark, folder, "alerts"), target, alerts.ALERT_COLUMNS)
+    return alerts.append_new_alerts(spark, candidates, target, known=known)
 
 
 def active_alerts(spark, folder, severity: str | None = None):
@@ -516,18 +524,31 @@ def apply_budget_requests(spark, folder, out_path: str | None = None):
     return spark.read.parquet(f"{out_path}/budgets")
 
 
+def _layered(spark, base: DataFrame, appended_path: str, columns: list[str]) -> DataFrame:
+    """A stored table as its base rows plus the rows appended under ``appended_path`` (if any)."""
+    try:
+        return base.select(*columns).unionByName(spark.read.parquet(appended_path).select(*columns))
+    except AnalysisException:
+        return base.select(*columns)
+
+
 def load_expenses(spark, folder, loaded_at: dt.datetime = AS_OF, as_of: dt.datetime = AS_OF,
-                  expenses_path: str | None = None):
-    """Append every upload's cleaned rows to the stored expenses at ``expenses_path`` (a copy of the
-    stored table when not given); uploads already present are skipped. Returns the appended rows."""
-    if expenses_path is None:
-        expenses_path = work_path(spark, "expenses")
-        read_table(spark, folder, "expenses").write.parquet(expenses_path)
-    stored = spark.read.parquet(expenses_path)
+                  expenses_path: str | None = None, appended_path: str | None = None):
+    """Append every upload's cleaned rows to the stored expenses; uploads already present are skipped.
+
+    With ``expenses_path`` the rows are appended to that table. Otherwise the stored table of
+    ``folder`` is left as it is and new rows go to ``appended_path`` (default: a new folder), the
+    stored expenses being the union of both. Returns the appended rows.
+    """
+    if expenses_path is not None:
+        target, stored = expenses_path, spark.read.parquet(expenses_path)
+    else:
+        target = appended_path or work_path(spark, "expenses-appended")
+        stored = _layered(spark, read_table(spark, folder, "expenses"), target, registry.EXPENSE_COLUMNS)
     new_rows = registry.expenses_from_uploads(stored, uploads_table(spark, folder, as_of), loaded_at)
-    staged = f"{expenses_path.rstrip('/')}-staged"
+    staged = f"{target.rstrip('/')}-staged"
     new_rows.write.mode("overwrite").parquet(staged)
-    spark.read.parquet(staged).select(*registry.EXPENSE_COLUMNS).write.mode("append").parquet(expenses_path)
+    spark.read.parquet(staged).select(*registry.EXPENSE_COLUMNS).write.mode("append").parquet(target)
     return spark.read.parquet(staged)
 
 

@@ -146,3 +146,13 @@ def test_cascade_removes_every_row_of_removed_users(spark, small):
     kept = jobs.cascade_user_removal(spark, small)
     assert kept.join(removed, "user_id").count() == 0
     assert removed.count() > 0
+
+
+def test_layered_appends_leave_the_stored_tables_alone(spark, small, tmp_path):
+    appended = str(tmp_path / "appended")
+    first = jobs.load_expenses(spark, small, appended_path=appended).count()
+    assert first > 0
+    assert jobs.load_expenses(spark, small, appended_path=appended).count() == 0
+    alerts_appended = str(tmp_path / "alerts")
+    assert jobs.generate_alerts(spark, small, appended_path=alerts_appended).count() > 0
+    assert jobs.generate_alerts(spark, small, appended_path=alerts_appended).count() == 0
