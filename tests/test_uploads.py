@@ -7,7 +7,7 @@ import pytest
 
 from ledgerflow.plans import jobs
 from ledgerflow.plans.defaults import AS_OF
-from tests import upload_reference as ref
+from tests import plain_uploads as ref
 from tests.helpers import assert_same_rows, folder
 
 
