@@ -742,6 +742,14 @@ def ingest_new_entries(spark, folder, out_path: str | None = None):
     return spark.read.parquet(f"{out_path}/accepted").drop("batch_id")
 
 
+def streaming_scored_entries(spark, folder, out_path: str | None = None):
+    """Run the entry stream; return the accepted entries scored on arrival."""
+    out_path = out_path or work_path(spark, "entries")
+    query = entries.run_ingest(spark, _entries_source(folder), out_path, f"{out_path}/_checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{out_path}/scored").drop("batch_id")
+
+
 def streaming_daily_totals(spark, folder, out_path: str | None = None):
     out_path = out_path or work_path(spark, "daily-totals")
     query = entries.run_daily_totals(spark, _entries_source(folder), out_path, f"{out_path}/_checkpoint")

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.functions import text
+from ledgerflow.functions import rules, text
 from ledgerflow.functions.dates import parse_date
 from ledgerflow.functions.numeric import exact_sum, is_finite
+from ledgerflow.functions.scoring import threshold_flag
 from ledgerflow.operators import alerts
 
 ENTRY_SCHEMA = T.StructType([
@@ -68,6 +69,18 @@ def accepted(validated: DataFrame) -> DataFrame:
                          F.when(fill, "predicted").otherwise("given").alias("category_source"))
 
 
+def scored(entries: DataFrame, high: float = 0.7, review_amount: float = 1000.0) -> DataFrame:
+    """Accepted entries scored on arrival: the category-range anomaly flag and confidence, a level,
+    the essential flag and whether the entry needs review (flagged or above ``review_amount``)."""
+    flag, conf = threshold_flag(F.col("amount"), F.col("category"), True)
+    out = entries.withColumn("is_anomaly", flag).withColumn("confidence", conf)
+    level = (F.when(F.col("is_anomaly") & (F.col("confidence") > high), "high")
+             .when(F.col("is_anomaly"), "medium").otherwise("normal"))
+    return out.select("entry_id", "user_id", "date", "amount", "category", "is_anomaly", "confidence",
+                      level.alias("level"), F.col("category").isin(*rules.ESSENTIAL).alias("is_essential"),
+                      (F.col("is_anomaly") | (F.col("amount") > review_amount)).alias("review"))
+
+
 def _batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
@@ -79,6 +92,8 @@ def run_ingest(spark: SparkSession, source: str, out: str, checkpoint: str, avai
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         accepted(batch).write.mode("overwrite").parquet(_batch_path(f"{out}/accepted", batch_id))
+        scored(spark.read.parquet(_batch_path(f"{out}/accepted", batch_id))) \
+            .write.mode("overwrite").parquet(_batch_path(f"{out}/scored", batch_id))
         batch.filter(F.col("reason").isNotNull()).select("entry_id", "user_id", "submitted_at", "reason") \
             .write.mode("overwrite").parquet(_batch_path(f"{out}/quarantined", batch_id))
         batch.unpersist()
