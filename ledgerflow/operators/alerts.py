@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.functions import rules
+from ledgerflow.functions import dates, rules
 from ledgerflow.functions.numeric import exact_sum
 from ledgerflow.functions.scoring import threshold_flag
 from ledgerflow.operators.ordering import ordered_rank
@@ -79,7 +79,7 @@ def category_alerts(ledger: DataFrame, limits: DataFrame, threshold: float = rul
 def daily_summary_alerts(ledger: DataFrame, summary: DataFrame, budgets: DataFrame, day: dt.date,
                          high: float = 1.5, light: float = 0.5) -> DataFrame:
     """Per user who spent on ``day``: that day's spend against their average per covered day."""
-    today = ledger.filter(F.to_date("date") == F.lit(day))
+    today = ledger.filter(F.to_date("date") == dates.day_literal(day))
     per_cat = today.groupBy("user_id", "category").agg(exact_sum(F.col("amount")).alias("_cat"),
                                                        F.count(F.lit(1)).alias("_n"))
     per_user = per_cat.groupBy("user_id").agg(
@@ -91,7 +91,7 @@ def daily_summary_alerts(ledger: DataFrame, summary: DataFrame, budgets: DataFra
     tone = (F.when(F.col("today_total") > high * F.col("daily_average"), "high")
             .when(F.col("today_total") < light * F.col("daily_average"), "light").otherwise("normal"))
     return s.select(
-        "user_id", F.lit(day).alias("day"), "today_total", F.col("today_count").cast("long").alias("today_count"),
+        "user_id", dates.day_literal(day).alias("day"), "today_total", F.col("today_count").cast("long").alias("today_count"),
         "daily_average", F.col("_top.category").alias("top_category"),
         F.col("_top._cat").alias("top_category_amount"), (F.col("budget") - F.col("total")).alias("remaining"),
         (F.col("today_total") / F.col("daily_average")).alias("comparison"), tone.alias("tone"),
@@ -162,7 +162,7 @@ def as_alerts(rule_rows: dict[str, DataFrame], as_of: dt.datetime) -> DataFrame:
     return out.select(
         alert_id(F.col("type"), F.col("user_id"), F.col("category"), day).alias("id"),
         "user_id", "type", "category", "severity", "title", "message",
-        F.lit(as_of).cast("timestamp_ntz").alias("timestamp"), "data",
+        dates.moment(as_of).alias("timestamp"), "data",
         F.lit(False).alias("acknowledged"), F.lit(False).alias("archived"))
 
 
@@ -228,7 +228,7 @@ def acknowledge_alerts(alerts: DataFrame, acks: DataFrame) -> DataFrame:
 
 
 def expire_alerts(alerts: DataFrame, as_of: dt.datetime, days: int = 30) -> DataFrame:
-    cutoff = F.lit(as_of) - F.make_dt_interval(F.lit(days))
+    cutoff = dates.moment(as_of) - F.make_dt_interval(F.lit(days))
     return alerts.distinct().withColumn("archived", F.col("archived") | (F.col("timestamp") < cutoff)) \
         .select(*ALERT_COLUMNS)
 

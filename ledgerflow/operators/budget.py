@@ -14,7 +14,7 @@ from ledgerflow.functions.scoring import threshold_flag
 
 def active_budget(users: DataFrame, budgets: DataFrame, as_of: dt.date) -> DataFrame:
     """Each user's budget in force on ``as_of``: active, range holding the day, largest id wins."""
-    day = F.lit(as_of)
+    day = dates.day_literal(as_of)
     candidates = budgets.filter(F.col("is_active") & (F.col("start_date") <= day) & (F.col("end_date") >= day))
     chosen = candidates.groupBy("user_id").agg(
         F.max_by(F.struct("id", "amount", "period", "start_date", "end_date"), F.col("id")).alias("_b"))
@@ -26,7 +26,7 @@ def active_budget(users: DataFrame, budgets: DataFrame, as_of: dt.date) -> DataF
 
 def budgets_in_force(budgets: DataFrame, as_of: dt.date) -> DataFrame:
     """(user_id, budget) for users with a budget in force on ``as_of``."""
-    day = F.lit(as_of)
+    day = dates.day_literal(as_of)
     return (budgets.filter(F.col("is_active") & (F.col("start_date") <= day) & (F.col("end_date") >= day))
             .groupBy("user_id").agg(F.max_by("amount", "id").alias("budget")))
 

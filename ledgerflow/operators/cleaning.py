@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions import text
+from ledgerflow.functions import dates, text
 from ledgerflow.functions.numeric import positive_amount
 from ledgerflow.operators.ordering import ordered_rank
 
@@ -22,7 +22,7 @@ LEDGER_COLUMNS = ["user_id", "row_id", "date", "amount", "description", "categor
 
 def valid_expenses(expenses: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Rows with a finite amount > 0 and a date no later than ``as_of``."""
-    return expenses.filter(positive_amount(F.col("amount")) & (F.col("date") <= F.lit(as_of)))
+    return expenses.filter(positive_amount(F.col("amount")) & (F.col("date") <= dates.moment(as_of)))
 
 
 def clean_descriptions(expenses: DataFrame) -> DataFrame:
@@ -114,7 +114,7 @@ def build_ledger(expenses: DataFrame, as_of: dt.datetime, outliers: bool = True,
 def dropped_counts(expenses: DataFrame, ledger: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Per user, rows dropped by reason: bad amount, future date, duplicate."""
     bad_amount = ~positive_amount(F.col("amount"))
-    future = ~bad_amount & (F.col("date") > F.lit(as_of))
+    future = ~bad_amount & (F.col("date") > dates.moment(as_of))
     per_user = expenses.groupBy("user_id").agg(
         F.count_if(bad_amount).alias("bad_amount"),
         F.count_if(future).alias("future_date"),

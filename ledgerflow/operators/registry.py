@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions import text
+from ledgerflow.functions import dates, text
 from ledgerflow.functions.numeric import exact_sum, is_finite
 from ledgerflow.operators.ordering import ordered_rank
 from ledgerflow.sources import requests as req
@@ -130,8 +130,8 @@ def expenses_from_uploads(expenses: DataFrame, cleaned: DataFrame, loaded_at: dt
     return ranked.select(
         (F.lit(base) + F.col("_seq") + 1).alias("id"), "user_id", F.col("upload_id").alias("dataset_id"),
         "date", "amount", "description", "category", F.lit(False).alias("is_anomaly"),
-        F.lit(None).cast("double").alias("anomaly_confidence"), F.lit(loaded_at).cast("timestamp_ntz").alias("created_at"),
-        F.lit(loaded_at).cast("timestamp_ntz").alias("updated_at"))
+        F.lit(None).cast("double").alias("anomaly_confidence"), dates.moment(loaded_at).alias("created_at"),
+        dates.moment(loaded_at).alias("updated_at"))
 
 
 def page_expenses(expenses: DataFrame, page_size: int, offset: int = 0) -> DataFrame:
@@ -168,9 +168,9 @@ def filter_expenses(expenses: DataFrame, user_id=None, category=None, start_date
     if category is not None:
         cond &= F.col("category") == F.lit(category)
     if start_date is not None:
-        cond &= F.col("date") >= F.lit(_as_timestamp(start_date))
+        cond &= F.col("date") >= dates.moment(_as_timestamp(start_date))
     if end_date is not None:
-        cond &= F.col("date") <= F.lit(_as_timestamp(end_date))
+        cond &= F.col("date") <= dates.moment(_as_timestamp(end_date))
     amount_ok = ~F.isnan("amount")
     if min_amount is not None:
         cond &= amount_ok & (F.col("amount") >= F.lit(float(min_amount)))

@@ -254,9 +254,9 @@ def _filters(df: DataFrame, category=None, start_date=None, end_date=None, min_a
     if category is not None:
         cond &= F.col("category") == F.lit(category)
     if start_date is not None:
-        cond &= F.col("date") >= F.lit(start_date)
+        cond &= F.col("date") >= dates.moment(start_date)
     if end_date is not None:
-        cond &= F.col("date") <= F.lit(end_date)
+        cond &= F.col("date") <= dates.moment(end_date)
     if min_amount is not None:
         cond &= F.col("amount") >= F.lit(float(min_amount))
     if max_amount is not None:
@@ -279,9 +279,9 @@ def user_expense_stats(ledger: DataFrame, users: DataFrame, start_date: dt.date
     """User totals (category null) and per-category figures in one grouping-sets aggregate."""
     cond = F.lit(True)
     if start_date is not None:
-        cond &= F.col("date") >= F.lit(dt.datetime.combine(start_date, dt.time()))
+        cond &= F.col("date") >= dates.moment(start_date)
     if end_date is not None:
-        cond &= F.col("date") < F.lit(dt.datetime.combine(end_date + dt.timedelta(days=1), dt.time()))
+        cond &= F.col("date") < dates.moment(end_date + dt.timedelta(days=1))
     rows = ledger.filter(cond)
     grouped = rows.groupingSets([["user_id"], ["user_id", "category"]], "user_id", "category").agg(
         F.grouping("category").alias("_g"), F.count(F.lit(1)).alias("n"),

@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions import text
+from ledgerflow.functions import dates, text
 from ledgerflow.operators import (alerts, allocation, anomaly, budget, cleaning, forest, insights, models, registry,
                                   requests, stats, textmodel)
 from ledgerflow.operators.ordering import ordered_rank
@@ -490,7 +490,7 @@ def active_dataset(spark, folder):
 def inactive_users(spark, folder, as_of: dt.datetime = AS_OF, days: int = 365):
     """Users not active in the ``days`` days before ``as_of``: the default set for removal."""
     users = read_table(spark, folder, "users")
-    return users.filter(F.col("last_active") < F.lit(as_of) - F.make_dt_interval(F.lit(days))) \
+    return users.filter(F.col("last_active") < dates.moment(as_of) - F.make_dt_interval(F.lit(days))) \
         .select(F.col("id").alias("user_id"))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.functions import rules, text
+from ledgerflow.functions import dates, rules, text
 from ledgerflow.functions.dates import parse_date
 from ledgerflow.functions.numeric import exact_sum, is_finite
 from ledgerflow.functions.scoring import threshold_flag
@@ -157,7 +157,7 @@ def run_budget_alerts(spark: SparkSession, source: str, budgets: DataFrame, out:
             "user_id", F.lit("budget").alias("type"), "severity",
             F.concat(F.lit("Budget "), F.col("severity")).alias("title"),
             F.concat(F.format_number("percentage", 1), F.lit("% of the budget used.")).alias("message"),
-            F.lit(as_of).cast("timestamp_ntz").alias("timestamp"),
+            dates.moment(as_of).alias("timestamp"),
             F.to_json(F.struct("spent", "budget", "percentage")).alias("data"),
             F.lit(False).alias("acknowledged"), F.lit(False).alias("archived"))
         try:
