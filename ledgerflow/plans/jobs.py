@@ -43,8 +43,8 @@ def ledger_table(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -
     return spark.read.parquet(path)
 
 
-def _ledger(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF, outliers: bool = False,
-            position: bool = False) -> DataFrame:
+def _ledger(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """The stored ledger; it carries outlier flags and positions, read only when a job selects them."""
     return ledger_table(spark, folder, as_of)
 
 
@@ -166,7 +166,7 @@ def spending_consistency(spark, folder):
 
 
 def burn_rate(spark, folder):
-    ledger = _ledger(spark, folder, position=True)
+    ledger = _ledger(spark, folder)
     return insights.burn_rate(budget.ledger_summary(ledger), stats.spending_consistency(stats.daily_totals(ledger)),
                               anomaly.list_anomalies(ledger))
 
@@ -207,7 +207,7 @@ def threshold_anomalies(spark, folder, use_category: bool = True):
 
 
 def list_anomalies(spark, folder):
-    return anomaly.list_anomalies(_ledger(spark, folder, position=True))
+    return anomaly.list_anomalies(_ledger(spark, folder))
 
 
 def filter_anomalies(spark, folder, **filters):
@@ -431,7 +431,7 @@ def saving_tips(spark, folder):
 
 
 def spending_recommendations(spark, folder, models_available: int = 0):
-    ledger = _ledger(spark, folder, position=True)
+    ledger = _ledger(spark, folder)
     daily = stats.daily_totals(ledger)
     n_rows = ledger.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     return insights.spending_recommendations(
@@ -577,7 +577,7 @@ def score_expenses(spark, folder, scored_at: dt.datetime = AS_OF, out_path: str
 
 def export_ledger_csv(spark, folder, out_path: str | None = None):
     out_path = out_path or work_path(spark, "ledger-csv")
-    registry.write_ledger_csv(_ledger(spark, folder, outliers=True), out_path)
+    registry.write_ledger_csv(_ledger(spark, folder), out_path)
     return registry.read_ledger_csv(spark, out_path)
 
 
@@ -769,7 +769,7 @@ def streaming_budget_alerts(spark, folder, as_of: dt.datetime = AS_OF, out_path:
 # --- composite reports ------------------------------------------------------------------------
 
 def ledger_analysis(spark, folder, models_available: int = 0):
-    return reports.ledger_analysis(_ledger(spark, folder, position=True), models_available)
+    return reports.ledger_analysis(_ledger(spark, folder), models_available)
 
 
 def dashboard_summary(spark, folder):
