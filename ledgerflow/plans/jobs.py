@@ -624,8 +624,18 @@ def train_category_model_tables(spark, folder, model_path: str, seed: int = 42):
     return stored
 
 
+_TRAINED: dict[tuple, str] = {}
+
+
+def _trained_path(spark, kind: str, folder: str) -> str | None:
+    return _TRAINED.get((spark.sparkContext.applicationId, kind, folder))
+
+
 def train_category_model(spark, folder, seed: int = 42):
-    return train_category_model_tables(spark, folder, work_path(spark, "text-model"), seed)
+    path = work_path(spark, "text-model")
+    out = train_category_model_tables(spark, folder, path, seed)
+    _TRAINED[(spark.sparkContext.applicationId, "text", folder)] = path
+    return out
 
 
 def classification_report(spark, folder):
@@ -645,11 +655,14 @@ def predict_category(spark, folder, model_path: str | None = None):
     """Category and probability of every stored description by the text classifier.
 
     Equal normalised texts are predicted once. ``model_path`` names a saved
-    model; without one a model is trained from the phrases first.
+    model; without one the model trained from these phrases earlier in the session is used, or one
+    is trained first.
     """
+    model_path = model_path or _trained_path(spark, "text", folder)
     if model_path is None:
         model_path = work_path(spark, "text-model")
         train_category_model_tables(spark, folder, model_path)
+        _TRAINED[(spark.sparkContext.applicationId, "text", folder)] = model_path
     model = textmodel.TextModel.load(spark, f"{model_path}/model")
     expenses = read_spread(spark, folder, "expenses").select("id", text.normalize_text(F.col("description")).alias("text"))
     texts = expenses.filter(F.col("text") != "").select(F.col("text").alias("_tid"), "text").distinct()
@@ -680,14 +693,19 @@ def train_anomaly_model_tables(spark, folder, model_path: str):
 
 
 def train_anomaly_model(spark, folder):
-    return train_anomaly_model_tables(spark, folder, work_path(spark, "forest"))
+    path = work_path(spark, "forest")
+    out = train_anomaly_model_tables(spark, folder, path)
+    _TRAINED[(spark.sparkContext.applicationId, "forest", folder)] = path
+    return out
 
 
 def detect_anomalies(spark, folder, model_path: str | None = None, use_category: bool = True,
                      use_date: bool = True, as_of: dt.datetime = AS_OF):
+    model_path = model_path or _trained_path(spark, "forest", folder)
     if model_path is None:
         model_path = work_path(spark, "forest")
         train_anomaly_model_tables(spark, folder, model_path)
+        _TRAINED[(spark.sparkContext.applicationId, "forest", folder)] = model_path
     model, scale = forest.load(spark, f"{model_path}/model")
     return forest.detect(spark, _ledger(spark, folder), model, scale, use_category,
                          None if use_date else as_of.date())
