@@ -76,9 +76,9 @@ class HashTable:
 
 
 def write_table(rows: DataFrame, name: str, expected: int) -> HashTable:
-    """Store distinct keys (column ``key``: long, read as unsigned) with their other, numeric columns.
+    """Store keys (column ``key``: long, read as unsigned) with the sums of their other, numeric columns.
 
-    ``expected`` rows, roughly, decide the number of shards.
+    ``expected`` rows, roughly, decide the number of shards; a task holds one shard's rows at a time.
     """
     spark = rows.sparkSession
     ship_package(spark)
@@ -90,14 +90,18 @@ def write_table(rows: DataFrame, name: str, expected: int) -> HashTable:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in groups(batches, "shard"):
             shard = table["shard"][0].as_py()
-            save(folder, f"{shard}-key", table["key"].to_numpy().view(np.uint64))
+            keys = table["key"].to_numpy().view(np.uint64)
+            order = np.argsort(keys)
+            keys = keys[order]
+            first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+            save(folder, f"{shard}-key", keys[first])
             for column in columns:
-                values = table[column].to_numpy()
+                values = np.add.reduceat(table[column].to_numpy()[order], first)
                 save(folder, f"{shard}-{column}", values.astype(np.float32) if values.dtype.kind == "f"
                      else values.astype(np.min_scalar_type(int(values.max()))))
-            yield pa.RecordBatch.from_arrays([pa.array([shard]), pa.array([len(table)])], names=["shard", "rows"])
+            yield pa.RecordBatch.from_arrays([pa.array([shard]), pa.array([len(first)])], names=["shard", "rows"])
 
     sorted_rows = (rows.withColumn("shard", F.shiftrightunsigned("key", 64 - bits)).repartition(1 << bits, "shard")
-                   .sortWithinPartitions("shard", "key"))
+                   .sortWithinPartitions("shard"))
     done = sorted_rows.mapInArrow(write, T.StructType.fromDDL("shard long, rows long")).collect()
     return HashTable(folder, bits, dict(map(tuple, done)), columns)

@@ -80,24 +80,47 @@ class Model(NamedTuple):
         return np.log10(np.where(word == RARE, p / (self.rare + 1), p)), count
 
 
-def count_in_tasks(docs: DataFrame, text: str, keys) -> DataFrame:
-    """Keys with their counts, summed over all texts; ``keys`` makes them from a block of texts."""
+def sum_by_key(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = (np.concatenate(x) for x in zip(*parts))
+    order = np.argsort(keys)
+    first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+    return keys[order][first], np.add.reduceat(counts[order], first)
+
+
+def count_in_tasks(docs: DataFrame, text: str, keys, most: int = 3 << 20) -> DataFrame:
+    """Keys with their counts; ``keys`` makes them from a block of texts.
+
+    A key comes once from each task, or again whenever the task holds ``most`` keys.
+    """
     ship_package(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            found, n = sum_by_key(parts)
+            for k in range(0, len(found), 1 << 17):
+                yield pa.RecordBatch.from_arrays([pa.array(found[k:k + (1 << 17)].view(np.int64)), pa.array(n[k:k + (1 << 17)])],
+                                                 names=["key", "count"])
+
         for batch in batches:
             for block in row_blocks(batch, text, 4 << 20):
-                found, n = np.unique(keys(block.column(text)), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["key", "count"])
+                parts.append(np.unique(keys(block.column(text)), return_counts=True))
+                size += len(parts[-1][0])
+                if size > most:
+                    yield from flush()
+                    parts, size = [], 0
+        if size:
+            yield from flush()
 
-    return docs.select(text).mapInArrow(count, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
+    return docs.select(text).mapInArrow(count, "key long, count long")
 
 
 def train(docs: DataFrame, text: str = "text") -> Model:
     """Count all texts. Two passes: the words first, then the pairs of their numbers."""
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    words = write_table(count_in_tasks(docs, text, lambda texts: tokens(texts)[0]), "words", size // 40)
+    words = write_table(count_in_tasks(docs, text, lambda texts: tokens(texts)[0]), "words", size // 20)
 
     def over(table: HashTable, schema: str, summary) -> DataFrame:
         """Rows made from each shard of a table."""
@@ -123,7 +146,7 @@ def train(docs: DataFrame, text: str = "text") -> Model:
         number = numbers.number(np.append(END, hashes))[0] if len(hashes) else np.zeros(1, np.int64)
         return spread(number[:-1] << 32 | number[1:])
 
-    pairs = write_table(count_in_tasks(docs, text, pair_keys), "pairs", size // 15)
+    pairs = write_table(count_in_tasks(docs, text, pair_keys), "pairs", size // 8)
 
     def by_word(key: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
         pair = gather(key)
