@@ -252,16 +252,15 @@ def alert_summary(alerts: DataFrame, budget_warning: float = rules.BUDGET_WARNIN
 
 def iso_timestamp(col: F.Column) -> F.Column:
     """'yyyy-MM-ddTHH:mm:ss', followed by '.ffffff' when the microseconds are not zero."""
-    base = F.date_format(col, "yyyy-MM-dd'T'HH:mm:ss")
-    frac = F.date_format(col, "SSSSSS")
-    return F.when(frac == "000000", base).otherwise(F.concat(base, F.lit("."), frac))
+    shown = F.translate(col.cast("timestamp_ntz").cast("string"), " ", "T")  # a format would go through the session's zone
+    return F.when(F.contains(shown, F.lit(".")), F.rpad(shown, 26, "0")).otherwise(shown)
 
 
 def export_alerts(alerts: DataFrame, path: str) -> None:
     """Write each distinct alert once as a JSON line; the payload is kept as its stored JSON text."""
     out = alerts.distinct().select(*[iso_timestamp(F.col(c)).alias(c) if c == "timestamp" else F.col(c)
                                      for c in ALERT_COLUMNS])
-    out.write.mode("overwrite").json(path)
+    out.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 
 EXPORT_SCHEMA = T.StructType([T.StructField(f.name, T.StringType() if f.name == "timestamp" else f.dataType)

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,20 +21,24 @@ from ledgerflow.plans.defaults import AS_OF, DAYS_REMAINING
 from ledgerflow.session import work_path
 from ledgerflow.sources import requests as req_source
 from ledgerflow.sources import uploads
-from ledgerflow.sources.tables import read_spread, read_table
+from ledgerflow.sources.tables import read_if_present, read_spread, read_table, table_state
 from ledgerflow.streaming import entries
 
 
 _STORED_LEDGERS: dict[tuple, str] = {}
 
 
+def _ledger_key(spark: SparkSession, folder: str, as_of: dt.datetime) -> tuple:
+    return spark.sparkContext.applicationId, folder, as_of, table_state(spark, folder, "expenses")
+
+
 def ledger_table(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """The stored ledger of ``folder`` for ``as_of``, built and written once per session.
+    """The stored ledger of ``folder`` for ``as_of``, built once per session and state of the expenses.
 
     Analytics read this table, as they would read the nightly ledger table in
     production, instead of re-cleaning the expenses in every job.
     """
-    key = (spark.sparkContext.applicationId, folder, as_of)
+    key = _ledger_key(spark, folder, as_of)
     path = _STORED_LEDGERS.get(key)
     if path is None:
         path = build_ledger_table(spark, folder, work_path(spark, "ledger"), as_of)
@@ -54,10 +57,16 @@ def _budgets(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -> Da
 
 # --- the ledger and its cleaning steps -------------------------------------------------------
 
-def build_ledger_table(spark: SparkSession, folder: str, out_path: str, as_of: dt.datetime = AS_OF) -> str:
+def build_ledger_table(spark: SparkSession, folder: str, out_path: str, as_of: dt.datetime = AS_OF,
+                       entries_path: str | None = None) -> str:
     """Build the ledger, store it clustered by user under ``out_path``/ledger, and store per-user
-    drop counts (bad amount, future date, duplicate) under ``out_path``/dropped."""
+    drop counts (bad amount, future date, duplicate) under ``out_path``/dropped.
+
+    ``entries_path`` names the output of the entry stream; its accepted entries join the stored expenses."""
     expenses = read_spread(spark, folder, "expenses")
+    if entries_path:
+        entered = entries.as_expenses(spark.read.parquet(f"{entries_path}/accepted"))
+        expenses = expenses.unionByName(entered, allowMissingColumns=True)
     ledger = cleaning.build_ledger(expenses, as_of)
     cleaning.write_ledger(ledger, f"{out_path}/ledger")
     stored = spark.read.parquet(f"{out_path}/ledger")
@@ -65,9 +74,10 @@ def build_ledger_table(spark: SparkSession, folder: str, out_path: str, as_of: d
     return f"{out_path}/ledger"
 
 
-def build_ledger(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    path = build_ledger_table(spark, folder, work_path(spark, "ledger"), as_of)
-    _STORED_LEDGERS[(spark.sparkContext.applicationId, folder, as_of)] = path
+def build_ledger(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF, entries_path: str | None = None) -> DataFrame:
+    path = build_ledger_table(spark, folder, work_path(spark, "ledger"), as_of, entries_path)
+    if not entries_path:
+        _STORED_LEDGERS[_ledger_key(spark, folder, as_of)] = path
     return spark.read.parquet(path)
 
 
@@ -386,9 +396,13 @@ def ingest_uploads_tables(spark, folder, out_path: str, as_of: dt.datetime = AS_
 _STORED_UPLOADS: dict[tuple, str] = {}
 
 
+def _uploads_key(spark, folder, as_of: dt.datetime) -> tuple:
+    return spark.sparkContext.applicationId, folder, as_of, table_state(spark, folder, "upload_files", "upload_lines")
+
+
 def uploads_table(spark, folder, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """The cleaned upload rows of ``folder`` for ``as_of``, built and stored once per session."""
-    key = (spark.sparkContext.applicationId, folder, as_of)
+    """The cleaned upload rows of ``folder`` for ``as_of``, built once per session and state of the uploads."""
+    key = _uploads_key(spark, folder, as_of)
     if key not in _STORED_UPLOADS:
         _STORED_UPLOADS[key] = ingest_uploads_tables(spark, folder, work_path(spark, "uploads"), as_of)
     return spark.read.parquet(_STORED_UPLOADS[key])
@@ -396,7 +410,7 @@ def uploads_table(spark, folder, as_of: dt.datetime = AS_OF) -> DataFrame:
 
 def ingest_uploads(spark, folder, as_of: dt.datetime = AS_OF):
     path = ingest_uploads_tables(spark, folder, work_path(spark, "uploads"), as_of)
-    _STORED_UPLOADS[(spark.sparkContext.applicationId, folder, as_of)] = path
+    _STORED_UPLOADS[_uploads_key(spark, folder, as_of)] = path
     return spark.read.parquet(path)
 
 
@@ -445,7 +459,10 @@ def _requests(spark, folder):
     return read_table(spark, folder, "api_requests")
 
 
-def parse_api_requests(spark, folder):
+def parse_api_requests(spark, folder, out_path: str | None = None):
+    """Expense records of all request bodies; bodies that are no valid JSON go to ``out_path``/quarantined."""
+    out_path = out_path or work_path(spark, "requests")
+    quarantined_requests(spark, folder).write.mode("overwrite").parquet(f"{out_path}/quarantined")
     return req_source.expense_records(_requests(spark, folder))
 
 
@@ -526,10 +543,9 @@ def apply_budget_requests(spark, folder, out_path: str | None = None):
 
 def _layered(spark, base: DataFrame, appended_path: str, columns: list[str]) -> DataFrame:
     """A stored table as its base rows plus the rows appended under ``appended_path`` (if any)."""
-    try:
-        return base.select(*columns).unionByName(spark.read.parquet(appended_path).select(*columns))
-    except AnalysisException:
-        return base.select(*columns)
+    appended = read_if_present(spark, appended_path)
+    base = base.select(*columns)
+    return base if appended is None else base.unionByName(appended.select(*columns))
 
 
 def load_expenses(spark, folder, loaded_at: dt.datetime = AS_OF, as_of: dt.datetime = AS_OF,
@@ -627,14 +643,19 @@ def train_category_model_tables(spark, folder, model_path: str, seed: int = 42):
 _TRAINED: dict[tuple, str] = {}
 
 
+def _training_key(spark, kind: str, folder: str) -> tuple:
+    table = {"text": "phrases", "forest": "expenses"}[kind]
+    return spark.sparkContext.applicationId, kind, folder, table_state(spark, folder, table)
+
+
 def _trained_path(spark, kind: str, folder: str) -> str | None:
-    return _TRAINED.get((spark.sparkContext.applicationId, kind, folder))
+    return _TRAINED.get(_training_key(spark, kind, folder))
 
 
 def train_category_model(spark, folder, seed: int = 42):
     path = work_path(spark, "text-model")
     out = train_category_model_tables(spark, folder, path, seed)
-    _TRAINED[(spark.sparkContext.applicationId, "text", folder)] = path
+    _TRAINED[_training_key(spark, "text", folder)] = path
     return out
 
 
@@ -651,23 +672,25 @@ def categorize_by_keyword(spark, folder):
         .select("id", "category", "confidence")
 
 
-def predict_category(spark, folder, model_path: str | None = None):
+def predict_category(spark, folder, model_path: str | None = None, use_model: bool = True):
     """Category and probability of every stored description by the text classifier.
 
     Equal normalised texts are predicted once. ``model_path`` names a saved
     model; without one the model trained from these phrases earlier in the session is used, or one
-    is trained first.
+    is trained first. With ``use_model`` off, the keyword categoriser answers.
     """
+    if not use_model:
+        return categorize_by_keyword(spark, folder)
     model_path = model_path or _trained_path(spark, "text", folder)
     if model_path is None:
         model_path = work_path(spark, "text-model")
         train_category_model_tables(spark, folder, model_path)
-        _TRAINED[(spark.sparkContext.applicationId, "text", folder)] = model_path
+        _TRAINED[_training_key(spark, "text", folder)] = model_path
     model = textmodel.TextModel.load(spark, f"{model_path}/model")
     expenses = read_spread(spark, folder, "expenses").select("id", text.normalize_text(F.col("description")).alias("text"))
-    texts = expenses.filter(F.col("text") != "").select(F.col("text").alias("_tid"), "text").distinct()
+    texts = expenses.filter(F.col("text") != "").select(F.md5("text").alias("_tid"), "text").distinct()
     pred = model.predict(texts, "_tid")
-    j = expenses.join(pred, expenses["text"] == pred["_tid"], "left")
+    j = expenses.join(pred, F.md5(expenses["text"]) == pred["_tid"], "left")
     empty = F.col("text") == ""
     return j.select("id", F.when(empty, "Other").otherwise(F.col("predicted")).alias("category"),
                     F.when(empty, F.lit(0.0)).otherwise(F.col("probability")).alias("confidence"))
@@ -695,7 +718,7 @@ def train_anomaly_model_tables(spark, folder, model_path: str):
 def train_anomaly_model(spark, folder):
     path = work_path(spark, "forest")
     out = train_anomaly_model_tables(spark, folder, path)
-    _TRAINED[(spark.sparkContext.applicationId, "forest", folder)] = path
+    _TRAINED[_training_key(spark, "forest", folder)] = path
     return out
 
 
@@ -705,7 +728,7 @@ def detect_anomalies(spark, folder, model_path: str | None = None, use_category:
     if model_path is None:
         model_path = work_path(spark, "forest")
         train_anomaly_model_tables(spark, folder, model_path)
-        _TRAINED[(spark.sparkContext.applicationId, "forest", folder)] = model_path
+        _TRAINED[_training_key(spark, "forest", folder)] = model_path
     model, scale = forest.load(spark, f"{model_path}/model")
     return forest.detect(spark, _ledger(spark, folder), model, scale, use_category,
                          None if use_date else as_of.date())
@@ -745,8 +768,9 @@ def train_allocation_model(spark, folder):
 
 # --- streams of manual entries ----------------------------------------------------------------
 
-def _entries_source(folder: str):
-    return folder.rstrip("/"), "new_entries.parquet*"
+def _entries_source(folder: str) -> str:
+    """A pattern, because a stream reads a single file only through one; it fits a folder of files too."""
+    return f"{folder.rstrip('/')}/new_entries.parque[t]"
 
 
 def ingest_new_entries(spark, folder, out_path: str | None = None):
@@ -786,7 +810,10 @@ def streaming_budget_alerts(spark, folder, as_of: dt.datetime = AS_OF, out_path:
 
 # --- composite reports ------------------------------------------------------------------------
 
-def ledger_analysis(spark, folder, models_available: int = 0):
+def ledger_analysis(spark, folder, models_available: int = 0, out_path: str | None = None):
+    """The report per user. It holds each user's top anomalies; ``out_path``/anomalies lists them all."""
+    out_path = out_path or work_path(spark, "analysis")
+    anomaly.list_anomalies(_ledger(spark, folder)).write.mode("overwrite").parquet(f"{out_path}/anomalies")
     return reports.ledger_analysis(_ledger(spark, folder), models_available)
 
 

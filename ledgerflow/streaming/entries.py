@@ -1,7 +1,7 @@
 """Manually entered expenses as a stream.
 
-Entries are validated and client retries counted once (a watermarked
-de-duplication on the entry id keeps the state bounded). Every sink is written
+Entries are validated and client retries counted once, however late they arrive; the ids seen
+so far are kept in RocksDB, on the executors' disks. Every sink is written
 per micro-batch under ``batch_id=<n>`` with overwrite, so a batch replayed after
 a restart from the checkpoint replaces its own output instead of adding to it.
 Aggregates are emitted in update mode and kept as a log of updates whose
@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +22,7 @@ from ledgerflow.functions.dates import parse_date
 from ledgerflow.functions.numeric import exact_sum, is_finite
 from ledgerflow.functions.scoring import threshold_flag
 from ledgerflow.operators import alerts
+from ledgerflow.sources.tables import read_if_present
 
 ENTRY_SCHEMA = T.StructType([
     T.StructField("entry_id", T.LongType()), T.StructField("user_id", T.LongType()),
@@ -32,15 +32,14 @@ ENTRY_SCHEMA = T.StructType([
 ])
 
 
-def read_entries(spark: SparkSession, source, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of entry files. ``source`` is a folder, or (folder, file-name glob) to pick files in it."""
-    folder, glob = (source, None) if isinstance(source, str) else source
+def read_entries(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of entry files. ``source`` is a folder of files, or a pattern for files and folders of them."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     reader = spark.readStream.schema(ENTRY_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(source)
 
 
 def validate(entries: DataFrame) -> DataFrame:
@@ -52,11 +51,9 @@ def validate(entries: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
-def dedup_retries(entries: DataFrame, delay: str = "7 days") -> DataFrame:
-    """One row per entry id. Retries are exact copies, so (entry_id, submitted_at) identifies them, and
-    the watermark on submission time lets the de-duplication state be dropped once it has passed."""
-    return entries.withColumn("_submitted", F.col("submitted_at").cast("timestamp")) \
-        .withWatermark("_submitted", delay).dropDuplicates(["entry_id", "_submitted"]).drop("_submitted")
+def dedup_retries(entries: DataFrame) -> DataFrame:
+    """One row per entry id. Without a watermark no late entry is lost."""
+    return entries.dropDuplicates(["entry_id"])
 
 
 def accepted(validated: DataFrame) -> DataFrame:
@@ -103,9 +100,9 @@ def run_ingest(spark: SparkSession, source: str, out: str, checkpoint: str, avai
     return writer.start()
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(root)
+def as_expenses(accepted_entries: DataFrame) -> DataFrame:
+    """Accepted entries as ledger input. Their ids are made negative, apart from those of stored expenses."""
+    return accepted_entries.select((-F.col("entry_id") - 1).alias("id"), "user_id", "date", "amount", "description", "category")
 
 
 def run_daily_totals(spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True):
@@ -160,12 +157,10 @@ def run_budget_alerts(spark: SparkSession, source: str, budgets: DataFrame, out:
             dates.moment(as_of).alias("timestamp"),
             F.to_json(F.struct("spent", "budget", "percentage")).alias("data"),
             F.lit(False).alias("acknowledged"), F.lit(False).alias("archived"))
-        try:
+        logged = read_if_present(spark, log_path)
+        if logged is not None:
             # Ids written by earlier batches; this batch's own folder is replaced, so a replay re-adds its rows.
-            known = spark.read.parquet(log_path).filter(F.col("batch_id") != batch_id).select("id")
-            candidates = candidates.join(known, "id", "left_anti")
-        except AnalysisException:
-            pass  # no alert has been logged yet
+            candidates = candidates.join(logged.filter(F.col("batch_id") != batch_id).select("id"), "id", "left_anti")
         candidates.write.mode("overwrite").parquet(_batch_path(log_path, batch_id))
 
     writer = spend.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
