@@ -70,9 +70,9 @@ class Model(NamedTuple):
         word, count = self.number(np.append(END, hashes))
         previous, word, count = word[:-1], word[1:], count[1:]
         kinds = self.after.find(spread(word))[1]
-        symbols, pairs = max(1, self.after.rows), max(1, self.pairs.rows)
-        taken = np.minimum(kinds, self.word_discount)
-        p = (kinds - taken + self.word_discount * symbols / (symbols + 1)) / pairs if self.pairs.rows else np.ones(len(word))
+        symbols = self.words.rows - self.rare + 1  # what is taken off all words is shared out evenly
+        p = ((kinds - np.minimum(kinds, self.word_discount) + self.word_discount * self.after.rows / symbols)
+             / self.pairs.rows if self.pairs.rows else np.ones(len(word)))
         seen = self.pairs.find(spread(previous << 32 | word))[1]
         _, total, mass = self.before.find(spread(previous))
         off = np.array([0.0, *self.pair_discounts])[np.minimum(seen, 3).astype(int)]
