@@ -7,12 +7,21 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ledgerflow.session import ship_package
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
+#: Rows that Spark hands to Python at once. Texts can be long, and a batch is held several times over.
+BATCH_ROWS = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batches to ``BATCH_ROWS`` rows, unless they are smaller already."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, str(BATCH_ROWS))
 
 
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,6 +75,7 @@ def add_columns(df: DataFrame, text: str, added: str, start: Callable[[], Callab
     ``keep_text`` the text column goes too.
     """
     ship_package(df.sparkSession)
+    small_batches(df.sparkSession)
     new = T.StructType.fromDDL(added)
     taken = {f.name.lower() for f in new} - {text.lower()}
     kept = df.select(*[f"`{c}`" for c in df.columns if c.lower() not in taken])

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrow import add_columns, row_blocks
+from ledgerflow.llm.arrow import add_columns, row_blocks, small_batches
 from ledgerflow.llm.hash_tables import HashTable, write_table
 from ledgerflow.llm.words import NOT_SPACE, split_words
 from ledgerflow.session import ship_package
@@ -93,6 +93,7 @@ def count_in_tasks(docs: DataFrame, text: str, keys, most: int = 3 << 20) -> Dat
     A key comes once from each task, or again whenever the task holds ``most`` keys.
     """
     ship_package(docs.sparkSession)
+    small_batches(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
@@ -104,7 +105,7 @@ def count_in_tasks(docs: DataFrame, text: str, keys, most: int = 3 << 20) -> Dat
                                                  names=["key", "count"])
 
         for batch in batches:
-            for block in row_blocks(batch, text, 4 << 20):
+            for block in row_blocks(batch, text):
                 parts.append(np.unique(keys(block.column(text)), return_counts=True))
                 size += len(parts[-1][0])
                 if size > most:

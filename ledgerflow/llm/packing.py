@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrow import groups, row_blocks
+from ledgerflow.llm.arrow import groups, row_blocks, small_batches
 from ledgerflow.llm.bpe import Encoder
 from ledgerflow.session import ship_package
 
@@ -64,6 +64,7 @@ def pack(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "t
     """
     spark = docs.sparkSession
     ship_package(spark)
+    small_batches(spark)
     spec = spark.sparkContext.broadcast(tokenizer)
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(source).cast("string").alias("source"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

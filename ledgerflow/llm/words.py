@@ -45,7 +45,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     global _POWERS
     if len(_POWERS[0]) < n:
         def table(base: int) -> np.ndarray:
-            steps = np.full(max(n, 1 << 21), base, np.uint64)
+            steps = np.full(max(n, 1 << 20), base, np.uint64)
             steps[0] = 1
             return np.multiply.accumulate(steps)
         _POWERS = table(_BASE), table(pow(_BASE, -1, 2**64))
