@@ -21,7 +21,6 @@ from ledgerflow.functions import dates, rules, text
 from ledgerflow.functions.dates import parse_date
 from ledgerflow.functions.numeric import exact_sum, is_finite
 from ledgerflow.functions.scoring import threshold_flag
-from ledgerflow.operators import alerts
 from ledgerflow.sources.tables import read_if_present
 
 ENTRY_SCHEMA = T.StructType([
