@@ -212,3 +212,22 @@ def write_ledger_csv(ledger: DataFrame, path: str) -> None:
 def read_ledger_csv(spark, path: str) -> DataFrame:
     schema = ", ".join(f"{c} STRING" for c in LEDGER_CSV_HEADER)
     return spark.read.schema(schema).options(header="true", quote='"', escape='"', multiLine="true").csv(path)
+
+
+def current_ledger(files: DataFrame, cleaned: DataFrame, entries: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Each user's latest usable upload up to ``as_of`` and the manual entries made since, ranked by date.
+
+    ``cleaned`` holds the rows of all uploads; an upload without any is not usable. ``entries`` are accepted
+    entries with ``submitted_at``.
+    """
+    until = dates.moment(as_of)
+    usable = files.filter(F.col("uploaded_at") <= until).join(cleaned.select("upload_id").distinct(), "upload_id", "left_semi")
+    latest = usable.groupBy("user_id").agg(F.max(F.struct("uploaded_at", "upload_id")).alias("_u")) \
+        .select("user_id", "_u.upload_id", "_u.uploaded_at")
+    uploaded = cleaned.drop("user_id").join(latest.select("user_id", "upload_id"), "upload_id")
+    since = entries.join(latest, "user_id").filter((F.col("submitted_at") > F.col("uploaded_at")) & (F.col("submitted_at") <= until))
+    shared = ["user_id", "upload_id", "date", "amount", "description", "category"]
+    rows = uploaded.select(*shared, "line_no", "is_outlier").unionByName(since.select(*shared, "entry_id"), allowMissingColumns=True)
+    # Nulls sort first, so at equal dates rows of the upload come before entries.
+    return ordered_rank(rows, ["user_id"], ["date", "entry_id", "line_no"]).select(
+        "user_id", "position", "upload_id", "line_no", "entry_id", "date", "amount", "description", "category", "is_outlier")

@@ -15,7 +15,7 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions import text
+from ledgerflow.functions import rules, text
 from ledgerflow.operators.ordering import ordered_rank
 from ledgerflow.session import ship_package
 
@@ -32,6 +32,19 @@ def normalize_descriptions(phrases: DataFrame) -> DataFrame:
         .filter(F.col("text") != "")
 
 
+def category_mappings(ledger: DataFrame) -> DataFrame:
+    """Per normalised description, the category most of its rows carry (ties: alphabetically first) and their share.
+
+    Rows of category Other or without a real description say nothing about a text and are left out.
+    """
+    said = ledger.filter((F.col("category") != "Other") & (F.col("description") != rules.UNKNOWN_DESCRIPTION))
+    counts = said.groupBy(text.normalize_text(F.col("description")).alias("description_pattern"), "category") \
+        .agg(F.count(F.lit(1)).alias("_n")).filter(F.col("description_pattern") != "")
+    return counts.groupBy("description_pattern").agg(
+        F.min_by("category", F.struct(-F.col("_n"), F.col("category"))).alias("category"),
+        (F.max("_n") / F.sum("_n")).alias("confidence"), F.sum("_n").alias("n"))
+
+
 def augment_descriptions(phrases: DataFrame) -> DataFrame:
     """Each phrase (variant 0) plus, when it has more than two words, its first three words (variant 1)."""
     words = F.regexp_extract_all(F.coalesce(F.col("description"), F.lit("")), F.lit(WORD), 0)

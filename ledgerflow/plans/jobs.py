@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import dates, text
-from ledgerflow.operators import (alerts, allocation, anomaly, budget, cleaning, forest, insights, models, registry,
-                                  requests, stats, textmodel)
+from ledgerflow.functions.numeric import round_half_up
+from ledgerflow.operators import (alerts, allocation, anomaly, budget, cleaning, forest, insights, models, outcomes,
+                                  registry, requests, stats, textmodel)
 from ledgerflow.operators.ordering import ordered_rank
 from ledgerflow.plans import reports
 from ledgerflow.plans.defaults import AS_OF, DAYS_REMAINING
@@ -264,6 +265,19 @@ def quick_insights(spark, folder):
                                  _budgets(spark, folder))
 
 
+def ledger_month_summary(spark, folder, as_of: dt.datetime = AS_OF):
+    return outcomes.month_summary(_ledger(spark, folder, as_of), read_table(spark, folder, "budgets"))
+
+
+def budget_period_outcomes(spark, folder, as_of: dt.datetime = AS_OF):
+    return outcomes.budget_period_outcomes(stats.daily_totals(_ledger(spark, folder, as_of)),
+                                           read_table(spark, folder, "budgets"), as_of.date())
+
+
+def category_limit_status(spark, folder, as_of: dt.datetime = AS_OF, threshold: float = 0.8):
+    return outcomes.category_limit_status(_ledger(spark, folder, as_of), read_table(spark, folder, "category_limits"), threshold)
+
+
 # --- alerts ---------------------------------------------------------------------------------
 
 def _summary(spark, folder):
@@ -440,6 +454,14 @@ def default_allocation(spark, folder, days_remaining: int = DAYS_REMAINING):
     return allocation.default_allocation(_budgets(spark, folder), _ledger(spark, folder), days_remaining)
 
 
+def smart_allocation(spark, folder, as_of: dt.datetime = AS_OF, days_remaining: int = DAYS_REMAINING):
+    """Budgets by category for every user with a budget in force, from the fitted spending models where there are any."""
+    ledger = _ledger(spark, folder, as_of)
+    in_force = active_budget(spark, folder, as_of.date()).select("user_id", F.col("amount").alias("budget"))
+    predictions = models.model_category_spend(ledger, models.train_category_regressors(ledger), days_remaining)
+    return allocation.smart_allocation(ledger, in_force, predictions, days_remaining)
+
+
 def saving_tips(spark, folder):
     return allocation.saving_tips(_ledger(spark, folder))
 
@@ -568,6 +590,16 @@ def load_expenses(spark, folder, loaded_at: dt.datetime = AS_OF, as_of: dt.datet
     return spark.read.parquet(staged)
 
 
+def current_ledger(spark, folder, as_of: dt.datetime = AS_OF, out_path: str | None = None):
+    """Write the ledgers in use at ``as_of``: the latest usable upload per user and the manual entries since."""
+    entered = entries.validate(entries.dedup_retries(read_table(spark, folder, "new_entries")))
+    ledger = registry.current_ledger(read_table(spark, folder, "upload_files"), uploads_table(spark, folder, as_of),
+                                     entries.accepted(entered, "submitted_at"), as_of)
+    out_path = out_path or work_path(spark, "current-ledger")
+    ledger.write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 def page_expenses(spark, folder, page_size: int = 20, offset: int = 0):
     return registry.page_expenses(read_table(spark, folder, "expenses"), page_size, offset)
 
@@ -681,19 +713,45 @@ def predict_category(spark, folder, model_path: str | None = None, use_model: bo
     """
     if not use_model:
         return categorize_by_keyword(spark, folder)
+    expenses = read_spread(spark, folder, "expenses").select("id", "description")
+    return _with_predicted_category(spark, folder, expenses, model_path).select("id", "category", "confidence")
+
+
+def _with_predicted_category(spark, folder, rows: DataFrame, model_path: str | None = None) -> DataFrame:
+    """``rows`` with the ``category`` of their ``description`` by the text classifier, and its ``confidence``."""
     model_path = model_path or _trained_path(spark, "text", folder)
     if model_path is None:
         model_path = work_path(spark, "text-model")
         train_category_model_tables(spark, folder, model_path)
         _TRAINED[_training_key(spark, "text", folder)] = model_path
     model = textmodel.TextModel.load(spark, f"{model_path}/model")
-    expenses = read_spread(spark, folder, "expenses").select("id", text.normalize_text(F.col("description")).alias("text"))
-    texts = expenses.filter(F.col("text") != "").select(F.md5("text").alias("_tid"), "text").distinct()
+    rows = rows.withColumn("_text", text.normalize_text(F.col("description")))
+    texts = rows.filter(F.col("_text") != "").select(F.md5("_text").alias("_tid"), F.col("_text").alias("text")).distinct()
     pred = model.predict(texts, "_tid")
-    j = expenses.join(pred, F.md5(expenses["text"]) == pred["_tid"], "left")
-    empty = F.col("text") == ""
-    return j.select("id", F.when(empty, "Other").otherwise(F.col("predicted")).alias("category"),
-                    F.when(empty, F.lit(0.0)).otherwise(F.col("probability")).alias("confidence"))
+    j = rows.join(pred, F.md5(rows["_text"]) == pred["_tid"], "left")
+    empty = F.col("_text") == ""
+    return j.withColumns({"category": F.when(empty, "Other").otherwise(F.col("predicted")),
+                          "confidence": F.when(empty, F.lit(0.0)).otherwise(F.col("probability"))}) \
+        .drop("_text", "_tid", "predicted", "probability")
+
+
+def batch_category_predictions(spark, folder, model_path: str | None = None, use_model: bool = True, out_path: str | None = None):
+    """Category and confidence of every description in batch requests; unusable requests go to ``out_path``/quarantined."""
+    rows, unusable = req_source.description_batches(_requests(spark, folder), requests.CATEGORY_BATCH)
+    unusable.write.mode("overwrite").parquet(f"{out_path or work_path(spark, 'category-batches')}/quarantined")
+    if use_model:
+        answered = _with_predicted_category(spark, folder, rows, model_path)
+    else:
+        answered = text.with_keyword_category(rows, "description", "category", "confidence")
+    return answered.select("request_id", "position", "user_id", "description", "category",
+                           round_half_up(F.col("confidence"), 3).alias("confidence"))
+
+
+def learn_category_mappings(spark, folder, as_of: dt.datetime = AS_OF, out_path: str | None = None):
+    """Write which category each description text belongs to, learnt from everyone's categorised expenses."""
+    out_path = out_path or work_path(spark, "category-mappings")
+    textmodel.category_mappings(_ledger(spark, folder, as_of)).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
 
 
 # --- numeric models ---------------------------------------------------------------------------
@@ -762,6 +820,14 @@ def model_category_spend(spark, folder, days_remaining: int = DAYS_REMAINING):
     return models.model_category_spend(ledger, models.train_category_regressors(ledger), days_remaining)
 
 
+def backtest_category_spend(spark, folder, as_of: dt.datetime = AS_OF, days: int = 30):
+    """Both forecasts of category spend made ``days`` days before ``as_of``, next to what was then spent."""
+    cutoff = as_of - dt.timedelta(days=days)
+    known = _ledger(spark, folder, cutoff)
+    return outcomes.backtest(models.model_category_spend(known, models.train_category_regressors(known), days),
+                             allocation.trend_category_spend(known, days), _ledger(spark, folder, as_of), cutoff)
+
+
 def train_allocation_model(spark, folder):
     return models.train_allocation_model(stats.allocation_features(_ledger(spark, folder)))
 

@@ -55,14 +55,14 @@ def dedup_retries(entries: DataFrame) -> DataFrame:
     return entries.dropDuplicates(["entry_id"])
 
 
-def accepted(validated: DataFrame) -> DataFrame:
-    """Valid entries with a missing, empty or 'Other' category filled from the description keywords."""
+def accepted(validated: DataFrame, *extra: str) -> DataFrame:
+    """Valid entries with a missing, empty or 'Other' category filled from the description keywords; ``extra`` columns stay."""
     ok = validated.filter(F.col("reason").isNull())
     fill = F.col("category").isNull() | (F.col("category") == "") | (F.col("category") == "Other")
     filled = text.with_keyword_category(ok, "description", "_kw")
     return filled.select("entry_id", "user_id", F.col("_date").alias("date"), "amount", "description",
                          F.when(fill, F.col("_kw")).otherwise(F.col("category")).alias("category"),
-                         F.when(fill, "predicted").otherwise("given").alias("category_source"))
+                         F.when(fill, "predicted").otherwise("given").alias("category_source"), *extra)
 
 
 def scored(entries: DataFrame, high: float = 0.7, review_amount: float = 1000.0) -> DataFrame:
