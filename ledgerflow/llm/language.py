@@ -175,16 +175,17 @@ def train(labelled: DataFrame, text: str = "text", label: str = "lang", per_lang
     """A network fitted to a sample of about ``per_language`` texts of each label.
 
     Of each sampled text one stretch of two windows' length is read, from a place chosen by the
-    text's hash. Rows without text or label are left out; None if nothing is left.
+    text's hash. Copies of a text count once, so that many of them don't swell the sample. Rows without
+    text or label are left out; None if nothing is left.
     """
     rows = labelled.where(F.col(label).isNotNull() & (F.length(text) > 0))
-    counts = rows.groupBy(label).count()
+    counts = rows.groupBy(label).agg(F.approx_count_distinct(F.xxhash64(text)).alias("texts"))
     chance = F.xxhash64(F.col(text), F.lit(seed))
     start = (F.pmod(F.xxhash64(F.lit(seed), F.col(text)), F.greatest(F.lit(1), F.length(text) - 2 * WINDOW)) + 1)
     sample = (rows.join(F.broadcast(counts), label)  # as many rows as there are languages
-              .where(F.pmod(chance, F.lit(1_000_000)) < F.lit(1e6 * per_language) / F.col("count"))
+              .where(F.pmod(chance, F.lit(1_000_000)) < F.lit(1e6 * per_language) / F.col("texts"))
               .select(label, F.substring(F.col(text), start.cast("int"), F.lit(2 * WINDOW)).alias("part"))
-              .orderBy(label, "part").collect())
+              .distinct().orderBy(label, "part").collect())
     if not sample:
         return None
     languages = sorted({r[0] for r in sample})
