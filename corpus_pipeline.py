@@ -6,6 +6,8 @@ again as the next one's ``docs``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,27 +19,31 @@ from ledgerflow.sources.tables import table_path
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without any text in a language: null, empty or without a letter."""
     network = language.train(docs.select("text", "lang"))
-    found = language.identify(docs, network)
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    found = apart(docs, lambda texts: language.identify(texts, network))
+    return together(found.where(F.col("lang_pred") != language.UNKNOWN), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    found = near_duplicates.find_near_duplicates(docs)
-    gone = found.where("not kept").select("doc_id").distinct()
-    kept = docs.join(gone, docs["doc_id"].eqNullSafe(gone["doc_id"]), "left_anti")
-    return kept
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Documents are told apart by id and text, so one with a null or repeated id doesn't go for another's text.
+    Rows equal in both are one document.
+    """
+    document = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    found = near_duplicates.find_near_duplicates(docs.select(document.alias("doc_id"), "text"))
+    gone = found.where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
+    return docs.join(gone, document.eqNullSafe(F.col("_gone")), "left_anti")
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of benchmark items out, and drop documents that consist mostly of them."""
     items = spark.read.parquet(table_path(folder, "benchmark"))
-    return with_length(decontaminate.remove_leaks(docs, items), docs)
+    return with_length(apart(docs, lambda texts: decontaminate.remove_leaks(texts, items)), docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put a mark in the place of every secret."""
-    found = credentials.scan(docs)
+    found = apart(docs, credentials.scan)
     return with_length(found.withColumn("text", F.coalesce("redacted_text", "text")), docs)
 
 
@@ -46,9 +52,19 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return packing.pack(docs, jobs.tokenizer())
 
 
+def apart(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``operator`` returns for the texts, with the other columns in ``row``, where none clashes with a new one."""
+    return operator(docs.select("text", F.struct(*(f"`{c}`" for c in docs.columns if c != "text")).alias("row")))
+
+
+def together(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again."""
+    return found.select(*(F.col("text" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns))
+
+
 def with_length(changed: DataFrame, docs: DataFrame) -> DataFrame:
     """The columns of ``docs``, with ``n_chars`` brought up to date."""
-    return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    return together(changed, docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 STAGES = [
