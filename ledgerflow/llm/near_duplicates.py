@@ -1,9 +1,13 @@
 """Near-duplicate documents: MinHash bands, Bayesian pruning, exact verification.
 
 Documents whose sets of word shingles are equal form one class. Classes that share a band of
-MinHash values are candidates. Within a group of candidates, signatures are compared batch by
-batch, and a pair is dropped as soon as the posterior probability that it is similar enough
-falls under the chosen miss probability; the survivors are verified on their full sets.
+MinHash values are candidates. Signatures of candidates are compared batch by batch, and a pair is
+dropped as soon as the posterior probability that it is similar enough falls under the chosen miss
+probability; the survivors are verified on their full sets.
+
+Candidates first meet the leader of their bands and some of its other followers, which links large
+groups of near copies without comparing all with all. Only bands that still hold members of
+different components, not compared yet, are then compared in full.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrow import add_columns, groups
@@ -28,8 +32,8 @@ BANDS, ROWS = 40, 6
 #: Values that pairs are compared on, in batches of so many.
 COMPARED, BATCH = 128, 32
 MISS = 1e-4
-#: Members compared in one task; larger groups are compared block against block.
-BLOCK = 4096
+#: Candidates are compared in blocks of so many shingles; a member counts for MEMBER more than it has.
+BLOCK, MEMBER = 1 << 22, 256
 
 
 def shingle_sets(texts: pa.Array, n: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -108,20 +112,28 @@ def fewest_matches(similarity: float, miss: float) -> list[int]:
     return fewest
 
 
-def link(sets: list[np.ndarray], values: np.ndarray, similarity: float = SIMILARITY, miss: float = MISS) -> np.ndarray:
-    """The component of each set among those given, as the index of its first member.
+def link(sets: list[np.ndarray], values: np.ndarray, known: np.ndarray, similarity: float = SIMILARITY, miss: float = MISS) -> np.ndarray:
+    """The component of each set among those given, as the index of one of its members.
 
-    Members are visited breadth first and compared only with those that no component has yet, so
-    a group of many alike costs about as many comparisons as it has members.
+    Sets with the same number in ``known`` are connected already. Members are visited breadth first, small
+    components before large ones, and compared only with those that no component has yet, so a group of
+    many alike costs about as many comparisons as it has members.
     """
     component = np.arange(len(sets))
-    free = np.arange(len(sets))
+    known, count = np.unique(known, return_inverse=True, return_counts=True)[1:]
+    free = np.lexsort((known, count[known]))
     fewest = fewest_matches(similarity, miss)
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
     while len(free):
-        root, free = free[0], free[1:]
-        queue = [root]
-        while queue and len(free):
+        root = free[0]
+        joined = known[free] == known[root]
+        queue: list[int] = []
+        while True:
+            component[free[joined]] = root
+            queue.extend(free[joined])
+            free = free[~joined]
+            if not queue or not len(free):
+                break
             x = queue.pop()
             near = free[(sizes[free] >= similarity * sizes[x]) & (sizes[x] >= similarity * sizes[free])]
             equal = np.zeros(len(near), np.int64)
@@ -129,52 +141,78 @@ def link(sets: list[np.ndarray], values: np.ndarray, similarity: float = SIMILAR
                 part = slice(batch * BATCH, (batch + 1) * BATCH)
                 equal += (values[near, part] == values[x, part]).sum(1)
                 near, equal = near[equal >= least], equal[equal >= least]
-            if not len(near):
-                continue
-            others = np.concatenate([sets[k] for k in near])
-            shared = sets[x][np.minimum(np.searchsorted(sets[x], others), sizes[x] - 1)] == others
-            common = np.add.reduceat(shared, np.cumsum(sizes[near]) - sizes[near], dtype=np.int64)
-            near = near[common >= similarity * (sizes[x] + sizes[near] - common)]
-            component[near] = root
-            queue.extend(near)
-            free = np.setdiff1d(free, near, assume_unique=True)
+            if len(near):
+                others = np.concatenate([sets[k] for k in near])
+                shared = sets[x][np.minimum(np.searchsorted(sets[x], others), sizes[x] - 1)] == others
+                common = np.add.reduceat(shared, np.cumsum(sizes[near]) - sizes[near], dtype=np.int64)
+                near = near[common >= similarity * (sizes[x] + sizes[near] - common)]
+            joined = np.isin(known[free], known[near])
     return component
 
 
-def link_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For rows (part, shingle_set, shingles, signature) sorted by part: each set and the component's first set."""
+def link_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For rows (part, node, known, shingles, signature) sorted by part: each node and one of its component."""
     for table in groups(batches, "part"):
-        nodes, at = np.unique(table["shingle_set"].to_numpy(), return_index=True)
+        nodes, at = np.unique(table["node"].to_numpy(), return_index=True)
         table = table.take(pa.array(at))
         sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
         values = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(len(nodes), -1)
-        yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[link(sets, values)])], names=["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[link(sets, values, table["known"].to_numpy())])], names=["a", "b"])
 
 
-def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
+def blocks(size: Column) -> Column:
+    return F.ceil(F.sum(size) / BLOCK)
 
-    ``component_id`` is the smallest id among the documents reachable over links of similarity
-    0.75 or more, and ``kept`` tells whether it is the row's own. Texts that are null or have no
-    words are linked with nothing. Repeated ids keep a row each; a null id is smaller than none.
+
+def numbers(count: Column) -> Column:
+    """0 up to ``count``, without it."""
+    return F.filter(F.sequence(F.lit(0).cast("long"), count), lambda k: k < count)
+
+
+def place_with_leaders(in_band: DataFrame) -> DataFrame:
+    """Each node's ``leader``, the smallest node of its bands, the number of ``blocks`` of the leader's followers,
+    and the ``part`` that it is in. The leader itself is in all of them."""
+    leaders = in_band.groupBy("node").agg(F.min("first").alias("leader"), F.first("size").alias("size"))
+    counts = leaders.groupBy("leader").agg(blocks(F.col("size")).alias("blocks"))
+    return (leaders.join(counts, "leader")
+            .withColumn("part", F.xxhash64("leader", F.pmod("node", "blocks"))))
+
+
+def open_parts(in_band: DataFrame, placed: DataFrame, linked: DataFrame) -> DataFrame:
+    """Parts (node, known, parts) for the bands whose members are not all connected or compared yet.
+
+    The largest component of a band needs no comparison within itself: each of its blocks meets those of the
+    other members, which also meet one another.
     """
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    rows = stored(sketch(docs, "text"), "sketches")
-    classes = (rows.where("n_shingles > 0").groupBy("shingle_set")
-               .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")))
-    in_band = classes.select("shingle_set", F.explode("bands").alias("band"))
-    buckets = in_band.groupBy("band").agg(F.min("shingle_set").alias("b"), F.max("shingle_set").alias("last")).where("b < last")
-    candidates = connected_components(in_band.join(buckets, "band").select(F.col("shingle_set").alias("a"), "b"))
-
-    # Groups over BLOCK are cut into blocks, and every two blocks meet in one part.
-    counts = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    own = F.pmod(F.col("node"), F.col("blocks"))
-    members = (candidates.join(counts, "component").withColumn("own", own)
-               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-               .where("blocks <= 2 or other <> own")
-               .groupBy("node").agg(F.collect_set(F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other"))).alias("parts"))
-               .join(classes.select(F.col("shingle_set").alias("node"), "doc_id"), "node"))
-    chosen = docs.join(members, docs["doc_id"].eqNullSafe(members["doc_id"])).select("text", "node", "parts")
+    rows = (in_band.join(placed.select("node", "leader", "part"), "node").join(linked, "node", "left")
+            .withColumn("known", F.coalesce("component", "node")).drop("component"))
+    follows = F.col("node") != F.col("first")
+    own = F.when(follows, F.col("part"))
+    bands = rows.groupBy("band").agg(
+        (F.min("known") < F.max("known")).alias("apart"), (F.min("part") == F.max("part")).alias("together"),
+        ((F.min(own) == F.max(own)) & (F.min(F.when(follows, F.col("leader"))) == F.min("first"))
+         & (F.max(F.when(follows, F.col("leader"))) == F.min("first"))).alias("led"),
+        F.xxhash64(F.bit_xor(F.xxhash64("node")), F.count("*")).alias("members"))  # bands with the same members are one
+    rows = rows.join(bands.where("apart and not together and not led").select("band", "members"), "band") \
+        .select("members", "node", "known", "size").distinct()
+    sizes = rows.groupBy("members", "known").agg(F.sum("size").alias("size"))
+    largest = sizes.groupBy("members").agg(F.max_by("known", F.struct("size", "known")).alias("main"), F.max("size").alias("most"), F.sum("size").alias("all"))
+    largest = largest.select("members", "main", F.ceil(F.col("most") / BLOCK).alias("mains"), F.ceil((F.col("all") - F.col("most")) / BLOCK).alias("others"))
+    in_main = F.col("known") == F.col("main")
+    block = F.pmod("node", F.when(in_main, F.col("mains")).otherwise(F.col("others")))
+    with_others = F.transform(numbers(F.col("others")), lambda k: F.xxhash64("members", "block", k))
+    with_mains = F.transform(numbers(F.col("mains")), lambda k: F.xxhash64("members", k, "block"))
+    among_others = F.transform(F.filter(numbers(F.col("others")), lambda k: k != F.col("block")),
+                               lambda k: F.xxhash64("members", F.lit(-1), F.least("block", k), F.greatest("block", k)))
+    return (rows.join(largest, "members").withColumn("block", block)
+            .select("node", "known", F.explode(F.when(in_main, with_others).otherwise(F.concat(with_mains, among_others))).alias("part"))
+            .groupBy("node", "known").agg(F.collect_set("part").alias("parts")))
+
+
+def compare(docs: DataFrame, classes: DataFrame, members: DataFrame) -> DataFrame:
+    """Links (a, b) between nodes of ``members`` (node, known, parts) that are similar and meet in a part."""
+    members = members.join(classes.select("node", "doc_id"), "node")
+    chosen = docs.join(members, docs["doc_id"].eqNullSafe(members["doc_id"])).select("text", "node", "known", "parts")
 
     def start():
         def compute(texts: pa.Array) -> list:
@@ -188,14 +226,39 @@ def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
 
     parts = (add_columns(chosen, "text", "shingle_set long, shingles binary, signature binary", start, keep_text=False)
              .where("shingle_set = node")  # ids may repeat with other texts
-             .select(F.explode("parts").alias("part"), "shingle_set", "shingles", "signature")
+             .select(F.explode("parts").alias("part"), "node", "known", "shingles", "signature")
              .repartition("part").sortWithinPartitions("part"))
-    linked = connected_components(parts.mapInArrow(link_groups, "a long, b long"))
+    return parts.mapInArrow(link_parts, "a long, b long")
+
+
+def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
+
+    ``component_id`` is the smallest id among the documents reachable over links of similarity
+    0.75 or more, and ``kept`` tells whether it is the row's own. Texts that are null or have no
+    words are linked with nothing. Repeated ids keep a row each; a null id is smaller than none.
+    """
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    rows = stored(sketch(docs, "text"), "sketches")
+    classes = (rows.where("n_shingles > 0").groupBy(F.col("shingle_set").alias("node"))
+               .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), (F.first("n_shingles") + MEMBER).alias("size")))
+    in_band = classes.select("node", "size", F.explode("bands").alias("band"))
+    shared = in_band.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").drop("last")
+    in_band = stored(in_band.join(shared, "band"), "bands")
+
+    placed = stored(place_with_leaders(in_band), "leaders")
+    led = (placed.select("leader", "blocks").distinct()
+           .select(F.col("leader").alias("node"), F.explode(numbers(F.col("blocks"))).alias("block"))
+           .select("node", F.xxhash64("node", "block").alias("part")))
+    followers = placed.select("node", "part").union(led).groupBy("node").agg(F.collect_set("part").alias("parts"))
+    linked = connected_components(compare(docs, classes, followers.withColumn("known", F.col("node"))))
+    rest = compare(docs, classes, open_parts(in_band, placed, linked))
+    linked = connected_components(rest.union(linked.select("node", "component")))
 
-    smallest = (classes.drop("bands").join(linked.withColumnRenamed("node", "shingle_set"), "shingle_set", "left")
-                .withColumn("component", F.coalesce("component", "shingle_set")))
+    smallest = (classes.select("node", "doc_id").join(linked, "node", "left")
+                .withColumn("component", F.coalesce("component", "node")))
     ids = smallest.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    found = smallest.join(ids, "component").select("shingle_set", "component_id")
+    found = smallest.join(ids, "component").select(F.col("node").alias("shingle_set"), "component_id")
     return (rows.drop("bands").join(found, "shingle_set", "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))

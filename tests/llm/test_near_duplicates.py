@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from ledgerflow.llm import near_duplicates
 from ledgerflow.llm.components import connected_components
 
@@ -39,13 +41,20 @@ def test_equals_all_pairs(spark, monkeypatch):
     rows += [(500, None), (501, ""), (502, "  \n"), (503, rows[0][1].upper()), (504, "x y " * 20_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     want = smallest_reachable(rows)
-    for block in (near_duplicates.BLOCK, 3):  # small blocks: groups are compared in parts
+    for block in (near_duplicates.BLOCK, 1000):  # small blocks: groups are compared in parts
         monkeypatch.setattr(near_duplicates, "BLOCK", block)
         found = near_duplicates.find_near_duplicates(docs).collect()
         assert {r.doc_id: r.component_id for r in found} == want
         assert all(r.n_shingles == len(shingles(dict(rows)[r.doc_id])) and r.kept == (r.doc_id == want[r.doc_id]) for r in found)
 
 
+def test_known_components_are_joined_through_any_member():
+    sets = [np.arange(k, k + 100, dtype=np.uint64) for k in (0, 60, 70, 500, 600)]
+    values = near_duplicates.signatures(np.concatenate(sets), np.full(5, 100), near_duplicates.COMPARED, seed=2)
+    found = near_duplicates.link(sets, values, np.array([7, 7, 8, 9, 3]))  # the second and third set are alike
+    assert len(set(found[:3])) == 1 and len(set(found)) == 3
+
+
 def test_odd_ids_and_no_rows(spark):
     text = "one two three four five six seven"
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, "other words"), (2, text), (None, None)], "doc_id long, text string")
