@@ -23,7 +23,7 @@ ACCESS, HEX = re.compile(r"AKIA[A-Z0-9]{16,}"), re.compile(r"[0-9a-f]{24,}")
 #: Parts that count only together.
 WEAK = {
     "account": re.compile(r"""\b(?:user(?:name)?|login|account|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?([\w.@+-]{3,})""", re.ASCII | re.IGNORECASE),
-    "key": re.compile(r"""\b(?:pwd|pass|auth|private_?key|credential)["']?\x20*[:=]\x20*["']?([^\s"']{6,})|(?<![\w+/=-])(?=[\w+/-]*[0-9])(?=[\w+/-]*[a-z])(?=[\w+/-]*[A-Z])[\w+/-]{32,}={0,2}(?![\w+/=-])""", re.ASCII | re.IGNORECASE),
+    "key": re.compile(r"""\b(?i:pwd|pass|auth|private_?key|credential)["']?\x20*[:=]\x20*["']?([^\s"']{6,})|(?<![\w+/=-])(?=[\w+/-]*[0-9])(?=[\w+/-]*[a-z])(?=[\w+/-]*[A-Z])[\w+/-]{32,}={0,2}(?![\w+/=-])""", re.ASCII),
     "endpoint": re.compile(r"""\b(?:https?|jdbc:\w+|postgres(?:ql)?|mysql|mongodb|redis|amqp|ftp)://[^\s"'<>]+|\b(?:host|server|endpoint)["']?\x20*[:=]\x20*["']?([\w.-]{4,})""", re.ASCII | re.IGNORECASE),
 }
 #: Parts of one credential lie within so many characters of each other.
