@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -130,16 +129,24 @@ class TextModel:
         self.vocabulary, self.labels, self.lr, self.stop_words = vocabulary, labels, lr, stop_words
         self.size = max(vocabulary.count(), 1)
 
-    def featurize(self, texts: DataFrame, id_col: str) -> DataFrame:
-        tf = terms(texts, id_col, self.stop_words)
-        return vectors(tfidf_weights(tf, self.vocabulary, id_col), texts, id_col, self.size)
-
     def predict(self, texts: DataFrame, id_col: str) -> DataFrame:
-        """(id, predicted, probability) for texts given as (id, text)."""
-        scored = self.lr.transform(self.featurize(texts, id_col))
+        """(id, predicted, probability) for texts given as (id, text).
+
+        The weighted coefficients of a text's terms are added up per class, so no feature vectors are built.
+        """
+        by_term = list(enumerate(self.lr.coefficientMatrix.toArray().T.tolist()))
+        coefficients = texts.sparkSession.createDataFrame(by_term, "index int, of_class array<double>")
+        weights = tfidf_weights(terms(texts, id_col, self.stop_words), self.vocabulary, id_col)
+        classes = range(len(self.labels))
+        sums = weights.join(F.broadcast(coefficients), "index").groupBy(id_col).agg(
+            *[F.sum(F.col("weight") * F.col("of_class")[k]).alias(f"_m{k}") for k in classes])
+        margins = F.array(*[F.coalesce(f"_m{k}", F.lit(0.0)) + F.lit(float(self.lr.interceptVector[k])) for k in classes])
+        scored = texts.select(id_col).join(sums, id_col, "left").select(id_col, margins.alias("_m")) \
+            .withColumn("_top", F.array_max("_m"))
+        total = F.aggregate("_m", F.lit(0.0), lambda acc, m: acc + F.exp(m - F.col("_top")))
         labels = F.array(*[F.lit(x) for x in self.labels])
-        return scored.select(id_col, F.element_at(labels, F.col("prediction").cast("int") + 1).alias("predicted"),
-                             F.array_max(vector_to_array(F.col("probability"))).alias("probability"))
+        return scored.select(id_col, F.element_at(labels, F.array_position("_m", F.col("_top")).cast("int")).alias("predicted"),
+                             (F.lit(1.0) / total).alias("probability"))
 
     def save(self, spark, path: str) -> None:
         self.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
@@ -176,8 +183,6 @@ def train_text_model(train_rows: DataFrame, stop_words: list[str] | None = None,
     data = vectors(tfidf_weights(tf, vocab, "_rid"), train_rows, "_rid", size) \
         .withColumn("label", F.element_at(index, F.col("category"))) \
         .withColumn("w", F.element_at(weight, F.col("category")))
-    # L-BFGS runs one Spark job per iteration; a small training set gains nothing from many partitions.
-    data = data.repartition(max(1, min(data.sparkSession.sparkContext.defaultParallelism, n // 50000 + 1)))
     lr = LogisticRegression(family="multinomial", regParam=1.0 / (c * n), elasticNetParam=0.0, tol=1e-4,
                             standardization=False, maxIter=max_iter, weightCol="w", fitIntercept=True)
     return TextModel(vocab, labels, lr.fit(data), stop_words)

@@ -22,7 +22,7 @@ from ledgerflow.plans.defaults import AS_OF, DAYS_REMAINING
 from ledgerflow.session import work_path
 from ledgerflow.sources import requests as req_source
 from ledgerflow.sources import uploads
-from ledgerflow.sources.tables import read_if_present, read_spread, read_table, table_state
+from ledgerflow.sources.tables import read_if_present, read_table, table_state
 from ledgerflow.streaming import entries
 
 
@@ -64,7 +64,7 @@ def build_ledger_table(spark: SparkSession, folder: str, out_path: str, as_of: d
     drop counts (bad amount, future date, duplicate) under ``out_path``/dropped.
 
     ``entries_path`` names the output of the entry stream; its accepted entries join the stored expenses."""
-    expenses = read_spread(spark, folder, "expenses")
+    expenses = read_table(spark, folder, "expenses")
     if entries_path:
         entered = entries.as_expenses(spark.read.parquet(f"{entries_path}/accepted"))
         expenses = expenses.unionByName(entered, allowMissingColumns=True)
@@ -87,7 +87,7 @@ def canonicalize_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_descriptions(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_descriptions(read_spread(spark, folder, "expenses"))
+    return cleaning.clean_descriptions(read_table(spark, folder, "expenses"))
 
 
 def flag_iqr_outliers(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF, exact: bool = True) -> DataFrame:
@@ -101,7 +101,7 @@ def approx_iqr_outliers(spark: SparkSession, folder: str, as_of: dt.datetime = A
 
 
 def dedup_expenses(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    rows = text.with_clean_description(cleaning.valid_expenses(read_spread(spark, folder, "expenses"), as_of)
+    rows = text.with_clean_description(cleaning.valid_expenses(read_table(spark, folder, "expenses"), as_of)
                                        .select("id", "user_id", "date", "amount", "description"))
     return cleaning.dedup_transactions(rows).select("id", "user_id", "date", "amount", "description")
 
@@ -373,7 +373,7 @@ def import_alerts(spark, folder, log_path: str | None = None):
 # --- uploaded files -------------------------------------------------------------------------
 
 def _uploads(spark, folder):
-    return uploads.UploadParse(read_table(spark, folder, "upload_files"), read_spread(spark, folder, "upload_lines"))
+    return uploads.UploadParse(read_table(spark, folder, "upload_files"), read_table(spark, folder, "upload_lines"))
 
 
 def detect_upload_encoding(spark, folder):
@@ -699,7 +699,7 @@ def classification_report(spark, folder):
 
 
 def categorize_by_keyword(spark, folder):
-    expenses = read_spread(spark, folder, "expenses").select("id", "description")
+    expenses = read_table(spark, folder, "expenses").select("id", "description")
     return text.with_keyword_category(expenses, "description", "category", "confidence") \
         .select("id", "category", "confidence")
 
@@ -713,7 +713,7 @@ def predict_category(spark, folder, model_path: str | None = None, use_model: bo
     """
     if not use_model:
         return categorize_by_keyword(spark, folder)
-    expenses = read_spread(spark, folder, "expenses").select("id", "description")
+    expenses = read_table(spark, folder, "expenses").select("id", "description")
     return _with_predicted_category(spark, folder, expenses, model_path).select("id", "category", "confidence")
 
 

@@ -48,19 +48,3 @@ def table_state(spark: SparkSession, folder: str, *names: str) -> tuple:
         files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
         state += sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files)
     return tuple(state)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that came out in fewer partitions than the session's parallelism.
-
-    A large input already scans in many partitions and is returned unchanged;
-    a small single-file table would otherwise run its per-row text work on one
-    core until the first shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
-def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """``read_table`` for inputs whose rows carry heavy per-row work (text cleaning, parsing)."""
-    return spread(read_table(spark, folder, name))

@@ -6,6 +6,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -110,6 +111,20 @@ def test_text_classifier_beats_majority_and_survives_reload(spark, small, tmp_pa
     assert (first.loc[common, "predicted"] == again.loc[common, "predicted"]).all()
 
 
+def test_predictions_equal_the_fitted_regression(spark, small, tmp_path):
+    jobs.train_category_model_tables(spark, small, str(tmp_path / "m"))
+    model = textmodel.TextModel.load(spark, str(tmp_path / "m" / "model"))
+    texts = jobs.normalize_descriptions(spark, small).select("phrase_id", "text") \
+        .union(spark.createDataFrame([(-1, "zzz qqq"), (-2, "")], "phrase_id long, text string"))
+    weights = textmodel.tfidf_weights(textmodel.terms(texts, "phrase_id", model.stop_words), model.vocabulary, "phrase_id")
+    fitted = model.lr.transform(textmodel.vectors(weights, texts, "phrase_id", model.size)) \
+        .select("phrase_id", "prediction", vector_to_array("probability").alias("all")).toPandas().set_index("phrase_id")
+    found = model.predict(texts, "phrase_id").toPandas().set_index("phrase_id").loc[fitted.index]
+    assert len(found) == texts.count()
+    assert (found["predicted"] == fitted["prediction"].map(lambda k: model.labels[int(k)])).all()
+    np.testing.assert_allclose(found["probability"], fitted["all"].map(max), rtol=1e-9)
+
+
 def test_stratified_split_counts_and_stability(spark, small):
     split = jobs.stratified_split(spark, small).toPandas()
     for _, part in split.groupby("category"):
