@@ -33,7 +33,7 @@ BANDS, ROWS = 40, 6
 COMPARED, BATCH = 128, 32
 MISS = 1e-4
 #: Candidates are compared in blocks of so many shingles; a member counts for MEMBER more than it has.
-BLOCK, MEMBER = 1 << 22, 256
+BLOCK, MEMBER = 1 << 18, 256
 
 
 def shingle_sets(texts: pa.Array, n: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -257,7 +257,8 @@ def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
 
     smallest = (classes.select("node", "doc_id").join(linked, "node", "left")
                 .withColumn("component", F.coalesce("component", "node")))
-    ids = smallest.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    # Stored, so that the join is a stage of its own, in which Spark can split a large component.
+    ids = stored(smallest.groupBy("component").agg(F.min("doc_id").alias("component_id")), "component_ids")
     found = smallest.join(ids, "component").select(F.col("node").alias("shingle_set"), "component_id")
     return (rows.drop("bands").join(found, "shingle_set", "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
