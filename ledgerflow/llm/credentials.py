@@ -53,7 +53,7 @@ def find_spans(text: str) -> list[Span]:
     """All secrets in a text as (kind, start, end), by start, then by kind."""
     strong = strong_spans(text)
     order = [*STRONG, *WEAK]
-    if ":" not in text and "=" not in text:  # without either there is no account and no endpoint
+    if ":" not in text and "=" not in text and not any(k == "access" for k, _, _ in strong):  # nothing a key could belong to
         return sorted(strong, key=lambda s: (s[1], order.index(s[0])))
     taken = sorted((a, b) for _, a, b in strong)
     parts = {}
