@@ -895,7 +895,11 @@ def spending_patterns(spark, folder):
     return reports.spending_patterns(records.withColumn("row_id", F.col("position").cast("long")))
 
 
-def ingest_report(spark, folder, as_of: dt.datetime = AS_OF):
+def ingest_report(spark, folder, as_of: dt.datetime = AS_OF, out_path: str | None = None):
+    """The report per upload. It holds each upload's top anomalies; ``out_path``/anomalies lists them all."""
     parse = _uploads(spark, folder)
     cleaned = uploads_table(spark, folder, as_of)
+    out_path = out_path or work_path(spark, "ingest_report")
+    listed = anomaly.list_anomalies(reports.upload_ledger(cleaned)).withColumnRenamed("user_id", "upload_id")
+    listed.write.mode("overwrite").parquet(f"{out_path}/anomalies")
     return reports.ingest_report(uploads.quality_report(parse, cleaned), cleaned, uploads.cleaning_suggestions(cleaned))

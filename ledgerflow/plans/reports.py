@@ -114,12 +114,17 @@ def spending_patterns(records: DataFrame, key: str = "request_id") -> DataFrame:
     return join_sections(ledger.select(KEY).distinct(), sections).withColumnRenamed(KEY, key)
 
 
+def upload_ledger(cleaned: DataFrame, key: str = "upload_id") -> DataFrame:
+    """The cleaned rows of each upload as a ledger of its own, in order of date and line."""
+    ledger = cleaned.select(F.col(key).alias(KEY), F.col("line_no").cast("long").alias("row_id"), "date", "amount",
+                            "description", "category", "is_outlier")
+    return ordered_rank(ledger, [KEY], ["date", "row_id"], rank_col="position")
+
+
 def ingest_report(quality: DataFrame, cleaned: DataFrame, suggestions: DataFrame, key: str = "upload_id") -> DataFrame:
     """Per upload: shapes before and after cleaning, category counts, quality report, suggestions and the
     full analysis of its cleaned rows."""
-    ledger = cleaned.select(F.col(key).alias(KEY), F.col("line_no").cast("long").alias("row_id"), "date", "amount",
-                            "description", "category", "is_outlier")
-    ledger = ordered_rank(ledger, [KEY], ["date", "row_id"], rank_col="position")
+    ledger = upload_ledger(cleaned, key)
     analysis = ledger_analysis(ledger)
     counts = nest(stats.category_counts(ledger), "category_counts", ["category"])
     out = quality.select(key, F.struct("rows_before", "columns_before").alias("shape_before"),

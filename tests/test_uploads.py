@@ -83,3 +83,10 @@ def test_csv_folder_reader_matches_line_table(spark, where, tmp_path):
     got = parse.cleaned(jobs.AS_OF).select("date", "amount", "description", "category", "is_outlier")
     expected = jobs.ingest_uploads(spark, where).select("date", "amount", "description", "category", "is_outlier")
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_ingest_report_lists_every_anomaly(spark, tmp_path):
+    report = jobs.ingest_report(spark, folder("sf0.01"), out_path=str(tmp_path)).select("upload_id", "analysis.anomaly_count").collect()
+    listed = spark.read.parquet(str(tmp_path / "anomalies")).groupBy("upload_id").count().collect()
+    assert {r.upload_id: r["count"] for r in listed} == {r.upload_id: r.anomaly_count for r in report if r.anomaly_count}
+    assert max(r["count"] for r in listed) > 10  # more than the report itself holds
