@@ -27,12 +27,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
     """Keep the document with the smallest id of each group of near-duplicates.
 
     Documents are told apart by id and text, so one with a null or repeated id doesn't go for another's text.
-    Rows equal in both are one document.
+    Rows equal in both are one document, of which one row stays.
     """
     document = F.struct("doc_id", F.xxhash64("text").alias("text"))
     found = near_duplicates.find_near_duplicates(docs.select(document.alias("doc_id"), "text"))
     gone = found.where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, document.eqNullSafe(F.col("_gone")), "left_anti")
+    kept = docs.join(gone, document.eqNullSafe(F.col("_gone")), "left_anti")
+    return kept.withColumn("_document", document).dropDuplicates(["_document"]).drop("_document")
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

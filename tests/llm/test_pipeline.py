@@ -30,6 +30,13 @@ def test_one_near_duplicate_stays_and_clean_documents_too(spark, tmp_path):
     assert [r["row"] for r in stage("near_duplicates", spark, docs, str(tmp_path))] == [0, 2, 3, 5, 6]
 
 
+def test_one_of_repeated_rows_stays(spark, tmp_path):
+    docs = documents(spark, [(5, CLEAN), (5, CLEAN), (7, OTHER), (None, LEAK), (None, LEAK), (9, None), (9, None), (9, "")])
+    found = stage("near_duplicates", spark, docs, str(tmp_path))
+    assert sorted((str(r.doc_id), str(r.text)) for r in found) == sorted(
+        [("5", CLEAN), ("7", OTHER), ("None", LEAK), ("9", "None"), ("9", "")])
+
+
 def test_passages_and_secrets_are_cut_out(spark, tmp_path):
     spark.createDataFrame([("i", LEAK), (None, None)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     docs = documents(spark, [(1, CLEAN), (2, f"{CLEAN}. {LEAK}. {OTHER}"), (3, LEAK), (None, None)])
