@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -105,3 +105,41 @@ def write_table(rows: DataFrame, name: str, expected: int) -> HashTable:
                    .sortWithinPartitions("shard"))
     done = sorted_rows.mapInArrow(write, T.StructType.fromDDL("shard long, rows long")).collect()
     return HashTable(folder, bits, dict(map(tuple, done)), columns)
+
+
+def shard_writer(rows: DataFrame, key: str, tables: dict[str, list[str]], expected: int, summary: Callable[[pa.Table, Callable], pa.RecordBatch],
+                 schema: str) -> tuple[DataFrame, Callable[[], tuple[HashTable, ...]]]:
+    """Several tables (names with their columns) made from the same rows, which are cut into shards by ``key``.
+
+    ``summary`` gets one shard's rows and a function that saves sorted keys and columns under a table's name; what it
+    returns is passed on in the DataFrame. Once that has been read, the other function opens the tables.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    folders = {name: mounted_folder(spark, name) for name in tables}
+    for folder in folders.values():
+        os.makedirs(folder, exist_ok=True)
+    bits = max(1, (expected // SHARD_ROWS).bit_length())
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in groups(batches, "shard"):
+            shard = table["shard"][0].as_py()
+
+            def keep(name: str, keys: np.ndarray, **columns: np.ndarray) -> None:
+                for column, values in columns.items():
+                    save(folders[name], f"{shard}-{column}", values.astype(np.min_scalar_type(int(values.max()))))
+                save(folders[name], f"{shard}-key", keys)
+
+            passed = summary(table, keep)
+            for first in range(0, passed.num_rows, 1 << 17):
+                yield passed.slice(first, 1 << 17)
+
+    def opened() -> tuple[HashTable, ...]:
+        def size(folder: str, shard: int) -> int:
+            file = os.path.join(folder, f"{shard}-key.npy")
+            return len(np.load(file, mmap_mode="r")) if os.path.exists(file) else 0
+        return tuple(HashTable(folder, bits, {k: size(folder, k) for k in range(1 << bits)}, tables[name]) for name, folder in folders.items())
+
+    sorted_rows = (rows.withColumn("shard", F.shiftrightunsigned(key, 64 - bits)).repartition(1 << bits, "shard")
+                   .sortWithinPartitions("shard"))
+    return sorted_rows.mapInArrow(write, schema), opened

@@ -1,13 +1,14 @@
-"""An interpolated Kneser-Ney model of word pairs with modified discounts.
+"""An interpolated Kneser-Ney model of runs of three words, with modified discounts for each order.
 
-Counts are taken in Spark over the whole training corpus and stored as sorted hash arrays, which
-workers memory-map to score documents. Words seen fewer than ``MIN_COUNT`` times share one
-symbol, whose probability they and one unseen word divide evenly.
+Runs are counted in Spark over the whole training corpus and stored as sorted hash arrays, which
+workers memory-map to score documents. Shorter runs count by how many different words they follow.
+Every word has its own probability; what is taken off all of them is shared out evenly, also to one
+unseen word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,15 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrow import add_columns, row_blocks, small_batches
-from ledgerflow.llm.hash_tables import HashTable, write_table
-from ledgerflow.llm.words import NOT_SPACE, split_words
+from ledgerflow.llm.hash_tables import HashTable, shard_writer, write_table
+from ledgerflow.llm.words import NOT_SPACE, mix, split_words
 from ledgerflow.session import ship_package
 
-MIN_COUNT = 2
 #: The hash of the token that ends a text; the next text's first word follows it.
 END = np.uint64(0x5851F42D4C957F2D)
-#: Rare words' number; other words have that of their place in the table, plus 1.
-RARE = 0
+#: The leading bits that a run's key has from its first two words, so that runs with the same ones lie together.
+_LEADING = np.uint64(0xFFFFFFFF << 32)
 _SPREAD = 0x9E3779B97F4A7C15
 _GATHER = pow(_SPREAD, -1, 2**64)
 
@@ -38,6 +38,11 @@ def gather(keys: np.ndarray) -> np.ndarray:
     return keys * np.uint64(_GATHER)
 
 
+def run_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Keys of words after the two words of ``context``."""
+    return context & _LEADING | mix(context + spread(word + 1)) >> np.uint64(32)
+
+
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes with ``END`` after each text, and how many tokens each text has."""
     words = split_words(texts, NOT_SPACE)
@@ -51,77 +56,119 @@ def discounts(counts_of_counts: list[int]) -> tuple[float, float, float]:
     return tuple(min(k, max(0.1, k - (k + 1) * y * b / a)) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))
 
 
+def off(counts: np.ndarray, d: tuple[float, float, float]) -> np.ndarray:
+    """What is taken off each count."""
+    return np.array([0.0, *d])[np.minimum(counts, 3).astype(int)]
+
+
 class Model(NamedTuple):
-    words: HashTable  # count
-    pairs: HashTable  # count
-    before: HashTable  # total, mass: of the pairs that start with a word, their counts and what is discounted
-    after: HashTable  # kinds: of the pairs that end with a word, their number
+    words: HashTable  # count; a word's number is its place here plus 1, and 0 if it is unseen
     total: int  # training tokens
-    rare: int  # distinct words that share the rare symbol
-    pair_discounts: tuple[float, float, float]
-    word_discount: float
-
-    def number(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    end: int  # the number of ``END``
+    runs: HashTable = None  # count
+    contexts: HashTable = None  # total, ones, twos, more: of the runs that start with two words, their counts and how many have which
+    pairs: HashTable = None  # kinds: of the runs that end with two words, their number
+    before: HashTable = None  # total, mass: of the pairs that start with a word, their kinds and what is discounted
+    after: HashTable = None  # kinds: of the pairs that end with a word, their number
+    run_discounts: tuple[float, float, float] = None
+    pair_discounts: tuple[float, float, float] = None
+    word_discounts: tuple[float, float, float] = None
+    word_mass: float = 0.0  # what is discounted from all words
+
+    def places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Of each token the key of the two before it, the numbers of the one before it and its own, and its count.
+
+        Nothing before a text's start counts: there, both are ``END``.
+        """
         place, count = self.words.find(hashes)
-        return np.where(count >= MIN_COUNT, place + 1, RARE), count
+        word = np.concatenate([[self.end, self.end], place + 1])
+        first, previous, word = word[:-2], word[1:-1], word[2:]
+        starts = np.append(True, hashes[:-1] == END)[:len(word)]
+        return spread(np.where(starts, self.end, first) << 32 | previous), previous, word, count
 
     def log_probabilities(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """log10 probabilities of tokens, each after the one before it, and their counts in training."""
-        word, count = self.number(np.append(END, hashes))
-        previous, word, count = word[:-1], word[1:], count[1:]
+        """log10 probabilities of tokens, each after the two before it, and their counts in training."""
+        context, previous, word, count = self.places(hashes)
         kinds = self.after.find(spread(word))[1]
-        symbols = self.words.rows - self.rare + 1  # what is taken off all words is shared out evenly
-        p = ((kinds - np.minimum(kinds, self.word_discount) + self.word_discount * self.after.rows / symbols)
-             / self.pairs.rows if self.pairs.rows else np.ones(len(word)))
+        p = ((kinds - off(kinds, self.word_discounts) + self.word_mass / (self.words.rows + 1)) / self.pairs.rows
+             if self.pairs.rows else np.ones(len(word)))
         seen = self.pairs.find(spread(previous << 32 | word))[1]
         _, total, mass = self.before.find(spread(previous))
-        off = np.array([0.0, *self.pair_discounts])[np.minimum(seen, 3).astype(int)]
-        p = np.where(total > 0, (seen - off + mass * p) / np.maximum(total, 1), p)
-        return np.log10(np.where(word == RARE, p / (self.rare + 1), p)), count
+        p = np.where(total > 0, (seen - off(seen, self.pair_discounts) + mass * p) / np.maximum(total, 1), p)
+        seen = self.runs.find(run_keys(context, word))[1]
+        _, total, *kinds = self.contexts.find(context)
+        mass = sum(n * d for n, d in zip(kinds, self.run_discounts))
+        p = np.where(total > 0, (seen - off(seen, self.run_discounts) + mass * p) / np.maximum(total, 1), p)
+        return np.log10(p), count
 
 
-def sum_by_key(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = (np.concatenate(x) for x in zip(*parts))
+def sum_by_key(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Distinct keys, the sums of their counts, and further columns that depend on the key alone."""
+    keys, counts, *others = (np.concatenate(x) for x in zip(*parts))
     order = np.argsort(keys)
     first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
-    return keys[order][first], np.add.reduceat(counts[order], first)
+    return keys[order][first], np.add.reduceat(counts[order], first), *(x[order[first]] for x in others)
 
 
-def count_in_tasks(docs: DataFrame, text: str, keys, most: int = 3 << 20) -> DataFrame:
-    """Keys with their counts; ``keys`` makes them from a block of texts.
+def count_in_tasks(docs: DataFrame, text: str, keys, others: tuple[str, ...] = (), most: int = 3 << 20) -> DataFrame:
+    """Keys with their counts; ``keys`` makes them from a block of texts, with the columns ``others`` that go with a key.
 
     A key comes once from each task, or again whenever the task holds ``most`` keys.
     """
     ship_package(docs.sparkSession)
     small_batches(docs.sparkSession)
+    names = ["key", "count", *others]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
 
         def flush() -> Iterator[pa.RecordBatch]:
-            found, n = sum_by_key(parts)
-            for k in range(0, len(found), 1 << 17):
-                yield pa.RecordBatch.from_arrays([pa.array(found[k:k + (1 << 17)].view(np.int64)), pa.array(n[k:k + (1 << 17)])],
-                                                 names=["key", "count"])
+            columns = [x.view(np.int64) for x in sum_by_key(parts)]
+            for k in range(0, len(columns[0]), 1 << 17):
+                yield pa.RecordBatch.from_arrays([pa.array(x[k:k + (1 << 17)]) for x in columns], names=names)
 
         for batch in batches:
             for block in row_blocks(batch, text):
-                parts.append(np.unique(keys(block.column(text)), return_counts=True))
-                size += len(parts[-1][0])
+                found, *more = keys(block.column(text))
+                if len(found):
+                    parts.append(sum_by_key([(found, np.ones(len(found), np.int64), *more)]))
+                    size += len(parts[-1][0])
                 if size > most:
                     yield from flush()
                     parts, size = [], 0
         if size:
             yield from flush()
 
-    return docs.select(text).mapInArrow(count, "key long, count long")
+    return docs.select(text).mapInArrow(count, ", ".join(f"{name} long" for name in names))
+
+
+def write_runs(counted: DataFrame, expected: int, end: int) -> tuple[DataFrame, Callable[[], tuple[HashTable, HashTable]]]:
+    """Store runs and the contexts they start with, while the rows returned are read; then the function opens both tables.
+
+    The rows are the pairs that runs end with (``key``) and after how many different words they stand (``kinds``).
+    Nothing stands before a text's start, so pairs there have their count.
+    """
+    def summary(table: pa.Table, save: Callable) -> pa.RecordBatch:
+        context, word, n = (table[c].to_numpy() for c in ("context", "word", "count"))
+        key, n, context, word = sum_by_key([(run_keys(context.view(np.uint64), word), n, context.view(np.uint64), word)])
+        save("runs", key, count=n)
+        order = np.argsort(context)
+        first = np.flatnonzero(np.diff(context[order], prepend=~context[order[:1]]))
+        of = lambda x: np.add.reduceat(x[order].astype(np.int64), first)
+        save("contexts", context[order][first], total=of(n), ones=of(n == 1), twos=of(n == 2), more=of(n > 2))
+        previous = (gather(context) & np.uint64(2**32 - 1)).astype(np.int64)
+        key, kinds = sum_by_key([(spread(previous << 32 | word), np.where(previous == end, n, 1))])
+        return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(kinds)], names=["key", "kinds"])
+
+    tables = {"runs": ["count"], "contexts": ["total", "ones", "twos", "more"]}
+    return shard_writer(counted.drop("key"), "context", tables, expected, summary, "key long, kinds long")
 
 
 def train(docs: DataFrame, text: str = "text") -> Model:
-    """Count all texts. Two passes: the words first, then the pairs of their numbers."""
+    """Count all texts. Two passes: the words first, then the runs of their numbers."""
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    words = write_table(count_in_tasks(docs, text, lambda texts: tokens(texts)[0]), "words", size // 20)
+    words = write_table(count_in_tasks(docs, text, lambda texts: tokens(texts)[:1]), "words", size // 20)
 
     def over(table: HashTable, schema: str, summary) -> DataFrame:
         """Rows made from each shard of a table."""
@@ -136,26 +183,29 @@ def train(docs: DataFrame, text: str = "text") -> Model:
     def batch(**columns: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(v) for v in columns.values()], names=list(columns))
 
-    totals = over(words, "total long, rare long", lambda key, n: batch(
-        total=[int(n.sum())], rare=[int((n < MIN_COUNT).sum())])).agg(F.sum("total"), F.sum("rare")).first()
-    total, rare = (int(x or 0) for x in totals)
+    total = int(over(words, "total long", lambda key, n: batch(total=[int(n.sum())])).agg(F.sum("total")).first()[0] or 0)
+    numbers = Model(words, total, int(words.find(np.array([END]))[0][0]) + 1)
 
-    numbers = Model(words, None, None, None, total, rare, None, None)
+    def keys(texts: pa.Array) -> tuple[np.ndarray, ...]:
+        context, _, word, _ = numbers.places(tokens(texts)[0])
+        return run_keys(context, word), context, word
 
-    def pair_keys(texts: pa.Array) -> np.ndarray:
-        hashes, _ = tokens(texts)
-        number = numbers.number(np.append(END, hashes))[0] if len(hashes) else np.zeros(1, np.int64)
-        return spread(number[:-1] << 32 | number[1:])
+    ends, opened = write_runs(count_in_tasks(docs, text, keys, ("context", "word"), 1 << 20), size // 5, numbers.end)
+    pairs = write_table(ends, "pairs", size // 8)
+    runs, contexts = opened()
 
-    pairs = write_table(count_in_tasks(docs, text, pair_keys), "pairs", size // 8)
+    def discounts_of(table: HashTable) -> tuple[float, float, float]:
+        names = [f"n{k}" for k in range(1, 5)]
+        found = over(table, ", ".join(f"{name} long" for name in names), lambda key, n, *_: batch(
+            **{name: [int((n == k).sum())] for k, name in enumerate(names, 1)})).agg(*map(F.sum, names)).first()
+        return discounts([n or 0 for n in found])
 
     def by_word(key: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
         pair = gather(key)
         return batch(first=(pair >> np.uint64(32)).astype(np.int64), last=(pair & np.uint64(2**32 - 1)).astype(np.int64), n=n)
 
     counted = over(pairs, "first long, last long, n long", by_word)
-    counts = counted.agg(*(F.count_if(F.col("n") == k) for k in range(1, 5))).first()
-    d = discounts(list(counts))
+    d = discounts_of(pairs)
     taken = F.when(F.col("n") == 1, d[0]).when(F.col("n") == 2, d[1]).otherwise(d[2])
 
     def spread_key(df: DataFrame, columns: str) -> DataFrame:
@@ -166,8 +216,11 @@ def train(docs: DataFrame, text: str = "text") -> Model:
 
     before = spread_key(counted.groupBy(F.col("first").alias("key")).agg(F.sum("n").alias("total"), F.sum(taken).alias("mass")), "total long, mass double")
     after = spread_key(counted.groupBy(F.col("last").alias("key")).agg(F.count("*").alias("kinds")), "kinds long")
-    return Model(words, pairs, write_table(before, "before", words.rows - rare), write_table(after, "after", words.rows - rare),
-                 total, rare, d, 0.75)
+    before, after = write_table(before, "before", words.rows), write_table(after, "after", words.rows)
+    word_discounts = discounts_of(after)
+    mass = over(after, "mass double", lambda key, n: batch(mass=[float(off(n, word_discounts).sum())])).agg(F.sum("mass")).first()[0]
+    return numbers._replace(runs=runs, contexts=contexts, pairs=pairs, before=before, after=after, run_discounts=discounts_of(runs),
+                            pair_discounts=d, word_discounts=word_discounts, word_mass=mass or 0.0)
 
 
 def score(docs: DataFrame, model: Model, text: str = "text", keep_text: bool = True) -> DataFrame:

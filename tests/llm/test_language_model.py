@@ -19,15 +19,30 @@ def test_probabilities(spark):
     for row, own in zip(lm.score(docs, model).orderBy("doc_id").collect(), words):
         assert row.n_tokens == row.n_known == len(own)
         assert math.isclose(row.base_score, sum(math.log10((count[w] + 1) / (total + len(count) + 1)) for w in own))
-    # After any word, all words, the end and one unseen word together have probability 1.
+    # After any two words, all words, the end and one unseen word together have probability 1.
     every, _ = lm.tokens(pa.array([" ".join(w for w in count if w) + " unseen"]))
-    for before in every:
-        pairs = np.column_stack([np.full(len(every), before), every]).ravel()
-        assert math.isclose((10 ** model.log_probabilities(pairs)[0][1::2]).sum(), 1, rel_tol=1e-5)
+    for first in every:
+        for before in every:
+            runs = np.column_stack([np.full(len(every), first), np.full(len(every), before), every]).ravel()
+            assert math.isclose((10 ** model.log_probabilities(runs)[0][2::3]).sum(), 1, rel_tol=1e-5)
     likely, unlikely = (r.score for r in lm.score(spark.createDataFrame([("the cat sat on the mat",), ("mat the on sat cat the",)], "text string"), model).collect())
     assert likely > unlikely
 
 
+def test_context_and_rare_words_count(spark):
+    texts = ["red cars go fast"] * 5 + ["old cars go slowly"] * 5 + ["one rare word", "go go go"]
+    model = lm.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+
+    def last(text):
+        return model.log_probabilities(lm.tokens(pa.array([text]))[0])[0][-2]
+
+    assert last("cars go fast") == last("cars go slowly")
+    assert last("red cars") > last("one cars") and last("one rare word") > last("one rare one")  # each of them was seen once
+    texts = ["a x b"] * 5 + ["c x d"] * 5
+    model = lm.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert last("a x b") > last("c x b") + 0.5  # the pair is the same, the word before it is not
+
+
 def test_without_training_texts(spark):
     docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
     rows = lm.score(docs, lm.train(docs.limit(0))).collect()
