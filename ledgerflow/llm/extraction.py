@@ -21,9 +21,9 @@ from ledgerflow.llm.arrow import add_columns
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var".split())
 #: Elements that never hold article text.
-DROPPED = frozenset("aside button canvas datalist dialog footer form head iframe math menu nav noscript object script select style svg template textarea title video audio".split())
+DROPPED = frozenset("aside button canvas datalist dialog footer head iframe math menu nav noscript object script select style svg template textarea title video audio".split())
 DROPPED_ROLES = frozenset("alert banner complementary contentinfo dialog navigation search".split())
-#: Words in class names and ids that mark such elements.
+#: Words in class names and ids that mark such elements, or wrappers around them and the article.
 DROPPED_NAMES = frozenset("ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer disqus footer menu modal nav navbar navigation newsletter notice notices pagination popup promo promotion recommended related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 ROOTS = frozenset("html body main article".split())
 #: An opening tag ends an open element of its own kind of row, up to the container around it.
@@ -42,6 +42,7 @@ class Page(HTMLParser):
         self.open: list[tuple[str, int, bool]] = []  # tag, number, whether its text is dropped
         self.inline: list[tuple[str, int]] = []  # dropped inline elements, and how deep they stand
         self.number = 0
+        self.marked: set[int] = set()  # elements that may be dropped: forms, and those with names for what is
         self.words: list[str] = []
         self.blocks: list[tuple[str, tuple[str, ...], tuple[int, ...]]] = []
         self.feed(html)
@@ -65,12 +66,22 @@ class Page(HTMLParser):
         if tag in ROOTS:
             return False
         values = {k: v or "" for k, v in attributes}
-        names = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", f"{values.get('class', '')} {values.get('id', '')}").lower()))
-        in_article = any(t == "article" for t, _, _ in self.open)
-        return (tag == "header" or "header" in names) and not in_article or bool(names & DROPPED_NAMES) or (
+        return tag == "header" and not self.in_article() or (
             values.get("role", "").lower() in DROPPED_ROLES or "hidden" in values or values.get("aria-hidden") == "true"
             or "display:none" in values.get("style", "").replace(" ", "").lower())
 
+    def is_marked(self, tag: str, attributes: list) -> bool:
+        if tag == "form":
+            return True
+        if tag in ROOTS:
+            return False
+        values = {k: v or "" for k, v in attributes}
+        names = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", f"{values.get('class', '')} {values.get('id', '')}").lower()))
+        return "header" in names and not self.in_article() or bool(names & DROPPED_NAMES)
+
+    def in_article(self) -> bool:
+        return any(t == "article" for t, _, _ in self.open)
+
     def handle_starttag(self, tag: str, attributes: list) -> None:
         if tag in VOID:
             if tag == "hr":
@@ -78,7 +89,7 @@ class Page(HTMLParser):
             self.words.append(" " if tag in ("br", "hr") else "")
             return
         if tag in INLINE:
-            if attributes and self.is_dropped(tag, attributes):
+            if attributes and (self.is_dropped(tag, attributes) or self.is_marked(tag, attributes)):
                 self.inline.append((tag, len(self.open)))
             return
         if self.open and self.open[-1][0] == "p":  # a paragraph holds no other block
@@ -91,6 +102,8 @@ class Page(HTMLParser):
         self.end_block()
         self.number += 1
         above = bool(self.open) and self.open[-1][2]
+        if self.is_marked(tag, attributes):
+            self.marked.add(self.number)
         self.open.append((tag, self.number, above or self.is_dropped(tag, attributes)))
 
     def handle_startendtag(self, tag: str, attributes: list) -> None:
@@ -111,14 +124,8 @@ class Page(HTMLParser):
             self.words.append(data)
 
 
-def main_text(html: str, share: float = 0.9) -> str:
-    """The article's blocks in page order, joined by spaces.
-
-    The article is the smallest element that holds at least ``share`` of the text selected by its paths.
-    """
-    blocks = Page(html).blocks
-    if not blocks:
-        return ""
+def selected(blocks: list[tuple]) -> np.ndarray:
+    """Which blocks the scores of their paths select."""
     size = np.array([len(t) for t, _, _ in blocks], float)
     marks = np.array([len(PUNCTUATION.findall(t)) for t, _, _ in blocks], float)
     paths: dict[tuple[str, ...], list[int]] = defaultdict(list)
@@ -130,7 +137,39 @@ def main_text(html: str, share: float = 0.9) -> str:
     window = np.array([1, 2, 1]) / 4
     smooth = np.array([np.convolve(np.pad(s, 1, mode="edge"), window, "valid") for s in scores])
     fused = smooth[0] * (1 + smooth[1])
-    chosen = fused >= min(fused.mean(), fused.max() / 2)
+    return fused >= min(fused.mean(), fused.max() / 2)
+
+
+def without_marked(blocks: list[tuple], marked: set[int]) -> list[tuple]:
+    """The blocks outside marked elements, and those in wrappers.
+
+    Wrappers are the marked elements around a main element, and those around the most selected text that has the same ones
+    around it. There are none if text of an article or main element lies outside all marked elements.
+    """
+    around = [tuple(e for e in elements if e in marked) for _, _, elements in blocks]
+    if any(not own and ("article" in path or "main" in path) for own, (_, path, _) in zip(around, blocks)):
+        return [block for block, own in zip(blocks, around) if not own]
+    size: dict[tuple[int, ...], int] = defaultdict(int)
+    for k in np.flatnonzero(selected(blocks)):
+        size[around[k]] += len(blocks[k][0])
+    wrappers = set(max(size, key=size.__getitem__))
+    for _, path, elements in blocks:
+        if "main" in path:
+            wrappers.update(e for e in elements[:path.index("main")] if e in marked)
+    return [block for block, own in zip(blocks, around) if wrappers.issuperset(own)]
+
+
+def main_text(html: str, share: float = 0.9) -> str:
+    """The article's blocks in page order, joined by spaces.
+
+    The article is the smallest element that holds at least ``share`` of the text selected by its paths.
+    """
+    page = Page(html)
+    if not page.blocks:
+        return ""
+    blocks = without_marked(page.blocks, page.marked)
+    chosen = selected(blocks)
+    size = np.array([len(t) for t, _, _ in blocks], float)
     inside: dict[int, float] = defaultdict(float)
     for k in np.flatnonzero(chosen):
         for tag, element in zip(*blocks[k][1:]):

@@ -19,6 +19,14 @@ def test_page_without_semantic_elements():
     assert main_text(page) == " ".join(["Head", *[LONG] * 4, "end"])
 
 
+def test_wrappers_named_like_what_they_hold_besides():
+    article = f"<h1>Head</h1>{f'<p>{LONG}</p>' * 4}"
+    side = "<div class='sidebar'><p>Other stories of the week</p></div><form><p>Sign up here</p></form>"
+    for start, end in (("<div class='content with-sidebar'>", "</div>"), ("<div id='content-sidebar-wrap'><div>", "</div></div>"), ("<form>", "</form>"),
+                       ("<div class='has-comments'><article>", "</article></div>")):
+        assert main_text(f"<body><nav>Home</nav>{start}{article}{side}{end}<footer>End</footer>") == " ".join(["Head", *[LONG] * 4])
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<nav>x</nav>"), (4, "plain &eacute;"), (5, "<p>" * 5000 + "deep")], "page_id long, html string")
     assert [r.main_text for r in extract(pages).collect()] == ["", "", "", "plain é", "deep"]
