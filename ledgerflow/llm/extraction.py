@@ -2,8 +2,8 @@
 
 Every block of text has a path of tags from the root. Paths are scored by how much text and
 punctuation their blocks hold on average; the scores are smoothed over the page's order, fused,
-and those over the threshold select content. The smallest element around nearly all of it is the
-article, and all its blocks belong to the text, short ones too.
+and those over the threshold select content. The element around it is the article, and all its
+blocks belong to the text, short ones too.
 """
 
 from __future__ import annotations
@@ -159,24 +159,26 @@ def without_marked(blocks: list[tuple], marked: set[int]) -> list[tuple]:
     return [block for block, own in zip(blocks, around) if wrappers.issuperset(own)]
 
 
-def main_text(html: str, share: float = 0.9) -> str:
+def main_text(html: str) -> str:
     """The article's blocks in page order, joined by spaces.
 
-    The article is the smallest element that holds at least ``share`` of the text selected by its paths.
+    The article is what the article or main elements around selected blocks hold, with all other selected blocks.
+    On a page without such elements it is the smallest element that holds all selected blocks.
     """
     page = Page(html)
     if not page.blocks:
         return ""
     blocks = without_marked(page.blocks, page.marked)
     chosen = selected(blocks)
-    size = np.array([len(t) for t, _, _ in blocks], float)
-    inside: dict[int, float] = defaultdict(float)
+    articles = set()
     for k in np.flatnonzero(chosen):
-        for tag, element in zip(*blocks[k][1:]):
-            if tag in AROUND:
-                inside[element] += size[k]
-    article = max((e for e, n in inside.items() if n >= share * size[chosen].sum()), default=None)
-    return " ".join(text for text, _, elements in blocks if article is None or article in elements)
+        _, path, elements = blocks[k]
+        articles.update(elements[path.index(tag)] for tag in ("article", "main") if tag in path and (tag == "article" or "article" not in path))
+    if not articles:
+        own = [blocks[k][1:] for k in np.flatnonzero(chosen)]
+        shared = set.intersection(*(set(elements) for _, elements in own))
+        articles = {max((e for tag, e in zip(*own[0]) if tag in AROUND and e in shared), default=None)}
+    return " ".join(text for (text, _, elements), own in zip(blocks, chosen) if own or None in articles or not articles.isdisjoint(elements))
 
 
 def extract(pages: DataFrame, html: str = "html", keep_html: bool = True) -> DataFrame:

@@ -27,6 +27,13 @@ def test_wrappers_named_like_what_they_hold_besides():
         assert main_text(f"<body><nav>Home</nav>{start}{article}{side}{end}<footer>End</footer>") == " ".join(["Head", *[LONG] * 4])
 
 
+def test_short_parts_beside_a_long_one():
+    long = f"<p>{LONG}</p>" * 30
+    assert main_text(f"<article><h1>Head</h1><p>Lead</p><div class='body'>{long}</div></article>") == " ".join(["Head", "Lead", *[LONG] * 30])
+    sections = f"<div><h2>One</h2><section><p>{LONG}</p></section><section>{long}</section></div>"
+    assert main_text(f"<body><div>Home</div>{sections}") == " ".join(["One", *[LONG] * 31])
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<nav>x</nav>"), (4, "plain &eacute;"), (5, "<p>" * 5000 + "deep")], "page_id long, html string")
     assert [r.main_text for r in extract(pages).collect()] == ["", "", "", "plain é", "deep"]
