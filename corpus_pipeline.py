@@ -17,10 +17,11 @@ from ledgerflow.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any text in a language: null, empty or without a letter."""
+    """Drop documents without any text in a language: null, empty or without a letter. ``lang`` becomes what the text is in."""
     network = language.train(docs.select("text", "lang"))
     found = apart(docs, lambda texts: language.identify(texts, network))
-    return together(found.where(F.col("lang_pred") != language.UNKNOWN), docs)
+    known = found.where(F.col("lang_pred") != language.UNKNOWN)
+    return together(known.withColumn("row", F.col("row").withField("lang", F.col("lang_pred"))), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Every stage of the corpus pipeline on odd rows: null and repeated ids, null texts, columns named like an operator's."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline as pipeline
 
 CLEAN = "The river rose overnight and the ferry stayed at its mooring until the water fell again"
@@ -25,6 +27,11 @@ def test_language_stage_drops_what_has_no_language(spark, tmp_path):
     assert [r["row"] for r in stage("language", spark, docs, str(tmp_path))] == [0, 4]
 
 
+def test_language_stage_fills_in_the_language(spark, tmp_path):
+    docs = documents(spark, [(1, CLEAN), (2, OTHER), (3, LEAK)]).withColumn("lang", F.when(F.col("row") < 2, F.col("lang")))
+    assert [r.lang for r in stage("language", spark, docs, str(tmp_path))] == ["en"] * 3
+
+
 def test_one_near_duplicate_stays_and_clean_documents_too(spark, tmp_path):
     docs = documents(spark, [(5, CLEAN), (7, CLEAN.upper()), (7, OTHER), (None, LEAK), (8, LEAK), (None, "Nothing like any other text here"), (9, None)])
     assert [r["row"] for r in stage("near_duplicates", spark, docs, str(tmp_path))] == [0, 2, 3, 5, 6]
