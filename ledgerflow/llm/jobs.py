@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, credentials, decontaminate, extraction, language, language_model, near_duplicates, packing
+from ledgerflow.llm import bpe, credentials, decontaminate, extraction, jaccard_join, language, language_model, near_duplicates, packing, whitening
 from ledgerflow.sources.tables import table_path
 
 
@@ -84,3 +84,13 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near-duplicates, and which one of each is kept."""
     return near_duplicates.find_near_duplicates(documents(spark, folder))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's leading components, scaled to unit variance."""
+    return whitening.whiten(spark.read.parquet(table_path(folder, "embeddings")).select("vec_id", "embedding"))
+
+
+def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of those that share nine tenths of their 3-word shingles."""
+    return jaccard_join.find_similar(documents(spark, folder))

@@ -12,8 +12,8 @@ different components, not compared yet, are then compared in full.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Callable, Iterator
+from functools import cache, partial
 from math import comb
 
 import numpy as np
@@ -231,6 +231,35 @@ def compare(docs: DataFrame, classes: DataFrame, members: DataFrame) -> DataFram
     return parts.mapInArrow(link_parts, "a long, b long")
 
 
+def link_members(in_band: DataFrame, compared: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The component (node, component) of every node that has a link, from rows (node, size, band, first).
+
+    ``first`` is the leader of the band. ``compared`` returns the links among nodes (node, known, parts) that meet in a part.
+    """
+    placed = stored(place_with_leaders(in_band), "leaders")
+    led = (placed.select("leader", "blocks").distinct()
+           .select(F.col("leader").alias("node"), F.explode(numbers(F.col("blocks"))).alias("block"))
+           .select("node", F.xxhash64("node", "block").alias("part")))
+    followers = placed.select("node", "part").union(led).groupBy("node").agg(F.collect_set("part").alias("parts"))
+    linked = connected_components(compared(followers.withColumn("known", F.col("node"))))
+    rest = compared(open_parts(in_band, placed, linked))
+    return connected_components(rest.union(linked.select("node", "component")))
+
+
+def number_components(rows: DataFrame, classes: DataFrame, linked: DataFrame) -> DataFrame:
+    """``rows`` (doc_id, n_shingles, shingle_set) with ``component_id``, the smallest id of the row's component.
+
+    ``classes`` has the smallest id of each set, ``linked`` the component of each that has a link.
+    """
+    smallest = (classes.select("node", "doc_id").join(linked, "node", "left")
+                .withColumn("component", F.coalesce("component", "node")))
+    # Stored, so that the join is a stage of its own, in which Spark can split a large component.
+    ids = stored(smallest.groupBy("component").agg(F.min("doc_id").alias("component_id")), "component_ids")
+    found = smallest.join(ids, "component").select(F.col("node").alias("shingle_set"), "component_id")
+    return (rows.join(found, "shingle_set", "left")
+            .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))))
+
+
 def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -246,20 +275,6 @@ def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     shared = in_band.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").drop("last")
     in_band = stored(in_band.join(shared, "band"), "bands")
 
-    placed = stored(place_with_leaders(in_band), "leaders")
-    led = (placed.select("leader", "blocks").distinct()
-           .select(F.col("leader").alias("node"), F.explode(numbers(F.col("blocks"))).alias("block"))
-           .select("node", F.xxhash64("node", "block").alias("part")))
-    followers = placed.select("node", "part").union(led).groupBy("node").agg(F.collect_set("part").alias("parts"))
-    linked = connected_components(compare(docs, classes, followers.withColumn("known", F.col("node"))))
-    rest = compare(docs, classes, open_parts(in_band, placed, linked))
-    linked = connected_components(rest.union(linked.select("node", "component")))
-
-    smallest = (classes.select("node", "doc_id").join(linked, "node", "left")
-                .withColumn("component", F.coalesce("component", "node")))
-    # Stored, so that the join is a stage of its own, in which Spark can split a large component.
-    ids = stored(smallest.groupBy("component").agg(F.min("doc_id").alias("component_id")), "component_ids")
-    found = smallest.join(ids, "component").select(F.col("node").alias("shingle_set"), "component_id")
-    return (rows.drop("bands").join(found, "shingle_set", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    linked = link_members(in_band, partial(compare, docs, classes))
+    return (number_components(rows.drop("bands"), classes, linked).select("doc_id", "n_shingles", "component_id")
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
