@@ -29,7 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before, now = None, state(edges)
     while now != before and now[0]:
         both = edges.union(edges.select("b", "a"))
-        smallest = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("m"))
+        # Stored, so that the join is a stage of its own, in which Spark can split a node with many neighbours.
+        smallest = stored(both.groupBy("a").agg(F.min(F.least("a", "b")).alias("m")), "smallest")
         edges = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         smallest = edges.groupBy("a").agg(F.min("b").alias("m"))
         edges = (edges.join(smallest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
