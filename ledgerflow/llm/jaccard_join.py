@@ -55,12 +55,13 @@ def allocate(first: int, last: int, sets: int) -> Allocation:
     """The cheapest allocation for ``sets`` sets of ``first`` to ``last`` members: lookups and comparisons by chance."""
     top = 100 * last // PERCENT
     different = (last + top) * (100 - PERCENT) // (100 + PERCENT)  # members that similar sets don't share, at most
-    spare = (different + 1) // 4
+    spare = (different + 5) // 8
     options = {}
     for near in range((different + spare) // 2 + 2):
         whole = max(0, different + 1 + spare - 2 * near)
         each = first / (whole + near)
-        by_chance = sets * exp(-2 * each) * (whole + near * (1 + each) ** 2)  # both have no members there, or next to none
+        # Unrelated sets agree where both have no members, or next to none; with spare segments they skip those.
+        by_chance = 0 if spare else sets * exp(-2 * each) * (whole + near * (1 + each) ** 2)
         options[whole + near * (1 + each) + COMPARISON * by_chance] = Allocation(whole, near, min(spare, whole))
     return options[min(options)]
 
@@ -196,17 +197,17 @@ def cut(docs: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def candidates(cuts: DataFrame) -> DataFrame:
-    """Keys that several sets have (node, band, first), without the most common ones that a set can skip.
+    """Keys that several sets have (node, band), without the most common ones that a set can skip.
 
     Similar sets agree in one segment more than they skip. Both skip in the same order, so the least common one stays.
     """
     cuts = cuts.select("node", F.posexplode("cuts").alias("level", "cut"))
     rows = (cuts.select("node", "level", "cut.spare", F.explode("cut.whole").alias("band"))
             .union(cuts.select("node", "level", F.lit(None).cast("long"), F.explode("cut.near"))))
-    shared = rows.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("sets"))
-    rows = rows.join(shared.where("first < last").drop("last"), "band")
-    common = F.row_number().over(Window.partitionBy("node", "level", F.col("spare").isNull()).orderBy(F.desc("sets"), "band"))
-    return rows.withColumn("common", common).where("spare is null or common > spare").select("node", "band", "first")
+    shared = rows.groupBy("band").count().where("count > 1")  # no set has a key twice
+    rows = rows.join(shared, "band")
+    common = F.row_number().over(Window.partitionBy("node", "level", F.col("spare").isNull()).orderBy(F.desc("count"), "band"))
+    return rows.withColumn("common", common).where("spare is null or common > spare").select("node", "band")
 
 
 def find_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -227,6 +228,7 @@ def find_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     rows = stored(add_columns(docs, "text", "n_shingles long, shingle_set long", start, keep_text=False), "sets")
     classes = (rows.where("n_shingles > 0").groupBy(F.col("shingle_set").alias("node"))
                .agg(F.min("doc_id").alias("doc_id"), (F.first("n_shingles") + MEMBER).alias("size")))
-    in_band = candidates(stored(cut(docs, rows), "segments")).join(classes.select("node", "size"), "node")
-    linked = link_members(stored(in_band, "segments_shared"), partial(compare, docs, classes))
+    in_band = stored(candidates(stored(cut(docs, rows), "segments")).join(classes.select("node", "size"), "node"), "candidates")
+    in_band = in_band.join(in_band.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").drop("last"), "band")
+    linked = link_members(stored(in_band, "shared_segments"), partial(compare, docs, classes))
     return number_components(rows, classes, linked).select("doc_id", "n_shingles", "component_id")
