@@ -29,3 +29,10 @@ def threshold_flag(amount: Column, category: Column | None = None, use_category:
         flag = flag.when(known, (amount < low) | (amount > high))
         conf = conf.when(known & (amount < low), F.lit(0.8)).when(known & (amount > high), F.lit(0.9))
     return flag.otherwise(F.lit(False)), conf.otherwise(F.lit(0.2))
+
+
+def consequences(high: float = 0.7, review_amount: float = 1000.0) -> list[Column]:
+    """``level``, ``is_essential`` and ``review`` (flagged or above ``review_amount``) of rows scored with ``is_anomaly`` and ``confidence``."""
+    flagged = F.col("is_anomaly")
+    return [F.when(flagged & (F.col("confidence") > high), "high").when(flagged, "medium").otherwise("normal").alias("level"),
+            F.col("category").isin(*rules.ESSENTIAL).alias("is_essential"), (flagged | (F.col("amount") > review_amount)).alias("review")]

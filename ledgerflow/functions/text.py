@@ -18,6 +18,11 @@ def strip_ws(col: Column) -> Column:
     return F.regexp_replace(col, rf"(?U)^{_WS}+|{_WS}+$", "")
 
 
+def title_case(col: Column) -> Column:
+    """Without white space around it, each word with a capital first letter and small ones after it."""
+    return F.initcap(strip_ws(col))
+
+
 def _alternation(words) -> str:
     return "|".join(re.escape(w) for w in words)
 

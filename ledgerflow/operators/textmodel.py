@@ -188,6 +188,21 @@ def train_text_model(train_rows: DataFrame, stop_words: list[str] | None = None,
     return TextModel(vocab, labels, lr.fit(data), stop_words)
 
 
+def with_predicted_category(rows: DataFrame, model: TextModel) -> DataFrame:
+    """``rows`` with the ``category`` of their ``description`` by the text classifier, and its ``confidence``.
+
+    Equal normalised texts are predicted once; those without a letter or digit are Other with confidence 0.
+    """
+    rows = rows.withColumn("_text", text.normalize_text(F.col("description")))
+    texts = rows.filter(F.col("_text") != "").select(F.md5("_text").alias("_tid"), F.col("_text").alias("text")).distinct()
+    pred = model.predict(texts, "_tid")
+    j = rows.join(pred, F.md5(rows["_text"]) == pred["_tid"], "left")
+    empty = F.col("_text") == ""
+    return j.withColumns({"category": F.when(empty, "Other").otherwise(F.col("predicted")),
+                          "confidence": F.when(empty, F.lit(0.0)).otherwise(F.col("probability"))}) \
+        .drop("_text", "_tid", "predicted", "probability")
+
+
 def classification_report(truth_and_prediction: DataFrame) -> DataFrame:
     """Per-class precision, recall, F1 and support, plus accuracy, macro and weighted averages.
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import dates, text
 from ledgerflow.functions.numeric import round_half_up
-from ledgerflow.operators import (alerts, allocation, anomaly, budget, cleaning, forest, insights, models, outcomes,
-                                  registry, requests, stats, textmodel)
+from ledgerflow.operators import (alerts, allocation, anomaly, budget, cleaning, forest, insights, ledger_store, models,
+                                  outcomes, quantiles, registry, requests, stats, textmodel)
 from ledgerflow.operators.ordering import ordered_rank
 from ledgerflow.plans import reports
 from ledgerflow.plans.defaults import AS_OF, DAYS_REMAINING
@@ -23,7 +23,7 @@ from ledgerflow.session import work_path
 from ledgerflow.sources import requests as req_source
 from ledgerflow.sources import uploads
 from ledgerflow.sources.tables import read_if_present, read_table, table_state
-from ledgerflow.streaming import entries
+from ledgerflow.streaming import entries, model_scores
 
 
 _STORED_LEDGERS: dict[tuple, str] = {}
@@ -82,6 +82,18 @@ def build_ledger(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF, e
     return spark.read.parquet(path)
 
 
+def refresh_ledger(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF, since: dt.datetime | None = None,
+                   out_path: str | None = None) -> DataFrame:
+    """Bring the ledger stored under ``out_path`` to ``as_of`` for the users with new expenses; return the rows that changed.
+
+    If nothing is stored there yet, the ledger at ``since`` (default: 30 days earlier) is built first.
+    """
+    expenses, out_path = read_table(spark, folder, "expenses"), out_path or work_path(spark, "ledger-store")
+    if ledger_store.refreshed_to(spark, out_path) is None:
+        ledger_store.refresh(expenses, out_path, since or as_of - dt.timedelta(days=30))
+    return ledger_store.refresh(expenses, out_path, as_of)
+
+
 def canonicalize_categories(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.canonicalize_categories(read_table(spark, folder, "expenses"))
 
@@ -203,6 +215,13 @@ def user_expense_stats(spark, folder, start_date=None, end_date=None):
                                     start_date, end_date)
 
 
+def typical_amounts(spark, folder, as_of: dt.datetime = AS_OF, out_path: str | None = None):
+    """Median and quartiles per user for each month, each year and all time, from daily summaries stored under ``out_path``."""
+    out_path = out_path or work_path(spark, "daily-summaries")
+    quantiles.daily_summaries(_ledger(spark, folder, as_of)).write.mode("overwrite").parquet(out_path)
+    return quantiles.typical_amounts(spark.read.parquet(out_path))
+
+
 def running_spend(spark, folder):
     ledger = _ledger(spark, folder).select("user_id", "row_id", "date", "amount",
                                            F.col("amount").cast("decimal(24,6)").alias("_exact"))
@@ -656,7 +675,8 @@ def train_category_model_tables(spark, folder, model_path: str, seed: int = 42):
     normalized = textmodel.normalize_descriptions(phrases)
     split = textmodel.stratified_split(normalized, seed)
     train_ids = split.filter(F.col("split") == "train").select("phrase_id")
-    augmented = textmodel.augment_descriptions(phrases.join(train_ids, "phrase_id"))
+    # Only the split tells labels apart by case.
+    augmented = textmodel.augment_descriptions(phrases.join(train_ids, "phrase_id")).withColumn("category", text.title_case(F.col("category")))
     train_rows = augmented.select((F.col("phrase_id") * 2 + F.col("variant")).alias("_rid"),
                                   text.normalize_text(F.col("description")).alias("text"), "category") \
         .filter(F.col("text") != "")
@@ -664,7 +684,7 @@ def train_category_model_tables(spark, folder, model_path: str, seed: int = 42):
     model.save(spark, f"{model_path}/model")
     test = normalized.join(split.filter(F.col("split") == "test").select("phrase_id"), "phrase_id")
     pred = model.predict(test.select("phrase_id", "text"), "phrase_id")
-    out = test.select("phrase_id", F.col("category").alias("label")).join(pred, "phrase_id")
+    out = test.select("phrase_id", text.title_case(F.col("category")).alias("label")).join(pred, "phrase_id")
     out.write.mode("overwrite").parquet(f"{model_path}/test_predictions")
     stored = spark.read.parquet(f"{model_path}/test_predictions")
     textmodel.classification_report(stored.select(F.col("label").alias("truth"), F.col("predicted").alias("prediction"))) \
@@ -724,15 +744,7 @@ def _with_predicted_category(spark, folder, rows: DataFrame, model_path: str | N
         model_path = work_path(spark, "text-model")
         train_category_model_tables(spark, folder, model_path)
         _TRAINED[_training_key(spark, "text", folder)] = model_path
-    model = textmodel.TextModel.load(spark, f"{model_path}/model")
-    rows = rows.withColumn("_text", text.normalize_text(F.col("description")))
-    texts = rows.filter(F.col("_text") != "").select(F.md5("_text").alias("_tid"), F.col("_text").alias("text")).distinct()
-    pred = model.predict(texts, "_tid")
-    j = rows.join(pred, F.md5(rows["_text"]) == pred["_tid"], "left")
-    empty = F.col("_text") == ""
-    return j.withColumns({"category": F.when(empty, "Other").otherwise(F.col("predicted")),
-                          "confidence": F.when(empty, F.lit(0.0)).otherwise(F.col("probability"))}) \
-        .drop("_text", "_tid", "predicted", "probability")
+    return textmodel.with_predicted_category(rows, textmodel.TextModel.load(spark, f"{model_path}/model"))
 
 
 def batch_category_predictions(spark, folder, model_path: str | None = None, use_model: bool = True, out_path: str | None = None):
@@ -858,6 +870,27 @@ def streaming_scored_entries(spark, folder, out_path: str | None = None):
     return spark.read.parquet(f"{out_path}/scored").drop("batch_id")
 
 
+def publish_models(spark, folder, models_path: str) -> str:
+    """Train the category and the anomaly model, save them under a new version of ``models_path`` and let it serve."""
+    version = model_scores.next_version(spark, models_path)
+    train_category_model_tables(spark, folder, f"{models_path}/{version}/category")
+    train_anomaly_model_tables(spark, folder, f"{models_path}/{version}/anomaly")
+    model_scores.publish(spark, models_path, version)
+    return version
+
+
+def streaming_model_scores(spark, folder, models_path: str | None = None, out_path: str | None = None):
+    """Run the entry stream; return the valid entries categorised and scored by the models serving under ``models_path``.
+
+    Models are trained first if none are there. Restarting with the same ``out_path`` resumes from its checkpoint.
+    """
+    models_path, out_path = models_path or work_path(spark, "models"), out_path or work_path(spark, "model-scores")
+    if model_scores.published(spark, models_path) is None:
+        publish_models(spark, folder, models_path)
+    model_scores.run(spark, _entries_source(folder), models_path, out_path, f"{out_path}/_checkpoint").awaitTermination()
+    return spark.read.parquet(f"{out_path}/scored").drop("batch_id")
+
+
 def streaming_daily_totals(spark, folder, out_path: str | None = None):
     out_path = out_path or work_path(spark, "daily-totals")
     query = entries.run_daily_totals(spark, _entries_source(folder), out_path, f"{out_path}/_checkpoint")
@@ -884,10 +917,8 @@ def ledger_analysis(spark, folder, models_available: int = 0, out_path: str | No
 
 
 def dashboard_summary(spark, folder):
-    ledger = _ledger(spark, folder)
-    in_force = _budgets(spark, folder)
-    depletion = budget.linear_depletion(budget.ledger_summary(ledger), in_force)
-    return reports.dashboard_summary(ledger, in_force, depletion)
+    """The dashboard per user. Depletion days come from the user's fitted model, or the linear rule without one."""
+    return reports.dashboard_summary(_ledger(spark, folder), _budgets(spark, folder), model_depletion(spark, folder))
 
 
 def spending_patterns(spark, folder):

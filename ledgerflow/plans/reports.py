@@ -83,12 +83,13 @@ def dashboard_summary(ledger: DataFrame, budgets: DataFrame, depletion: DataFram
         .select(KEY, "budget", F.col("total").alias("spent"), (F.col("budget") - F.col("total")).alias("remaining"),
                 (F.lit(100.0) * F.col("total") / F.col("budget")).alias("percent_used"), "depletion_days")
     breakdown = stats.category_breakdown(ledger)
+    top = anomaly.top_anomalies(ledger)
     sections = [
         pack(overview, "budget_overview"),
         nest(breakdown, "categories", ["rank"]),
         pack(stats.recent_activity(ledger), "recent_activity"),
-        nest(anomaly.top_anomalies(ledger).drop("flagged_count", "high_confidence_count"), "top_anomalies", ["rank"]),
-        anomaly.top_anomalies(ledger).groupBy(KEY).agg(F.max("flagged_count").alias("flagged_count")),
+        nest(top.drop("flagged_count", "high_confidence_count"), "top_anomalies", ["rank"]).join(
+            top.where("rank = 1").select(KEY, "flagged_count"), KEY),
         breakdown.filter(F.col("rank") == 1).select(KEY, F.col("category").alias("top_category")),
         summary.select(KEY, (F.col("total") / F.col("n")).alias("mean"), F.col("n").alias("count")),
     ]

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.functions import dates, rules, text
+from ledgerflow.functions import dates, text
 from ledgerflow.functions.dates import parse_date
 from ledgerflow.functions.numeric import exact_sum, is_finite
-from ledgerflow.functions.scoring import threshold_flag
+from ledgerflow.functions.scoring import consequences, threshold_flag
 from ledgerflow.sources.tables import read_if_present
 
 ENTRY_SCHEMA = T.StructType([
@@ -70,14 +70,10 @@ def scored(entries: DataFrame, high: float = 0.7, review_amount: float = 1000.0)
     the essential flag and whether the entry needs review (flagged or above ``review_amount``)."""
     flag, conf = threshold_flag(F.col("amount"), F.col("category"), True)
     out = entries.withColumn("is_anomaly", flag).withColumn("confidence", conf)
-    level = (F.when(F.col("is_anomaly") & (F.col("confidence") > high), "high")
-             .when(F.col("is_anomaly"), "medium").otherwise("normal"))
-    return out.select("entry_id", "user_id", "date", "amount", "category", "is_anomaly", "confidence",
-                      level.alias("level"), F.col("category").isin(*rules.ESSENTIAL).alias("is_essential"),
-                      (F.col("is_anomaly") | (F.col("amount") > review_amount)).alias("review"))
+    return out.select("entry_id", "user_id", "date", "amount", "category", "is_anomaly", "confidence", *consequences(high, review_amount))
 
 
-def _batch_path(root: str, batch_id: int) -> str:
+def batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
 
@@ -87,11 +83,11 @@ def run_ingest(spark: SparkSession, source: str, out: str, checkpoint: str, avai
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        accepted(batch).write.mode("overwrite").parquet(_batch_path(f"{out}/accepted", batch_id))
-        scored(spark.read.parquet(_batch_path(f"{out}/accepted", batch_id))) \
-            .write.mode("overwrite").parquet(_batch_path(f"{out}/scored", batch_id))
+        accepted(batch).write.mode("overwrite").parquet(batch_path(f"{out}/accepted", batch_id))
+        scored(spark.read.parquet(batch_path(f"{out}/accepted", batch_id))) \
+            .write.mode("overwrite").parquet(batch_path(f"{out}/scored", batch_id))
         batch.filter(F.col("reason").isNotNull()).select("entry_id", "user_id", "submitted_at", "reason") \
-            .write.mode("overwrite").parquet(_batch_path(f"{out}/quarantined", batch_id))
+            .write.mode("overwrite").parquet(batch_path(f"{out}/quarantined", batch_id))
         batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
@@ -112,7 +108,7 @@ def run_daily_totals(spark: SparkSession, source: str, out: str, checkpoint: str
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite") \
-            .parquet(_batch_path(f"{out}/updates", batch_id))
+            .parquet(batch_path(f"{out}/updates", batch_id))
 
     writer = totals.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -145,7 +141,7 @@ def run_budget_alerts(spark: SparkSession, source: str, budgets: DataFrame, out:
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("batch", F.lit(batch_id))
-        batch.write.mode("overwrite").parquet(_batch_path(f"{out}/updates", batch_id))
+        batch.write.mode("overwrite").parquet(batch_path(f"{out}/updates", batch_id))
         levels = budget_levels(batch.select("user_id", "spent"), budgets)
         candidates = levels.select(
             F.concat_ws(":", F.lit("budget_stream"), F.col("user_id").cast("string"), F.col("severity"),
@@ -160,7 +156,7 @@ def run_budget_alerts(spark: SparkSession, source: str, budgets: DataFrame, out:
         if logged is not None:
             # Ids written by earlier batches; this batch's own folder is replaced, so a replay re-adds its rows.
             candidates = candidates.join(logged.filter(F.col("batch_id") != batch_id).select("id"), "id", "left_anti")
-        candidates.write.mode("overwrite").parquet(_batch_path(log_path, batch_id))
+        candidates.write.mode("overwrite").parquet(batch_path(log_path, batch_id))
 
     writer = spend.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

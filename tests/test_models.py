@@ -188,3 +188,13 @@ def test_approximate_quartiles_are_close_in_rank(spark, small):
             lo, hi = np.searchsorted(vals, approx.loc[user, q], "left"), np.searchsorted(vals, approx.loc[user, q], "right") - 1
             # equal amounts share a range of ranks; the exact rank must lie within tolerance of it
             assert lo - 0.01 * nrows - 1 <= p * (nrows - 1) <= hi + 0.01 * nrows + 1
+
+
+def test_category_labels_do_not_depend_on_case(spark, tmp_path):
+    """Phrases made up for the test, a third of them labelled in small letters or padded."""
+    words = {"Food": "pizza", "Travel": "taxi", "Bills": "rent"}
+    rows = [(k, f"{words[c]} number {k}", (c, c.lower(), f" {c}")[k % 3 if k % 4 else 0]) for k, c in enumerate(list(words) * 40)]
+    spark.createDataFrame(rows, "phrase_id long, description string, category string").write.parquet(str(tmp_path / "phrases.parquet"))
+    found = jobs.train_category_model(spark, str(tmp_path)).toPandas()
+    assert set(found["label"]) == set(found["predicted"]) == set(words)
+    assert (found["label"] == found["predicted"]).all()
