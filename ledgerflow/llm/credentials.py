@@ -37,16 +37,15 @@ def strong_spans(text: str) -> list[Span]:
 
 
 def near(these: np.ndarray, those: np.ndarray) -> np.ndarray:
-    """Which of the intervals (start, end, paragraph), sorted by start, have one of ``those`` within reach."""
+    """Which of the intervals (start, end, paragraph), sorted by start, have one of ``those`` within reach in their paragraph."""
     if not len(these) or not len(those):
         return np.zeros(len(these), bool)
-    after = np.searchsorted(those[:, 0], these[:, 0])
-    found = np.zeros(len(these), bool)
-    for k in (np.maximum(after - 1, 0), np.minimum(after, len(those) - 1)):  # the closest on either side
-        other = those[k]
-        gap = np.maximum(other[:, 0] - these[:, 1], these[:, 0] - other[:, 1])
-        found |= (gap <= REACH) & (other[:, 2] == these[:, 2])
-    return found
+    # Of those in the paragraph that start early enough, the one that ends last decides; it may hold others.
+    paragraph = max(these[:, 1].max(), those[:, 1].max()) + REACH + 1
+    latest = np.maximum.accumulate(those[:, 2] * paragraph + those[:, 1])
+    early = np.searchsorted(those[:, 0], these[:, 1] + REACH, side="right")
+    last = np.minimum(early, np.searchsorted(those[:, 2], these[:, 2], side="right")) - 1
+    return (last >= 0) & (latest[last] >= these[:, 2] * paragraph + np.maximum(these[:, 0] - REACH, 0))
 
 
 def find_spans(text: str) -> list[Span]:
