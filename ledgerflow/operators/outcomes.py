@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import dates, rules
 from ledgerflow.functions.numeric import exact_sum, is_finite, positive_amount
 from ledgerflow.operators.alerts import latest_category_limits
+from ledgerflow.operators.ordering import ordered_rank
 
 
 def month_summary(ledger: DataFrame, budgets: DataFrame) -> DataFrame:
@@ -25,6 +26,32 @@ def month_summary(ledger: DataFrame, budgets: DataFrame) -> DataFrame:
         F.when(positive_amount(F.col("budget")), F.col("total") / F.col("budget")).alias("share"))
 
 
+def days_in_periods(periods: DataFrame, days: DataFrame) -> DataFrame:
+    """Each of ``periods`` (user_id, start_date, end_date) with those of the user's ``days`` (day) that lie in it.
+
+    Periods are cut at the borders of months, so that they meet only the days of their own months.
+    """
+    covered = days.groupBy("user_id").agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
+    months = F.sequence(F.trunc(F.greatest("start_date", "_first"), "month"), F.least("end_date", "_last"), F.make_ym_interval(months=F.lit(1)))
+    cut = periods.join(covered, "user_id").filter("start_date <= end_date and start_date <= _last and end_date >= _first") \
+        .withColumn("_month", F.explode(months)).drop("_first", "_last")
+    return cut.join(days.withColumn("_month", F.trunc("day", "month")), ["user_id", "_month"]) \
+        .filter(F.col("day").between(F.col("start_date"), F.col("end_date"))).drop("_month")
+
+
+def charge_budgets(ledger: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Every expense with the budget that covers its date (the newest of several), what was spent of it so far and what is left."""
+    periods = budgets.select(F.struct(F.col("id").alias("budget_id"), F.col("amount").alias("budget")).alias("_budget"), "user_id", "start_date", "end_date")
+    rows = ledger.select("row_id", "user_id", "date", "amount", "position", F.to_date("date").alias("day"))
+    chosen = days_in_periods(periods, rows.select("user_id", "day").distinct()).groupBy("user_id", "day").agg(F.max("_budget").alias("_budget"))
+    rows = rows.join(chosen, ["user_id", "day"], "left").select("row_id", "user_id", "date", "amount", "position", "_budget.*")
+    charged = ordered_rank(rows.filter("budget_id is not null").withColumn("_exact", F.col("amount").cast("decimal(24,6)")),
+                           ["user_id", "budget_id"], ["position"], "_place", {"spent": "_exact"}).withColumn("spent", F.col("spent").cast("double"))
+    left = F.when(positive_amount(F.col("budget")), F.col("budget") - F.col("spent"))
+    return charged.unionByName(rows.filter("budget_id is null"), allowMissingColumns=True).select(
+        "row_id", "user_id", "date", "amount", "budget_id", "budget", "spent", left.alias("remaining"))
+
+
 def budget_period_outcomes(daily: DataFrame, budgets: DataFrame, as_of: dt.date) -> DataFrame:
     """Every budget over its own period: spend, outcome and the day by whose end it was used up.
 
@@ -32,7 +59,7 @@ def budget_period_outcomes(daily: DataFrame, budgets: DataFrame, as_of: dt.date)
     """
     periods = budgets.select(F.col("id").alias("budget_id"), "user_id", "start_date", "end_date", "amount")
     days = daily.select("user_id", "day", F.col("total").cast("decimal(24,6)").alias("_total"), F.col("n").alias("_n"))
-    inside = periods.join(days, "user_id").filter(F.col("day").between(F.col("start_date"), F.col("end_date")))
+    inside = days_in_periods(periods, days)
     so_far = F.sum("_total").over(Window.partitionBy("budget_id").orderBy("day")).cast("double")
     sums = inside.withColumn("_so_far", so_far).groupBy("budget_id").agg(
         F.sum("_total").cast("double").alias("_spent"), F.sum("_n").alias("_rows"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import dates, text
 from ledgerflow.functions.numeric import round_half_up
 from ledgerflow.operators import (alerts, allocation, anomaly, budget, cleaning, forest, insights, ledger_store, models,
-                                  outcomes, quantiles, registry, requests, stats, textmodel)
+                                  outcomes, quantiles, recurring, registry, requests, stats, textmodel)
 from ledgerflow.operators.ordering import ordered_rank
 from ledgerflow.plans import reports
 from ledgerflow.plans.defaults import AS_OF, DAYS_REMAINING
@@ -215,6 +215,14 @@ def user_expense_stats(spark, folder, start_date=None, end_date=None):
                                     start_date, end_date)
 
 
+def recurring_expenses(spark, folder, as_of: dt.datetime = AS_OF):
+    return recurring.recurring_expenses(_ledger(spark, folder, as_of), as_of)
+
+
+def charge_budgets(spark, folder, as_of: dt.datetime = AS_OF):
+    return outcomes.charge_budgets(_ledger(spark, folder, as_of), read_table(spark, folder, "budgets"))
+
+
 def typical_amounts(spark, folder, as_of: dt.datetime = AS_OF, out_path: str | None = None):
     """Median and quartiles per user for each month, each year and all time, from daily summaries stored under ``out_path``."""
     out_path = out_path or work_path(spark, "daily-summaries")
