@@ -1,5 +1,7 @@
 """Article texts of made-up pages."""
 
+import time
+
 from ledgerflow.llm.extraction import extract, main_text
 
 LONG = "Some words of the article, which go on for a while. They have marks, too."
@@ -34,6 +36,24 @@ def test_short_parts_beside_a_long_one():
     assert main_text(f"<body><div>Home</div>{sections}") == " ".join(["One", *[LONG] * 31])
 
 
+def test_names_count_whole_and_footers_do_not_win():
+    assert main_text(f"<article><h1>Head</h1><p class='social-history'>{LONG}</p><p>{LONG}</p></article>") == f"Head {LONG} {LONG}"
+    notice = "Copyright 2024 by the owners of this site and of all that it shows. No part may be copied, sold, or shown again, ever."
+    assert main_text(f"<div><h1>Head</h1><p>{LONG}</p></div><div>{notice}</div>") == f"Head {LONG}"
+
+
+def test_teasers_of_other_stories():
+    teasers = "".join(f"<article><h3>Story {k}</h3><p>It begins so.</p></article>" for k in range(3))
+    assert main_text(f"<main><article><h1>Head</h1>{f'<p>{LONG}</p>' * 4}</article>{teasers}</main>") == " ".join(["Head", *[LONG] * 4])
+
+
+def test_deeply_nested_pages_take_time_and_memory_in_proportion():
+    depth, start = 100_000, time.process_time()
+    assert main_text("<div>x" * depth) == " ".join("x" * depth)
+    assert main_text("<ul><li><b>y</i></p>" * depth) == " ".join("y" * depth)
+    assert time.process_time() - start < 60
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<nav>x</nav>"), (4, "plain &eacute;"), (5, "<p>" * 5000 + "deep")], "page_id long, html string")
     assert [r.main_text for r in extract(pages).collect()] == ["", "", "", "plain é", "deep"]
