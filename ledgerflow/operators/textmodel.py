@@ -8,6 +8,8 @@ MLlib's multinomial logistic regression on those weights.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.linalg import SparseVector, VectorUDT
@@ -44,6 +46,21 @@ def category_mappings(ledger: DataFrame) -> DataFrame:
         (F.max("_n") / F.sum("_n")).alias("confidence"), F.sum("_n").alias("n"))
 
 
+def recategorize(rows: DataFrame, mappings: DataFrame, predicted: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``rows`` (with a ``description``) with a ``category``, its ``confidence`` and their ``source``.
+
+    That is the learnt ``mappings``' for their text, else what ``predicted`` adds; texts that say nothing stay Other, from ``none``.
+    """
+    pattern = text.normalize_text(F.col("description"))
+    says_nothing = (pattern == "") | (pattern == text.normalize_text(F.lit(rules.UNKNOWN_DESCRIPTION)))
+    rows = rows.withColumn("_pattern", pattern).withColumn("_nothing", says_nothing)
+    learnt = mappings.select(F.col("description_pattern").alias("_pattern"), "category", "confidence", F.lit("mapping").alias("source"))
+    known = rows.filter("not _nothing").join(learnt, "_pattern")
+    others = rows.filter("not _nothing").join(learnt, "_pattern", "left_anti")
+    nothing = rows.filter("_nothing").withColumns({"category": F.lit("Other"), "confidence": F.lit(0.0), "source": F.lit("none")})
+    return known.unionByName(predicted(others).withColumn("source", F.lit("model"))).unionByName(nothing).drop("_pattern", "_nothing")
+
+
 def augment_descriptions(phrases: DataFrame) -> DataFrame:
     """Each phrase (variant 0) plus, when it has more than two words, its first three words (variant 1)."""
     words = F.regexp_extract_all(F.coalesce(F.col("description"), F.lit("")), F.lit(WORD), 0)
