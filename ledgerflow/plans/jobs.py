@@ -23,7 +23,7 @@ from ledgerflow.session import work_path
 from ledgerflow.sources import requests as req_source
 from ledgerflow.sources import uploads
 from ledgerflow.sources.tables import read_if_present, read_table, table_state
-from ledgerflow.streaming import entries, model_scores
+from ledgerflow.streaming import alert_states, entries, model_scores
 
 
 _STORED_LEDGERS: dict[tuple, str] = {}
@@ -871,11 +871,15 @@ def train_allocation_model(spark, folder):
     return models.train_allocation_model(stats.allocation_features(_ledger(spark, folder)))
 
 
-# --- streams of manual entries ----------------------------------------------------------------
+# --- streams ----------------------------------------------------------------
 
-def _entries_source(folder: str) -> str:
+def _stream_source(folder: str, table: str) -> str:
     """A pattern, because a stream reads a single file only through one; it fits a folder of files too."""
-    return f"{folder.rstrip('/')}/new_entries.parque[t]"
+    return f"{folder.rstrip('/')}/{table}.parque[t]"
+
+
+def _entries_source(folder: str) -> str:
+    return _stream_source(folder, "new_entries")
 
 
 def ingest_new_entries(spark, folder, out_path: str | None = None):
@@ -934,6 +938,17 @@ def streaming_budget_alerts(spark, folder, as_of: dt.datetime = AS_OF, out_path:
     return entries.budget_levels(entries.current_spend(spark, out_path), in_force)
 
 
+def streaming_alert_lifecycle(spark, folder, as_of: dt.datetime = AS_OF, days: int = 30, out_path: str | None = None):
+    """Run the streams of alerts and acknowledgements to their end; return every alert's state at ``as_of``.
+
+    Restarting with the same ``out_path`` resumes from its checkpoint, also for another ``as_of``.
+    """
+    out_path = out_path or work_path(spark, "alert-states")
+    alert_states.run(spark, _stream_source(folder, "alerts"), _stream_source(folder, "alert_acks"), out_path,
+                     f"{out_path}/_checkpoint", days).awaitTermination()
+    return alert_states.states(spark.read.parquet(f"{out_path}/updates"), as_of, days)
+
+
 # --- composite reports ------------------------------------------------------------------------
 
 def ledger_analysis(spark, folder, models_available: int = 0, out_path: str | None = None):
