@@ -18,7 +18,7 @@ from ledgerflow.llm.arrow import add_columns, text_buffers
 from ledgerflow.llm.words import ALPHANUMERIC, split_words
 
 WINDOW = 10
-#: Text of items that one automaton holds; more items take further passes over the documents.
+#: Text of items that one automaton holds. More items take further automata, all of which every worker holds.
 ITEM_BYTES = 8 << 20
 
 
@@ -41,19 +41,24 @@ class SuffixAutomaton:
             if len(words) < window:
                 whole.append((name, len(words), words))
                 self.shortest = min(self.shortest, len(words))
-        # An item occurs in the states of its prefixes and in all that their links lead to.
-        self.items: list[set[str]] = [set() for _ in self.next]
-        for name, states in prefixes:
-            for state in states:
-                while state > 0 and name not in self.items[state]:
-                    self.items[state].add(name)
-                    state = self.link[state]
-        self.whole: list[list[tuple[str, int]]] = [[] for _ in self.next]
+        self.whole: dict[int, list[tuple[str, int]]] = {}
         for name, size, words in whole:
             state = 0
             for word in words:
                 state = self.next[state][word]
-            self.whole[state].append((name, size))
+            self.whole.setdefault(state, []).append((name, size))
+        # Links lead from a run to its ever shorter endings. Of each state: the one on its way that holds the last
+        # ``window`` words (0: none), and the nearest one that holds those or a whole item.
+        self.last_window, self.nearest = [0] * len(self.next), [0] * len(self.next)
+        for state in sorted(range(1, len(self.next)), key=self.length.__getitem__):
+            link = self.link[state]
+            ends_window = self.length[link] < window <= self.length[state]
+            self.last_window[state] = state if ends_window else self.last_window[link]
+            self.nearest[state] = state if ends_window or state in self.whole else self.nearest[link]
+        self.items: dict[int, set[str]] = {}
+        for name, states in prefixes:
+            for state in {self.last_window[s] for s in states} - {0}:
+                self.items.setdefault(state, set()).add(name)
 
     def extend(self, last: int, word: int) -> int:
         """Add ``word`` after the run that ends in state ``last``."""
@@ -98,15 +103,15 @@ class SuffixAutomaton:
             state = self.next[state].get(word, 0)
             size = size + 1 if state else 0
             found = size if size >= self.window else 0
-            at = state
-            while at > 0:
-                if size >= self.window and self.length[self.link[at]] < self.window <= self.length[at]:
+            at = self.nearest[state]
+            while at:  # at most ``window`` times
+                if size >= self.window and at == self.last_window[at]:
                     items |= self.items[at]
-                for name, whole in self.whole[at]:
+                for name, whole in self.whole.get(at, ()):
                     if whole <= size:
                         items.add(name)
                         found = max(found, whole)
-                at = self.link[at]
+                at = self.nearest[self.link[at]]
             if found:
                 first = end - found
                 while spans and spans[-1][1] >= first:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pyarrow as pa
 
@@ -40,6 +41,14 @@ def test_finds_what_a_search_for_every_window_finds():
         assert [(r[0], sum(b - a for a, b, _, _ in r[1]), sorted(r[2])) for r in found] == list(every_window(docs, items, n))
 
 
+def test_repeated_words_take_linear_time():
+    text = "same " * 100_000
+    begin = time.process_time()
+    (n, spans, items), = decontaminate.Finder([("long", text), ("short", "same same")], 10).find(pa.array([text]))
+    assert n == 100_000 and [s[:2] for s in spans] == [(0, n)] and items == {"long", "short"}
+    assert time.process_time() - begin < 20
+
+
 def test_leaks_are_cut_out(spark):
     item = "one two three four five six seven eight nine ten eleven"
     items = spark.createDataFrame([(1, item), (1, item), (2, None), (None, "short item here")], "item_id long, text string")
