@@ -5,8 +5,9 @@ documents share nor those that hardly any other has. A fingerprint hashes the di
 document that lie in each of several random parts of the lexicon, so documents that differ in a
 few terms still agree in some parts. Several sizes of parts suit short and long documents.
 
-A hash of a set of terms is the exclusive or of the terms' own hashes, which is the same in
-every order and lets Spark aggregate it without gathering or sorting the terms.
+A document's sorted terms are hashed as a whole to 64 bits, which tells whether two documents have the same terms.
+The hash of a part is the exclusive or of its terms' own short hashes. It is the same in every order, so Spark aggregates it
+without gathering the terms; two parts that agree by chance change a likeness by one part only.
 """
 
 from __future__ import annotations
@@ -44,11 +45,12 @@ def fingerprints(texts: DataFrame, lexicon: DataFrame, keys: list[str], text: st
     The first of its parts, joined by hyphens, covers all terms, the others those in a part of the lexicon; parts
     without a term are empty. Equal texts have equal fingerprints.
     """
-    rows = texts.select(*keys, F.explode_outer(terms(F.col(text))).alias("word")).withColumn("term", F.xxhash64("word"))
+    found = texts.select(*keys, F.array_sort(terms(F.col(text))).alias("words"))
+    rows = found.select(*keys, F.when(F.size("words") > 0, F.xxhash64("words")).alias("all"), F.explode_outer("words").alias("word")).withColumn("term", F.xxhash64("word"))
     known = rows.join(F.broadcast(lexicon.select("term", F.lit(True).alias("known"))), "term", "left")  # bounded, see build_lexicon
     draw, value = F.xxhash64("term", F.lit(1)), F.shiftrightunsigned(F.xxhash64("term", F.lit(2)), 40)
-    chosen = known.select(*keys, F.when(F.col("word").isNotNull(), value).alias("value"), F.when(F.col("known"), draw).alias("draw"))
-    parts = [F.bit_xor("value").alias("all")]
+    chosen = known.select(*keys, "all", value.alias("value"), F.when(F.col("known"), draw).alias("draw"))
+    parts = [F.max("all").alias("all")]
     for size, thinner in enumerate(THINNER):
         low = F.col("draw").bitwiseAND((1 << thinner) - 1) == 0
         part = F.shiftright("draw", 8 * (size + 1)).bitwiseAND(PARTS - 1)
