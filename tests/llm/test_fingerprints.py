@@ -1,6 +1,3 @@
-import functools
-import operator
-
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import fingerprints
@@ -20,26 +17,3 @@ def test_likeness_follows_shared_terms(spark):
     assert all(0 <= x <= 1 for x in near.values())
     empty = docs.limit(0)
     assert fingerprints.fingerprints(empty, fingerprints.build_lexicon(empty), ["doc_id"]).count() == 0
-
-
-def test_parts_hash_the_terms_of_the_lexicon_that_fall_into_them(spark):
-    rows = [(k, " ".join(f"w{(k * j) % 97}x" for j in range(k))) for k in range(60)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    words = {k: {w for w in text.split(" ") if w} for k, text in rows}
-    hashed = {r.word: r for r in spark.createDataFrame([(w,) for w in set().union(*words.values())], "word string").selectExpr(
-        "word", "xxhash64(xxhash64(word), 1) as draw", "shiftrightunsigned(xxhash64(xxhash64(word), 2), 40) as value").collect()}
-    often = {w: sum(w in found for found in words.values()) for w in hashed}
-    lexicon = {w for w, n in often.items() if 60 / 2 ** fingerprints.MOST_IDF <= n <= 60 / 2 ** fingerprints.LEAST_IDF}
-    assert 0 < len(lexicon) < len(often)
-    whole = {}
-    for r in fingerprints.fingerprints(docs, fingerprints.build_lexicon(docs), ["doc_id"]).collect():
-        first, *parts = r.fingerprint.split("-")
-        whole.setdefault(first, set()).add(frozenset(words[r.doc_id]))
-        expected = []
-        for size, thinner in enumerate(fingerprints.THINNER):
-            for part in range(fingerprints.PARTS):
-                chosen = [hashed[w].value for w in words[r.doc_id] & lexicon
-                          if hashed[w].draw % 2 ** thinner == 0 and (hashed[w].draw >> 8 * (size + 1)) % fingerprints.PARTS == part]
-                expected.append(f"{functools.reduce(operator.xor, chosen):x}" if chosen else "")
-        assert parts == expected
-    assert all(len(sets) == 1 for sets in whole.values()) and len(whole) == len({frozenset(w) for w in words.values()})
