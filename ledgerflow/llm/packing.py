@@ -8,6 +8,7 @@ each source follows from all that the groups before it are due, so no debt is lo
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict, deque
 from collections.abc import Iterator, Mapping
 
@@ -62,8 +63,15 @@ def fill(queues: dict, shares: dict, length: int = LENGTH, turn: int = TURN) ->
             sequence, offset = sequence + 1, 0
 
 
-def encode(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
-    """Token ids of every document in rows of at most ``CHUNK``.
+def id_bytes(tokenizer: str, end: int) -> int:
+    """How many bytes hold any id of the tokenizer, and ``end``."""
+    spec = json.loads(tokenizer)
+    most = max(end, *spec["model"]["vocab"].values(), *(t["id"] for t in spec.get("added_tokens") or []))
+    return 2 if most < 1 << 16 else 4
+
+
+def encode(docs: DataFrame, tokenizer: str, end: int, width: int) -> DataFrame:
+    """Token ids of every document, ``width`` bytes each, in rows of at most ``CHUNK``.
 
     ``start`` counts the document's ids before a row; ``at`` those of its source before it in the same ``task``.
     """
@@ -74,7 +82,7 @@ def encode(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
         for batch in batches:
             for block in row_blocks(batch, "text"):
                 ids, sizes = encoder.encode(block.column("text").to_pylist())
-                ids, sizes = np.insert(ids, np.cumsum(sizes), end).astype("<u4"), sizes + 1
+                ids, sizes = np.insert(ids, np.cumsum(sizes), end).astype(f"<u{width}"), sizes + 1
                 rows, first = [], 0
                 for k, (source, size) in enumerate(zip(block.column("source").to_pylist(), sizes.tolist())):
                     for start in range(0, size, CHUNK):
@@ -119,7 +127,8 @@ def pack(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "t
     if not all(weight > 0 for weight in targets.values()):
         raise ValueError("target proportions must be above 0")
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(source).cast("string").alias("source"))
-    encoded = stored(encode(docs, tokenizer, end), "token-ids")
+    width = id_bytes(tokenizer, end)
+    encoded = stored(encode(docs, tokenizer, end, width), "token-ids")
 
     # The tokens of a source form one line, task after task.
     line = Window.partitionBy("source")
@@ -157,7 +166,7 @@ def pack(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "t
            .withColumn("skip", F.greatest(F.lit(0), border(F.col("group")) - F.col("at")))
            .withColumn("size", F.least("length", border(F.col("group") + 1) - F.col("at")) - F.col("skip")).where("size > 0")
            .select("group", "source", "weight", "doc_id", "doc_tokens", (F.col("at") + F.col("skip")).alias("at"), (F.col("start") + F.col("skip")).alias("start"),
-                   "size", F.expr("substring(ids, int(4 * skip + 1), int(4 * size))").alias("ids")))
+                   "size", F.expr(f"substring(ids, int({width} * skip + 1), int({width} * size))").alias("ids")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in groups(batches, "group"):
@@ -166,14 +175,14 @@ def pack(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "t
             for k, name in enumerate(sources):
                 queues[name].append((k, sizes[k]))
             pieces = np.array(list(fill(queues, dict(zip(sources, table["weight"].to_pylist())))), np.int64)
-            ids = table["ids"].to_pylist()
+            ids = [np.frombuffer(x, f"<u{width}").astype("<u4") for x in table["ids"].to_pylist()]
             for part in np.array_split(pieces, len(pieces) // 5000 + 1):
                 row, skip, size, sequence, offset = part.T
                 own = table.select(["doc_id", "start", "doc_tokens"]).take(pa.array(row)).combine_chunks()
                 yield pa.RecordBatch.from_arrays([
                     own["doc_id"].combine_chunks(), pa.array(own["start"].to_numpy() + skip), pa.array(size), own["doc_tokens"].combine_chunks(),
                     pa.array((table["group"][0].as_py() << 32) + sequence), pa.array(offset),
-                    pa.array([ids[k][4 * a:4 * (a + n)] for k, a, n in zip(row.tolist(), skip.tolist(), size.tolist())], pa.binary())],
+                    pa.array([ids[k][a:a + n].tobytes() for k, a, n in zip(row.tolist(), skip.tolist(), size.tolist())], pa.binary())],
                     names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -40,6 +40,12 @@ def test_round_trip(spark):
     assert packing.pack(docs.limit(0), spec).count() == 0
 
 
+def test_wide_ids(spark, monkeypatch):
+    assert [packing.id_bytes('{"model": {"vocab": {"a": %d}}}' % n, 1) for n in (65535, 65536)] == [2, 4]
+    monkeypatch.setattr(packing, "id_bytes", lambda *_: 4)
+    test_round_trip(spark)
+
+
 def test_targets_hold_across_groups(spark, monkeypatch):
     monkeypatch.setattr(packing, "GROUP_TOKENS", 8 * packing.LENGTH)
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
