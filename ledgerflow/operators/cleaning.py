@@ -9,8 +9,9 @@ transactions removed (smallest id kept). Most analytics read it.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import dates, text
@@ -18,6 +19,8 @@ from ledgerflow.functions.numeric import positive_amount
 from ledgerflow.operators.ordering import ordered_rank
 
 LEDGER_COLUMNS = ["user_id", "row_id", "date", "amount", "description", "category", "is_outlier", "position"]
+#: Quantile sketches err by at most one in so many ranks.
+SKETCH_ACCURACY = 10_000
 
 
 def valid_expenses(expenses: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -35,42 +38,44 @@ def canonicalize_categories(expenses: DataFrame) -> DataFrame:
     return text.with_canonical_category(labels, "raw_category", "category")
 
 
-def exact_quantiles(rows: DataFrame, probs: dict[str, float], key: str = "user_id", value: str = "amount",
-                    order_id: str = "id") -> DataFrame:
-    """Per key: the quantiles ``probs`` (name -> p) of ``value``, interpolating linearly at p*(n-1).
+def exact_quantiles(rows: DataFrame, probs: dict[str, float], key: str = "user_id", value: str = "amount") -> DataFrame:
+    """Per key: the quantiles ``probs`` (name -> p) of ``value``, interpolating linearly at p*(n-1). Nulls don't count.
 
-    Values are ranked with the skew-safe ordered rank and only the two
-    neighbours of each quantile position are read back, so no task ever holds
-    a whole group, however large one key is.
+    Values are selected, not sorted. A sketch first gives each key a narrow range around every quantile. Then values
+    within a range are counted one by one and all others by the gap they lie in, which yields exact ranks. Keys with
+    at most ``SKETCH_ACCURACY`` values have all of them counted.
     """
-    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = ordered_rank(rows.select(key, value, order_id), [key], [value, order_id], rank_col="_r")
-    ranked = ranked.join(counts, key)
-    picks = {}
-    cond = None
+    rows = rows.select(key, value).where(F.col(value).isNotNull())
+    margin = 3 / SKETCH_ACCURACY  # the sketch's own error, and a rank or two for the neighbours
+    edges = [min(1.0, max(0.0, p + side)) for p in probs.values() for side in (-margin, margin)]
+    ranges = rows.groupBy(key).agg(F.count("*").alias("_n"), F.percentile_approx(value, F.array(*map(F.lit, edges)), SKETCH_ACCURACY).alias("_edges"))
+    least, most = ([F.col("_edges")[k] for k in range(start, len(edges), 2)] for start in (0, 1))
+    v, few = F.col(value), F.col("_n") <= SKETCH_ACCURACY
+    near = reduce(Column.__or__, (v.between(a, b) for a, b in zip(least, most)), few)
+    passed = reduce(Column.__add__, ((v >= a).cast("int") + (v > b).cast("int") for a, b in zip(least, most)))
+    counted = (rows.join(ranges, key).groupBy(key, "_n", F.when(few, 0).otherwise(passed).alias("_gap"), F.when(near, v).alias("_value"))
+               .agg(F.count("*").alias("_count")))
+    upto = F.sum("_count").over(Window.partitionBy(key).orderBy("_gap", "_value"))
+
+    def at(rank: Column) -> Column:
+        return F.min(F.when(F.col("_upto") > rank, F.struct("_gap", "_value")))["_value"]
+
+    picks, found = [], []
     for name, p in probs.items():
         h = F.lit(float(p)) * (F.col("_n") - 1)
-        picks[name] = (F.floor(h), F.ceil(h), h - F.floor(h))
-        c = (F.col("_r") == F.floor(h)) | (F.col("_r") == F.ceil(h))
-        cond = c if cond is None else cond | c
-    aggs = []
-    for name, (lo, hi, frac) in picks.items():
-        aggs += [F.max(F.when(F.col("_r") == lo, F.col(value))).alias(f"_{name}_lo"),
-                 F.max(F.when(F.col("_r") == hi, F.col(value))).alias(f"_{name}_hi"),
-                 F.max(frac).alias(f"_{name}_f")]
-    per_key = ranked.filter(cond).groupBy(key).agg(*aggs)
-    return per_key.select(key, *[
-        (F.col(f"_{n}_lo") * (1 - F.col(f"_{n}_f")) + F.col(f"_{n}_hi") * F.col(f"_{n}_f")).cast("double").alias(n)
-        for n in probs])
-
-
-def iqr_bounds(rows: DataFrame, key: str = "user_id", value: str = "amount", order_id: str = "id",
-               exact: bool = True, accuracy: int = 10000) -> DataFrame:
-    """Per key: q1 and q3 of ``value``; exact by rank, or from a bounded quantile sketch."""
+        picks += [at(F.floor(h)).alias(f"_{name}_lo"), at(F.ceil(h)).alias(f"_{name}_hi"), F.max(h - F.floor(h)).alias(f"_{name}_f")]
+        lo, hi, f = (F.col(f"_{name}_{x}") for x in ("lo", "hi", "f"))
+        outside = F.raise_error(F.lit("a quantile lies outside the range of its sketch")).cast("double")
+        found.append(F.when(lo.isNull() | hi.isNull(), outside).otherwise((lo * (1 - f) + hi * f).cast("double")).alias(name))
+    return counted.withColumn("_upto", upto).groupBy(key).agg(*picks).select(key, *found)
+
+
+def iqr_bounds(rows: DataFrame, key: str = "user_id", value: str = "amount", exact: bool = True) -> DataFrame:
+    """Per key: q1 and q3 of ``value``; exact, or from a bounded quantile sketch."""
     if exact:
-        return exact_quantiles(rows, {"q1": 0.25, "q3": 0.75}, key, value, order_id)
+        return exact_quantiles(rows, {"q1": 0.25, "q3": 0.75}, key, value)
     return rows.groupBy(key).agg(
-        F.percentile_approx(value, F.array(F.lit(0.25), F.lit(0.75)), accuracy).alias("_q"),
+        F.percentile_approx(value, F.array(F.lit(0.25), F.lit(0.75)), SKETCH_ACCURACY).alias("_q"),
     ).select(key, F.col("_q")[0].cast("double").alias("q1"), F.col("_q")[1].cast("double").alias("q3"))
 
 

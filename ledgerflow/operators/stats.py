@@ -40,8 +40,7 @@ def dataset_profile(ledger: DataFrame) -> DataFrame:
         F.min("amount").alias("min_amount"), F.max("amount").alias("max_amount"),
         F.count_distinct(F.to_date("date")).alias("active_days"),
     )
-    medians = exact_quantiles(ledger.select("user_id", "amount", "row_id"), {"median": 0.5},
-                              order_id="row_id")
+    medians = exact_quantiles(ledger, {"median": 0.5})
     span = dates.elapsed_days(F.col("first_date"), F.col("last_date"))
     return per_user.join(medians, "user_id").select(
         "user_id", "n", "first_date", "last_date", span.alias("span_days"), (span + 1).alias("days_covered"),

@@ -1,10 +1,10 @@
-"""Quartiles from merged daily summaries, against the amounts themselves."""
+"""Exact quartiles, and those from merged daily summaries, against the amounts themselves."""
 
 import datetime as dt
 
 import numpy as np
 
-from ledgerflow.operators import quantiles
+from ledgerflow.operators import cleaning, quantiles
 from ledgerflow.plans import jobs
 from tests.helpers import folder
 
@@ -40,3 +40,18 @@ def test_a_heavy_user_and_a_span_of_days(spark):
     amounts = np.sort([r.amount for r in rows.where("date < '2024-03-01'").collect()])
     assert found.n == len(amounts) > 50 * quantiles.K
     assert all(rank_error(amounts, found[name], p) <= 0.005 * len(amounts) for name, p in quantiles.QUARTILES.items())
+
+
+def test_exact_quantiles_without_a_sort_of_all_rows(spark):
+    """Heavy users with spread, tied and mostly equal amounts beside small ones, made up for the test."""
+    rng = np.random.default_rng(3)
+    amounts = {1: rng.lognormal(3, 2, 60_000), 2: rng.integers(1, 40, 30_001) / 4, 3: np.r_[np.full(25_000, 7.5), rng.random(9_000)],
+               4: rng.random(10_000), 5: rng.random(10_001), 6: np.array([3.0]), 7: np.array([1.0, 2.0]), 8: np.array([5.0, 5.0, 9.0])}
+    rows = spark.createDataFrame([(user, float(a)) for user, own in amounts.items() for a in own] + [(7, None), (9, None), (None, 1.0)], "user_id long, amount double")
+    probs = {"low": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75, "p99": 0.99, "top": 1.0}
+    found = cleaning.exact_quantiles(rows.repartition(7), probs)
+    assert "rangepartitioning" not in found._jdf.queryExecution().toString()
+    found = {r.user_id: r for r in found.collect()}
+    assert found.keys() == amounts.keys()
+    for user, own in amounts.items():
+        assert np.allclose([found[user][name] for name in probs], np.quantile(own, list(probs.values())), rtol=1e-12)
