@@ -6,126 +6,106 @@ all of them, or the earliest one with the id that it names. Which acknowledgemen
 Time alone expires an alert, also where nothing further arrives for its user: :func:`states` compares what is stored with the
 moment asked about. Earlier moments can be asked about too, and a late acknowledgement still counts.
 
-State is held per user and period of as many days as an alert stays open, so an acknowledgement concerns two periods at most
-and a user's long history is split over many groups.
+What arrived is stored, and each batch works out anew only the users and periods that it concerns. A period has as many days as
+an alert stays open, so an acknowledgement concerns two periods at most and a user's long history is split over many groups.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterator
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerflow.functions import dates
 from ledgerflow.operators.alerts import ALERT_COLUMNS, ALERT_SCHEMA
-from ledgerflow.session import ship_package
 from ledgerflow.streaming.entries import batch_path, latest_values
 
 ACK_SCHEMA = "ack_id long, user_id long, alert_id string, acked_at timestamp_ntz"
 DETAILS = ["id", "user_id", "type", "severity", "timestamp", "stored_closed", "acked_at"]
-UPDATES = ("alert string, id string, user_id long, type string, severity string, timestamp timestamp_ntz, "
-           "stored_closed boolean, acked_at timestamp_ntz")
-#: What is known of a period: its alerts with the first acknowledgement of each, alerts of the period before, acknowledgements.
-STATE = ("alerts array<struct<alert: string, id: string, type: string, severity: string, at: long, acked: long>>, "
-         "earlier array<struct<id: string, at: long>>, acks array<struct<id: string, at: long>>")
-DAY = 86_400_000_000
-
-
-def first_acks(alerts: list[tuple], earlier: list[tuple], acks: list[tuple], open_for: int) -> dict:
-    """{(id, at): when first acknowledged}. ``alerts``, ``earlier`` and ``acks`` are (id, at); an ack without id is for all alerts."""
-    times: dict = {}
-    for name, at in {*alerts, *earlier}:
-        times.setdefault(name, []).append(at)
-    times = {name: np.sort(found) for name, found in times.items()}
-    found: dict = {}
-    for name, acked in acks:
-        if name in times:
-            place = np.searchsorted(times[name], acked - open_for)  # the earliest that is still open then
-            if place < len(times[name]) and times[name][place] <= acked:
-                key = name, int(times[name][place])
-                found[key] = min(found.get(key, acked), acked)
-    for_all = np.sort([acked for name, acked in acks if name is None])
-    for key in set(alerts):
-        place = np.searchsorted(for_all, key[1])
-        if place < len(for_all) and for_all[place] <= key[1] + open_for:
-            acked = int(for_all[place])
-            found[key] = min(found.get(key, acked), acked)
-    return found
-
-
-def tracker(days: int) -> Callable:
-    """The state function of one user and period: it takes in what arrived and returns the alerts that are new or changed."""
-    def update(key: tuple, arrived: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        known, earlier, acks = state.get if state.exists else ([], [], [])
-        known, earlier, acks = {a[0]: tuple(a) for a in known}, {tuple(e) for e in earlier}, {tuple(a) for a in acks}
-        before = {name: a[5] for name, a in known.items()}
-        for rows in arrived:
-            at = rows["timestamp"].astype("datetime64[us]").astype("int64")
-            rows = rows.astype(object).where(rows.notna(), None)
-            for kind, *a in zip(rows["kind"], rows["alert"], rows["id"], rows["type"], rows["severity"], at.tolist()):
-                if kind == "alert":
-                    known.setdefault(a[0], (*a, None))
-                else:
-                    (earlier if kind == "earlier" else acks).add((a[1], a[4]))
-        found = first_acks([(a[1], a[4]) for a in known.values()], list(earlier), list(acks), days * DAY)
-        known = {name: (*a[:5], found.get((a[1], a[4]))) for name, a in known.items()}
-        state.update((list(known.values()), list(earlier), list(acks)))
-        changed = [a for name, a in known.items() if name not in before or before[name] != a[5]]
-        out = pd.DataFrame(changed, columns=["alert", "id", "type", "severity", "timestamp", "acked_at"])
-        for name in ("timestamp", "acked_at"):
-            out[name] = pd.to_datetime(out[name].astype("Int64"), unit="us")
-        yield out.assign(user_id=key[0], stored_closed=False)[["alert", *DETAILS]]
-    return update
-
-
-def follow(alerts: DataFrame, acks: DataFrame, days: int = 30) -> DataFrame:
-    """A stream of alerts that are new or whose first acknowledgement changed, from streams of both.
-
-    ``alert`` tells alerts apart; repeated rows are the same one. Alerts that were stored as acknowledged or archived pass
-    without any state. Rows without a time are left out.
+
+
+def arrivals(alerts: DataFrame, acks: DataFrame, days: int = 30) -> DataFrame:
+    """Alerts and acknowledgements as rows of one ``kind`` each (alert, closed or ack), with the ``period`` of their time.
+
+    ``alert`` tells alerts apart; repeated rows are the same one. Alerts that were stored as acknowledged or archived are
+    closed. Rows without a time are left out.
     """
-    ship_package(alerts.sparkSession)
-    alerts = alerts.where("timestamp is not null").withColumns({
-        "alert": F.sha2(F.to_json(F.struct(*ALERT_COLUMNS), {"ignoreNullFields": "false"}), 256),
-        "stored_closed": F.coalesce(F.col("acknowledged") | F.col("archived"), F.lit(False)),
-        "acked_at": F.lit(None).cast("timestamp_ntz")})
-
-    def period(time: str) -> F.Column:
-        return F.floor(F.date_diff(F.col(time).cast("date"), F.lit(dt.date(1970, 1, 1))) / max(days, 1))
-
-    open_ones = alerts.where("not stored_closed").select(
-        "user_id", "alert", "id", "type", "severity", "timestamp",
-        F.explode(F.array(F.struct(period("timestamp").alias("period"), F.lit("alert").alias("kind")),
-                          F.struct((period("timestamp") + 1).alias("period"), F.lit("earlier").alias("kind")))).alias("to"))
+    closed = F.coalesce(F.col("acknowledged") | F.col("archived"), F.lit(False))
     none = F.lit(None).cast("string")
-    given = acks.where("acked_at is not null").select(
-        "user_id", none.alias("alert"), F.col("alert_id").alias("id"), none.alias("type"), none.alias("severity"), F.col("acked_at").alias("timestamp"),
-        F.explode(F.array(*(F.struct((period("acked_at") - back).alias("period"), F.lit("ack").alias("kind")) for back in (0, 1)))).alias("to"))
-    followed = (open_ones.union(given).select("*", "to.period", "to.kind").drop("to").groupBy("user_id", "period")
-                .applyInPandasWithState(tracker(days), UPDATES, STATE, "update", "NoTimeout"))
-    return followed.union(alerts.where("stored_closed").select("alert", *DETAILS))
+    rows = alerts.select(
+        "user_id", F.when(closed, "closed").otherwise("alert").alias("kind"),
+        F.sha2(F.to_json(F.struct(*ALERT_COLUMNS), {"ignoreNullFields": "false"}), 256).alias("alert"), "id", "type", "severity", "timestamp")
+    rows = rows.union(acks.select("user_id", F.lit("ack"), none, "alert_id", none, none, "acked_at"))
+    period = F.floor(F.date_diff(F.col("timestamp").cast("date"), F.lit(dt.date(1970, 1, 1))) / max(days, 1))
+    return rows.where("timestamp is not null").withColumn("period", period)
+
+
+def by_group(rows: DataFrame) -> DataFrame:
+    """Open alerts and acknowledgements, each with every period (``group``) for whose alerts it matters.
+
+    Alerts matter to the next period too, as ``earlier`` ones that an acknowledgement by id may mean.
+    """
+    def to(periods_on: int, kind: str) -> F.Column:
+        return F.struct((F.col("period") + periods_on).alias("group"), F.lit(kind).alias("kind"))
+
+    places = F.when(F.col("kind") == "ack", F.array(to(0, "ack"), to(-1, "ack"))).otherwise(F.array(to(0, "alert"), to(1, "earlier")))
+    return rows.where("kind <> 'closed'").withColumn("_to", F.explode(places)).withColumn("kind", F.col("_to.kind")) \
+        .withColumn("group", F.col("_to.group")).drop("_to")
+
+
+def first_acks(grouped: DataFrame, days: int = 30) -> DataFrame:
+    """The alerts among the rows of whole groups, with the time ``acked_at`` at which each was first acknowledged.
+
+    Going back in time, the last acknowledgement passed is the next one after an alert, and the last alert passed is the
+    earliest that was still open at an acknowledgement.
+    """
+    open_for, time, ack = F.make_dt_interval(F.lit(days)), F.col("timestamp"), F.col("kind") == "ack"
+    named = ack & F.col("id").isNotNull()
+    group = ["user_id", "group"]
+
+    def passed(value: F.Column, keys: list[str], *order: F.Column) -> F.Column:
+        return F.min(value).over(Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    earliest = passed(F.when(~ack, time), [*group, "id"], F.when(ack, time - open_for).otherwise(time).desc(), ack)
+    rows = grouped.withColumn("_earliest", earliest) \
+        .withColumn("_meant", F.when(~ack, time).when(named & (F.col("_earliest") <= time), F.col("_earliest"))) \
+        .withColumn("_named", F.min(F.when(named, time)).over(Window.partitionBy(*group, "id", "_meant"))) \
+        .withColumn("_next", passed(F.when(ack & ~named, time), group, time.desc(), ~ack))
+    acked = F.least("_named", F.when(F.col("_next") <= time + open_for, F.col("_next")))
+    return rows.where("kind = 'alert'").withColumn("acked_at", acked).withColumn("stored_closed", F.lit(False)) \
+        .select("alert", *DETAILS).distinct()
+
+
+def follow(new: DataFrame, known: DataFrame, days: int = 30) -> DataFrame:
+    """The alerts concerned by ``new`` arrivals as they now are; ``known`` holds all arrivals, the new ones included."""
+    concerned = by_group(new).select(F.col("user_id").alias("_user"), F.col("group").alias("_group")).distinct()
+    first, last = concerned.agg(F.min("_group"), F.max("_group")).first()
+    closed = new.where("kind = 'closed'").withColumns({"stored_closed": F.lit(True), "acked_at": F.lit(None).cast("timestamp_ntz")}) \
+        .select("alert", *DETAILS)
+    if first is None:
+        return closed
+    near = by_group(known.where(F.col("period").between(first - 1, last + 1)))
+    whole = near.join(concerned, near["user_id"].eqNullSafe(F.col("_user")) & (near["group"] == F.col("_group")), "left_semi")
+    return first_acks(whole, days).union(closed)
 
 
 def run(spark: SparkSession, alerts: str, acks: str, out: str, checkpoint: str, days: int = 30, available_now: bool = True,
         max_files_per_trigger: int | None = None):
-    """Start the stream from folders (or patterns) of alert and acknowledgement files; changes go to ``out``/updates,
-    one folder per batch. A checkpoint keeps to the ``days`` that it began with."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    """Start the stream from folders (or patterns) of alert and acknowledgement files. What arrives is kept in ``out``/arrived,
+    and the alerts it concerns go to ``out``/updates, one folder per batch. A checkpoint keeps to the ``days`` that it began with."""
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = follow(reader.schema(ALERT_SCHEMA).parquet(alerts), reader.schema(ACK_SCHEMA).parquet(acks), days)
+    stream = arrivals(reader.schema(ALERT_SCHEMA).parquet(alerts), reader.schema(ACK_SCHEMA).parquet(acks), days)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(batch_path(f"{out}/updates", batch_id))
+        arrived = batch_path(f"{out}/arrived", batch_id)
+        batch.sortWithinPartitions("period").write.mode("overwrite").parquet(arrived)  # sorted, so that other periods are skipped
+        updates = follow(spark.read.parquet(arrived), spark.read.parquet(f"{out}/arrived"), days)
+        updates.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(batch_path(f"{out}/updates", batch_id))
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import time
 
 from ledgerflow.operators.alerts import ALERT_SCHEMA
 from ledgerflow.streaming import alert_states
@@ -65,3 +66,17 @@ def test_time_alone_expires_an_alert(spark, tmp_path):
     assert status(days=30, seconds=1).status == "expired" and status(days=31).closed_at == START + dt.timedelta(days=30)
     n = updates.count()
     assert run(spark, tmp_path, 30).count() == n  # nothing new, nothing written again
+
+
+def test_many_quiet_users_take_no_python_calls(spark, tmp_path):
+    """Each user has one alert, so work done user by user in Python would take far longer than the queries."""
+    users = spark.range(40_000).selectExpr(
+        "concat('a', id) id", "id user_id", "'budget' type", "'info' severity", "'t' title", "'m' message",
+        "timestamp_ntz'2025-01-01 00:00:00' timestamp", "cast(null as string) data", "false acknowledged", "false archived")
+    users.write.parquet(f"{tmp_path}/alerts")
+    spark.range(0, 40_000, 2).selectExpr("id ack_id", "id user_id", "cast(null as string) alert_id", "timestamp_ntz'2025-01-02 00:00:00' acked_at") \
+        .write.parquet(f"{tmp_path}/acks")
+    began = time.monotonic()
+    states = alert_states.states(run(spark, tmp_path, 30), START + dt.timedelta(days=2)).groupBy("status").count().collect()
+    assert dict(map(tuple, states)) == {"acknowledged": 20_000, "active": 20_000}
+    assert time.monotonic() - began < 60
