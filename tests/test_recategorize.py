@@ -1,6 +1,7 @@
 """Expenses filed under Other get the category learnt for their text, else the classifier's."""
 
 from ledgerflow.functions import text
+from ledgerflow.operators import textmodel
 from ledgerflow.plans import jobs
 from ledgerflow.sources.tables import read_table
 from tests.helpers import assert_same_rows, folder
@@ -25,3 +26,12 @@ def test_recategorized_expenses(spark, tmp_path):
     assert_same_rows(after.join(changed, "id", "left_anti"), before.join(changed, "id", "left_anti").toPandas())
     assert after.join(changed.select("id", changed["category"].alias("new")), "id").where("category <> new or updated_at <> timestamp_ntz '2025-12-31 23:59:59'").isEmpty()
     assert after.count() == before.count()
+
+
+def test_growing_tables_are_not_sent_through_the_driver(spark):
+    """Repeated texts compress so well that their tables look small enough to be broadcast."""
+    ids = spark.createDataFrame([(k,) for k in range(20)], "phrase_id long")
+    weights = ids.where("phrase_id > 0").selectExpr("phrase_id", "0 index", "1.0D weight")
+    found = textmodel.vectors(weights, ids, "phrase_id", 1)
+    assert sorted((r.phrase_id, r.features.numNonzeros()) for r in found.collect()) == [(k, min(k, 1)) for k in range(20)]
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
