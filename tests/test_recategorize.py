@@ -35,3 +35,12 @@ def test_growing_tables_are_not_sent_through_the_driver(spark):
     found = textmodel.vectors(weights, ids, "phrase_id", 1)
     assert sorted((r.phrase_id, r.features.numNonzeros()) for r in found.collect()) == [(k, min(k, 1)) for k in range(20)]
     assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_learnt_texts_are_not_sent_through_the_driver(spark):
+    ids = spark.createDataFrame([(k,) for k in range(20)], "phrase_id long")
+    patterns = ids.selectExpr("concat('text ', phrase_id) description_pattern", "'Food' category", "1.0D confidence")
+    rows = ids.selectExpr("phrase_id row_id", "concat('Text ', phrase_id) description")
+    known = textmodel.recategorize(rows, patterns, lambda others: others.selectExpr("*", "'Other' category", "0.0D confidence"))
+    assert {(r.category, r.source) for r in known.collect()} == {("Food", "mapping")}
+    assert "BroadcastHashJoin" not in known._jdf.queryExecution().executedPlan().toString()
