@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +76,23 @@ class HashTable:
         return tuple(x[which] for x in found)
 
 
+def shard_bits(expected: int) -> int:
+    """How many leading bits number the shards of a table of roughly ``expected`` rows."""
+    return max(1, (expected // SHARD_ROWS).bit_length())
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Within, a query's shuffle files go when it ends, and not only when Spark finds them unused."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def write_table(rows: DataFrame, name: str, expected: int) -> HashTable:
     """Store keys (column ``key``: long, read as unsigned) with the sums of their other, numeric columns.
 
@@ -84,7 +102,7 @@ def write_table(rows: DataFrame, name: str, expected: int) -> HashTable:
     ship_package(spark)
     folder = mounted_folder(spark, name)
     os.makedirs(folder, exist_ok=True)
-    bits = max(1, (expected // SHARD_ROWS).bit_length())
+    bits = shard_bits(expected)
     columns = [c for c in rows.columns if c != "key"]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,32 +125,59 @@ def write_table(rows: DataFrame, name: str, expected: int) -> HashTable:
     return HashTable(folder, bits, dict(map(tuple, done)), columns)
 
 
-def shard_writer(rows: DataFrame, key: str, tables: dict[str, list[str]], expected: int, summary: Callable[[pa.Table, Callable], pa.RecordBatch],
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed. Bytes of the same place lie together, so small numbers take little."""
+    return pa.compress(np.ascontiguousarray(values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T), codec="zstd", asbytes=True)
+
+
+def unpack(data: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, size * 8, codec="zstd"), np.uint8).reshape(8, size)
+    return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
+
+
+BLOCKS = "shard long, size long, keys binary, counts binary, others binary"
+
+
+def shard_blocks(bits: int, keys: np.ndarray, counts: np.ndarray, others: np.ndarray | None = None) -> pa.RecordBatch:
+    """Entries as one row for each shard, which takes far less room in a shuffle than a row for each entry.
+
+    Keys come in the order of their leading bits; their differences are stored.
+    """
+    edges = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+    used = np.flatnonzero(np.diff(edges))
+    parts = [slice(edges[k], edges[k + 1]) for k in used]
+    return pa.RecordBatch.from_arrays([
+        pa.array(used, pa.int64()), pa.array(np.diff(edges)[used], pa.int64()),
+        pa.array([pack(np.diff(keys[x], prepend=np.uint64(0))) for x in parts], pa.binary()), pa.array([pack(counts[x]) for x in parts], pa.binary()),
+        pa.array([None if others is None else pack(others[x]) for x in parts], pa.binary())], names=["shard", "size", "keys", "counts", "others"])
+
+
+def write_shards(blocks: DataFrame, bits: int, tables: dict[str, list[str]], make: Callable[..., Iterator[pa.RecordBatch]],
                  schema: str) -> tuple[DataFrame, Callable[[], tuple[HashTable, ...]]]:
-    """Several tables (names with their columns) made from the same rows, which are cut into shards by ``key``.
+    """Several tables (names with their columns) made from the same ``shard_blocks``, one shard at a time.
 
-    ``summary`` gets one shard's rows and a function that saves sorted keys and columns under a table's name; what it
-    returns is passed on in the DataFrame. Once that has been read, the other function opens the tables.
+    ``make`` gets a function that saves sorted keys and columns under a table's name, then the shard's keys, counts and
+    other numbers; what it yields is passed on in the DataFrame. Once that has been read, the other function opens the tables.
     """
-    spark = rows.sparkSession
+    spark = blocks.sparkSession
     ship_package(spark)
     folders = {name: mounted_folder(spark, name) for name in tables}
     for folder in folders.values():
         os.makedirs(folder, exist_ok=True)
-    bits = max(1, (expected // SHARD_ROWS).bit_length())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in groups(batches, "shard"):
-            shard = table["shard"][0].as_py()
+            shard, sizes = table["shard"][0].as_py(), table["size"].to_pylist()
 
             def keep(name: str, keys: np.ndarray, **columns: np.ndarray) -> None:
-                for column, values in columns.items():
-                    save(folders[name], f"{shard}-{column}", values.astype(np.min_scalar_type(int(values.max()))))
-                save(folders[name], f"{shard}-key", keys)
+                if len(keys):
+                    for column, values in columns.items():
+                        save(folders[name], f"{shard}-{column}", values.astype(np.min_scalar_type(int(values.max()))))
+                    save(folders[name], f"{shard}-key", keys)
 
-            passed = summary(table, keep)
-            for first in range(0, passed.num_rows, 1 << 17):
-                yield passed.slice(first, 1 << 17)
+            keys, counts, others = ([unpack(x.as_py(), n) for x, n in zip(table[c], sizes) if x.is_valid] for c in ("keys", "counts", "others"))
+            yield from make(keep, np.concatenate([np.cumsum(x) for x in keys]), np.concatenate(counts).astype(np.int64),
+                            np.concatenate(others) if others else None)
 
     def opened() -> tuple[HashTable, ...]:
         def size(folder: str, shard: int) -> int:
@@ -140,6 +185,4 @@ def shard_writer(rows: DataFrame, key: str, tables: dict[str, list[str]], expect
             return len(np.load(file, mmap_mode="r")) if os.path.exists(file) else 0
         return tuple(HashTable(folder, bits, {k: size(folder, k) for k in range(1 << bits)}, tables[name]) for name, folder in folders.items())
 
-    sorted_rows = (rows.withColumn("shard", F.shiftrightunsigned(key, 64 - bits)).repartition(1 << bits, "shard")
-                   .sortWithinPartitions("shard"))
-    return sorted_rows.mapInArrow(write, schema), opened
+    return blocks.repartition(1 << bits, "shard").sortWithinPartitions("shard").mapInArrow(write, schema), opened

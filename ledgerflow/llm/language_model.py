@@ -9,6 +9,7 @@ unseen word.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrow import add_columns, row_blocks, small_batches
-from ledgerflow.llm.hash_tables import HashTable, shard_writer, write_table
+from ledgerflow.llm.hash_tables import BLOCKS, HashTable, shard_bits, shard_blocks, shuffles_removed, write_shards, write_table
 from ledgerflow.llm.words import NOT_SPACE, mix, split_words
 from ledgerflow.session import ship_package
 
@@ -30,14 +31,10 @@ _GATHER = pow(_SPREAD, -1, 2**64)
 
 
 def spread(numbers: np.ndarray) -> np.ndarray:
-    """Evenly spread keys for small numbers; ``gather`` takes them back."""
+    """Evenly spread keys for small numbers."""
     return numbers.astype(np.uint64) * np.uint64(_SPREAD)
 
 
-def gather(keys: np.ndarray) -> np.ndarray:
-    return keys * np.uint64(_GATHER)
-
-
 def run_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     """Keys of words after the two words of ``context``."""
     return context & _LEADING | mix(context + spread(word + 1)) >> np.uint64(32)
@@ -62,12 +59,17 @@ def off(counts: np.ndarray, d: tuple[float, float, float]) -> np.ndarray:
 
 
 class Model(NamedTuple):
+    """Two words in a row are a pair. Most are followed by one and the same word, and follow one word only; what goes
+    without saying then isn't stored."""
+
     words: HashTable  # count; a word's number is its place here plus 1, and 0 if it is unseen
     total: int  # training tokens
     end: int  # the number of ``END``
-    runs: HashTable = None  # count
-    contexts: HashTable = None  # total, ones, twos, more: of the runs that start with two words, their counts and how many have which
-    pairs: HashTable = None  # kinds: of the runs that end with two words, their number
+    single: HashTable = None  # count, word: of the pairs that one word alone follows
+    contexts: HashTable = None  # total, ones, twos, more: of the other pairs' runs, their counts and how many have which
+    runs: HashTable = None  # count: of the runs that start with those other pairs
+    kinds: HashTable = None  # kinds: of the pairs that end a text or end several runs, the number of runs they end
+    n_pairs: int = 0
     before: HashTable = None  # total, mass: of the pairs that start with a word, their kinds and what is discounted
     after: HashTable = None  # kinds: of the pairs that end with a word, their number
     run_discounts: tuple[float, float, float] = None
@@ -75,58 +77,80 @@ class Model(NamedTuple):
     word_discounts: tuple[float, float, float] = None
     word_mass: float = 0.0  # what is discounted from all words
 
-    def places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Of each token the key of the two before it, the numbers of the one before it and its own, and its count.
+    def pair_keys(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Evenly spread keys of two numbers, with no more leading bits in use than both need."""
+        width = self.words.rows.bit_length()
+        return (first.astype(np.uint64) << np.uint64(width) | second.astype(np.uint64)) * np.uint64(_SPREAD) << np.uint64(64 - 2 * width)
+
+    def pair_numbers(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The two numbers of each pair's key."""
+        width, ones = self.words.rows.bit_length(), (1 << self.words.rows.bit_length()) - 1
+        both = (keys >> np.uint64(64 - 2 * width)) * np.uint64(_GATHER)
+        return (both >> np.uint64(width) & np.uint64(ones)).astype(np.int64), (both & np.uint64(ones)).astype(np.int64)
+
+    def places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Of each token its number and count, and which pair it ends and which it follows, as places among the keys given last.
 
-        Nothing before a text's start counts: there, both are ``END``.
+        Nothing before a text's start counts: there, both words before are ``END``.
         """
         place, count = self.words.find(hashes)
-        word = np.concatenate([[self.end, self.end], place + 1])
-        first, previous, word = word[:-2], word[1:-1], word[2:]
-        starts = np.append(True, hashes[:-1] == END)[:len(word)]
-        return spread(np.where(starts, self.end, first) << 32 | previous), previous, word, count
+        word = np.append(self.end, place + 1)
+        pairs = self.pair_keys(np.append(self.end, word[:-1]), word)
+        distinct, which = np.unique(pairs, return_inverse=True)
+        starts = np.append(True, hashes[:-1] == END)[:len(hashes)]
+        return word[1:], count, which[1:], np.where(starts, which[0], which[:-1]), distinct
 
     def log_probabilities(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """log10 probabilities of tokens, each after the two before it, and their counts in training."""
-        context, previous, word, count = self.places(hashes)
+        word, count, own, context, pairs = self.places(hashes)
         kinds = self.after.find(spread(word))[1]
-        p = ((kinds - off(kinds, self.word_discounts) + self.word_mass / (self.words.rows + 1)) / self.pairs.rows
-             if self.pairs.rows else np.ones(len(word)))
-        seen = self.pairs.find(spread(previous << 32 | word))[1]
-        _, total, mass = self.before.find(spread(previous))
-        p = np.where(total > 0, (seen - off(seen, self.pair_discounts) + mass * p) / np.maximum(total, 1), p)
-        seen = self.runs.find(run_keys(context, word))[1]
-        _, total, *kinds = self.contexts.find(context)
-        mass = sum(n * d for n, d in zip(kinds, self.run_discounts))
-        p = np.where(total > 0, (seen - off(seen, self.run_discounts) + mass * p) / np.maximum(total, 1), p)
+        p = ((kinds - off(kinds, self.word_discounts) + self.word_mass / (self.words.rows + 1)) / self.n_pairs
+             if self.n_pairs else np.ones(len(word)))
+
+        single, times, follower = self.single.find(pairs)
+        several, total, *kinds = self.contexts.find(pairs)
+        seen = np.maximum(self.kinds.find(pairs)[1][own], ((single >= 0) | (several >= 0))[own] & (word != self.end))
+        _, most, mass = self.before.find(spread(self.pair_numbers(pairs)[0]))
+        p = np.where(most[own] > 0, (seen - off(seen, self.pair_discounts) + mass[own] * p) / np.maximum(most[own], 1), p)
+
+        seen = np.where(follower[context] == word, times[context], 0)
+        among = np.flatnonzero(several[context] >= 0)
+        seen[among] = self.runs.find(run_keys(pairs[context[among]], word[among]))[1]
+        mass = off(times, self.run_discounts) + sum(n * d for n, d in zip(kinds, self.run_discounts))
+        total = (total + times)[context]
+        p = np.where(total > 0, (seen - off(seen, self.run_discounts) + mass[context] * p) / np.maximum(total, 1), p)
         return np.log10(p), count
 
 
+def in_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the keys in ascending order, and where in it each distinct key comes first."""
+    order = np.argsort(keys, kind="stable")
+    return order, np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+
+
 def sum_by_key(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
     """Distinct keys, the sums of their counts, and further columns that depend on the key alone."""
     keys, counts, *others = (np.concatenate(x) for x in zip(*parts))
-    order = np.argsort(keys)
-    first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+    order, first = in_order(keys)
     return keys[order][first], np.add.reduceat(counts[order], first), *(x[order[first]] for x in others)
 
 
-def count_in_tasks(docs: DataFrame, text: str, keys, others: tuple[str, ...] = (), most: int = 3 << 20) -> DataFrame:
-    """Keys with their counts; ``keys`` makes them from a block of texts, with the columns ``others`` that go with a key.
+def count_rows(keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for k in range(0, len(keys), 1 << 17):
+        yield pa.RecordBatch.from_arrays([pa.array(x[k:k + (1 << 17)].view(np.int64)) for x in (keys, counts)], names=["key", "count"])
+
 
-    A key comes once from each task, or again whenever the task holds ``most`` keys.
+def count_in_tasks(docs: DataFrame, text: str, keys, passed: Callable[..., Iterator[pa.RecordBatch]] = count_rows,
+                   schema: str = "key long, count long", most: int = 3 << 20) -> DataFrame:
+    """Keys with their counts; ``keys`` makes them from a block of texts, with further columns that go with a key.
+
+    A key comes once from each task, or again whenever the task holds ``most`` keys. ``passed`` makes rows of them.
     """
     ship_package(docs.sparkSession)
     small_batches(docs.sparkSession)
-    names = ["key", "count", *others]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            columns = [x.view(np.int64) for x in sum_by_key(parts)]
-            for k in range(0, len(columns[0]), 1 << 17):
-                yield pa.RecordBatch.from_arrays([pa.array(x[k:k + (1 << 17)]) for x in columns], names=names)
-
         for batch in batches:
             for block in row_blocks(batch, text):
                 found, *more = keys(block.column(text))
@@ -134,38 +158,57 @@ def count_in_tasks(docs: DataFrame, text: str, keys, others: tuple[str, ...] = (
                     parts.append(sum_by_key([(found, np.ones(len(found), np.int64), *more)]))
                     size += len(parts[-1][0])
                 if size > most:
-                    yield from flush()
+                    yield from passed(*sum_by_key(parts))
                     parts, size = [], 0
         if size:
-            yield from flush()
-
-    return docs.select(text).mapInArrow(count, ", ".join(f"{name} long" for name in names))
+            yield from passed(*sum_by_key(parts))
 
+    return docs.select(text).mapInArrow(count, schema)
 
-def write_runs(counted: DataFrame, expected: int, end: int) -> tuple[DataFrame, Callable[[], tuple[HashTable, HashTable]]]:
-    """Store runs and the contexts they start with, while the rows returned are read; then the function opens both tables.
 
-    The rows are the pairs that runs end with (``key``) and after how many different words they stand (``kinds``).
-    Nothing stands before a text's start, so pairs there have their count.
-    """
-    def summary(table: pa.Table, save: Callable) -> pa.RecordBatch:
-        context, word, n = (table[c].to_numpy() for c in ("context", "word", "count"))
-        key, n, context, word = sum_by_key([(run_keys(context.view(np.uint64), word), n, context.view(np.uint64), word)])
-        save("runs", key, count=n)
-        order = np.argsort(context)
-        first = np.flatnonzero(np.diff(context[order], prepend=~context[order[:1]]))
-        of = lambda x: np.add.reduceat(x[order].astype(np.int64), first)
-        save("contexts", context[order][first], total=of(n), ones=of(n == 1), twos=of(n == 2), more=of(n > 2))
-        previous = (gather(context) & np.uint64(2**32 - 1)).astype(np.int64)
-        key, kinds = sum_by_key([(spread(previous << 32 | word), np.where(previous == end, n, 1))])
-        return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(kinds)], names=["key", "kinds"])
-
-    tables = {"runs": ["count"], "contexts": ["total", "ones", "twos", "more"]}
-    return shard_writer(counted.drop("key"), "context", tables, expected, summary, "key long, kinds long")
+def count_runs(docs: DataFrame, text: str, numbers: Model, bits: int) -> tuple[Model, list[int]]:
+    """The model with its runs and pairs, and how many pairs end 1 to 4 runs."""
+    def keys(texts: pa.Array) -> tuple[np.ndarray, ...]:
+        word, _, _, context, pairs = numbers.places(tokens(texts)[0])
+        return run_keys(pairs[context], word), pairs[context], word
+
+    def store_runs(save: Callable, context: np.ndarray, n: np.ndarray, word: np.ndarray) -> Iterator[pa.RecordBatch]:
+        key, n, context, word = sum_by_key([(run_keys(context, word), n, context, word.astype(np.int64))])
+        order, first = in_order(context)
+        size = np.diff(first, append=len(order))
+        alone, several = order[first[size == 1]], first[size > 1]
+        save("single", context[alone], count=n[alone], word=word[alone])
+        of = lambda x: np.add.reduceat(x[order].astype(np.int64), first)[size > 1]
+        save("contexts", context[order[several]], total=of(n), ones=of(n == 1), twos=of(n == 2), more=of(n > 2))
+        rest = np.ones(len(key), bool)
+        rest[alone] = False
+        save("runs", key[rest], count=n[rest])
+        # Nothing stands before a text's start, so pairs there have their count.
+        previous = numbers.pair_numbers(context)[1]
+        yield shard_blocks(bits, *sum_by_key([(numbers.pair_keys(previous, word), np.where(previous == numbers.end, n, 1))]))
+
+    def store_kinds(save: Callable, pair: np.ndarray, kinds: np.ndarray, _) -> Iterator[pa.RecordBatch]:
+        pair, kinds = sum_by_key([(pair, kinds)])
+        told = (kinds > 1) | (numbers.pair_numbers(pair)[1] == numbers.end)
+        save("kinds", pair[told], kinds=kinds[told])
+        yield pa.RecordBatch.from_arrays([pa.array([len(pair)]), *(pa.array([int((kinds == k).sum())]) for k in range(1, 5))],
+                                         names=["n", "n1", "n2", "n3", "n4"])
+
+    runs = count_in_tasks(docs, text, keys, lambda _, n, context, word: iter([shard_blocks(bits, context, n, word)]), BLOCKS, 1 << 20)
+    tables = {"single": ["count", "word"], "contexts": ["total", "ones", "twos", "more"], "runs": ["count"]}
+    pairs, runs_opened = write_shards(runs, bits, tables, store_runs, BLOCKS)
+    done, kinds_opened = write_shards(pairs, bits, {"kinds": ["kinds"]}, store_kinds, "n long, n1 long, n2 long, n3 long, n4 long")
+    n_pairs, *found = (n or 0 for n in done.agg(*map(F.sum, done.columns)).first())
+    return numbers._replace(**dict(zip(tables, runs_opened())), kinds=kinds_opened()[0], n_pairs=n_pairs), found
 
 
 def train(docs: DataFrame, text: str = "text") -> Model:
     """Count all texts. Two passes: the words first, then the runs of their numbers."""
+    with shuffles_removed(docs.sparkSession):
+        return _train(docs, text)
+
+
+def _train(docs: DataFrame, text: str) -> Model:
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     words = write_table(count_in_tasks(docs, text, lambda texts: tokens(texts)[:1]), "words", size // 20)
@@ -185,42 +228,37 @@ def train(docs: DataFrame, text: str = "text") -> Model:
 
     total = int(over(words, "total long", lambda key, n: batch(total=[int(n.sum())])).agg(F.sum("total")).first()[0] or 0)
     numbers = Model(words, total, int(words.find(np.array([END]))[0][0]) + 1)
+    model, found = count_runs(docs, text, numbers, shard_bits(size // 5))
+    d = discounts(found)
 
-    def keys(texts: pa.Array) -> tuple[np.ndarray, ...]:
-        context, _, word, _ = numbers.places(tokens(texts)[0])
-        return run_keys(context, word), context, word
-
-    ends, opened = write_runs(count_in_tasks(docs, text, keys, ("context", "word"), 1 << 20), size // 5, numbers.end)
-    pairs = write_table(ends, "pairs", size // 8)
-    runs, contexts = opened()
-
-    def discounts_of(table: HashTable) -> tuple[float, float, float]:
+    def discounts_of(*tables: HashTable) -> tuple[float, float, float]:
         names = [f"n{k}" for k in range(1, 5)]
-        found = over(table, ", ".join(f"{name} long" for name in names), lambda key, n, *_: batch(
-            **{name: [int((n == k).sum())] for k, name in enumerate(names, 1)})).agg(*map(F.sum, names)).first()
-        return discounts([n or 0 for n in found])
-
-    def by_word(key: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        pair = gather(key)
-        return batch(first=(pair >> np.uint64(32)).astype(np.int64), last=(pair & np.uint64(2**32 - 1)).astype(np.int64), n=n)
-
-    counted = over(pairs, "first long, last long, n long", by_word)
-    d = discounts_of(pairs)
-    taken = F.when(F.col("n") == 1, d[0]).when(F.col("n") == 2, d[1]).otherwise(d[2])
-
-    def spread_key(df: DataFrame, columns: str) -> DataFrame:
-        """Spread the numbers in column ``key``."""
-        return df.mapInArrow(lambda batches: (
-            pa.RecordBatch.from_arrays([pa.array(spread(b.column(0).to_numpy()).view(np.int64)), *b.columns[1:]], names=b.schema.names)
-            for b in batches), f"key long, {columns}")
-
-    before = spread_key(counted.groupBy(F.col("first").alias("key")).agg(F.sum("n").alias("total"), F.sum(taken).alias("mass")), "total long, mass double")
-    after = spread_key(counted.groupBy(F.col("last").alias("key")).agg(F.count("*").alias("kinds")), "kinds long")
-    before, after = write_table(before, "before", words.rows), write_table(after, "after", words.rows)
+        counted = [over(table, ", ".join(f"{name} long" for name in names), lambda key, n, *_: batch(
+            **{name: [int((n == k).sum())] for k, name in enumerate(names, 1)})).agg(*map(F.sum, names)).first() for table in tables]
+        return discounts([sum(n or 0 for n in column) for column in zip(*counted)])
+
+    def of_words(place: int, values: Callable[..., tuple[np.ndarray, ...]], **columns: str) -> DataFrame:
+        """Sums over all pairs, by their first or last word. ``values`` gets how many runs each pair ends and is 0 for none."""
+        def summary(key: np.ndarray, *found: np.ndarray, told: bool) -> pa.RecordBatch:
+            pair = numbers.pair_numbers(key)
+            known = pair[1] != numbers.end  # pairs that don't end a text are followed by a word, so they are counted once there
+            new = values(found[0]) if told else values(known.astype(np.int64))
+            if told:
+                new = [x - once * known for x, once in zip(new, values(np.ones(len(key), np.int64)))]
+            words = spread(pair[place])
+            order, first = in_order(words)
+            return batch(key=words[order][first].view(np.int64), **{name: np.add.reduceat(x[order], first) for name, x in zip(columns, new)})
+        schema = ", ".join(["key long", *(f"{name} {kind}" for name, kind in columns.items())])
+        return reduce(DataFrame.union, (over(table, schema, partial(summary, told=table is model.kinds))
+                                        for table in (model.single, model.contexts, model.kinds)))
+
+    # A word has rows from every shard of the pairs, so there are far more rows than words.
+    before = write_table(of_words(0, lambda n: (n, off(n, d)), total="long", mass="double"), "before", model.n_pairs)
+    after = write_table(of_words(1, lambda n: (np.minimum(n, 1),), kinds="long"), "after", model.n_pairs)
     word_discounts = discounts_of(after)
     mass = over(after, "mass double", lambda key, n: batch(mass=[float(off(n, word_discounts).sum())])).agg(F.sum("mass")).first()[0]
-    return numbers._replace(runs=runs, contexts=contexts, pairs=pairs, before=before, after=after, run_discounts=discounts_of(runs),
-                            pair_discounts=d, word_discounts=word_discounts, word_mass=mass or 0.0)
+    return model._replace(before=before, after=after, run_discounts=discounts_of(model.single, model.runs), pair_discounts=d,
+                          word_discounts=word_discounts, word_mass=mass or 0.0)
 
 
 def score(docs: DataFrame, model: Model, text: str = "text", keep_text: bool = True) -> DataFrame:
