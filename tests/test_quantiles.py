@@ -3,6 +3,8 @@
 import datetime as dt
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.operators import cleaning, quantiles
 from ledgerflow.plans import jobs
@@ -55,3 +57,12 @@ def test_exact_quantiles_without_a_sort_of_all_rows(spark):
     assert found.keys() == amounts.keys()
     for user, own in amounts.items():
         assert np.allclose([found[user][name] for name in probs], np.quantile(own, list(probs.values())), rtol=1e-12)
+
+
+def test_the_cut_off_of_all_scores_leaves_them_where_they_are(spark, capsys):
+    scores = spark.range(50000).select(F.lit(1).alias("_k"), F.rand(3).alias("_neg"))
+    found = cleaning.exact_quantiles(scores, {"p": 0.05}, key="_k", value="_neg", few_keys=True)
+    assert found.first()["p"] == pytest.approx(np.quantile(scores.toPandas()["_neg"], 0.05))
+    found.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "BuildRight" in plan and "BuildLeft" not in plan and "CartesianProduct" not in plan
