@@ -10,10 +10,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import forest, models, regression, textmodel
+from ledgerflow.operators import cleaning, forest, models, regression, textmodel
 from ledgerflow.operators.cleaning import iqr_bounds
-from ledgerflow.operators.ordering import ordered_rank
+from ledgerflow.operators.ordering import in_position, ordered_rank
 from ledgerflow.plans import jobs
+from ledgerflow.plans.defaults import AS_OF
 from tests.helpers import folder
 
 
@@ -177,6 +178,29 @@ def test_ordered_rank_equals_row_number_with_a_hot_key(spark, partitions):
     assert np.allclose(got["run"].to_numpy(), exp["run"].to_numpy())
 
 
+def test_positions_come_with_rows_in_order_also_for_a_key_held_by_several_tasks(spark):
+    rows = spark.range(60000).select("id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 997 + 1).alias("k"), (F.xxhash64("id") % 1000).alias("t"))
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")  # so few rows would all come to one task
+    try:
+        got = in_position(rows, "k", ["t", "id"]).withColumn("task", F.spark_partition_id()).toPandas()
+    finally:
+        spark.conf.set(merging, before)
+    assert got.query("k == 0")["task"].nunique() > 1
+    assert got.equals(got.sort_values(["k", "t", "id"]).reset_index(drop=True))
+    assert (got["position"] == got.groupby("k").cumcount()).all()
+
+
+def test_no_task_of_the_ledger_holds_many_expenses_however_well_they_compress(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "TASK_ROWS", 100)
+    # expenses made up for the test, all alike but for their user
+    rows = spark.range(20000).selectExpr("id", "id % 500 as user_id", "timestamp_ntz'2025-01-01 10:00:00' as date", "double(id div 500 + 1) as amount",
+                                         "'coffee' as description", "'Food' as category")
+    whole = cleaning.build_ledger(rows, AS_OF, position=False)
+    assert whole.count() == 20000 and whole.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 500
+
+
 def test_approximate_quartiles_are_close_in_rank(spark, small):
     rows = jobs.read_table(spark, small, "expenses").filter("amount > 0 AND NOT isnan(amount)").select("id", "user_id", "amount")
     approx = iqr_bounds(rows, exact=False).toPandas().set_index("user_id")
