@@ -222,3 +222,16 @@ def test_category_labels_do_not_depend_on_case(spark, tmp_path):
     found = jobs.train_category_model(spark, str(tmp_path)).toPandas()
     assert set(found["label"]) == set(found["predicted"]) == set(words)
     assert (found["label"] == found["predicted"]).all()
+
+
+def test_scores_from_tables_equal_those_down_the_trees():
+    rng = np.random.default_rng(5)
+    rows = pd.DataFrame({"tree": np.repeat(np.arange(30), 200), "z_amount": rng.lognormal(size=6000).round(1),
+                         "z_code": rng.integers(0, 4, 6000) / 3, "z_weekday": rng.integers(0, 7, 6000) / 2})
+    grow = forest._grow(1, 8)
+    grown = forest.Forest(pd.concat([grow(part) for _, part in rows.groupby("tree")]), 200)
+    x = rows[forest.FEATURES].to_numpy()
+    x = np.concatenate([x, x, [[np.nan, 0.0, 0.5], [np.inf, 1.0, 0.0], [-np.inf, 1.0, 3.0]]])
+    x[:500, 0] = rng.choice(grown.cuts, 500)  # on a threshold
+    assert np.array_equal(grown.score(x), grown.walk(x))
+    assert len(grown.tables) == 28
