@@ -235,3 +235,23 @@ def test_scores_from_tables_equal_those_down_the_trees():
     x[:500, 0] = rng.choice(grown.cuts, 500)  # on a threshold
     assert np.array_equal(grown.score(x), grown.walk(x))
     assert len(grown.tables) == 28
+
+
+def test_the_classifier_is_fitted_in_as_many_tasks_as_run_at_once(spark, monkeypatch):
+    fitted_on = []
+
+    class Regression(textmodel.LogisticRegression):
+        def fit(self, data):
+            fitted_on.append(data)
+            return super().fit(data)
+
+    monkeypatch.setattr(textmodel, "LogisticRegression", Regression)
+    words = ["coffee beans", "train ticket", "coffee cup", "bus ticket home"]
+    rows = spark.createDataFrame([(i, words[i % 4], "Food" if i % 2 == 0 else "Transport") for i in range(80)], "_rid long, text string, category string")
+    model = textmodel.train_text_model(rows.repartition(5 * spark.sparkContext.defaultParallelism))
+    data = fitted_on[0]
+    assert data.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    weights = textmodel.tfidf_weights(textmodel.terms(rows, "_rid", model.stop_words), model.vocabulary, "_rid")
+    expected = textmodel.vectors(weights, rows.select("_rid"), "_rid", model.size).select("_rid", vector_to_array("features").alias("x"))
+    found = data.select("_rid", vector_to_array("features").alias("x"))
+    np.testing.assert_allclose(*(np.stack(d.orderBy("_rid").toPandas()["x"]) for d in (found, expected)), rtol=1e-12)
