@@ -255,3 +255,13 @@ def test_the_classifier_is_fitted_in_as_many_tasks_as_run_at_once(spark, monkeyp
     expected = textmodel.vectors(weights, rows.select("_rid"), "_rid", model.size).select("_rid", vector_to_array("features").alias("x"))
     found = data.select("_rid", vector_to_array("features").alias("x"))
     np.testing.assert_allclose(*(np.stack(d.orderBy("_rid").toPandas()["x"]) for d in (found, expected)), rtol=1e-12)
+
+
+def test_no_task_of_the_category_regressors_holds_many_rows(spark, small, monkeypatch):
+    ledger = jobs.ledger_table(spark, small)
+    expected = models.train_category_regressors(ledger).orderBy("user_id", "category").toPandas()
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(cleaning, "TASK_ROWS", ledger.count() // tasks)
+    assert models.category_points(ledger).rdd.getNumPartitions() >= tasks
+    found = models.train_category_regressors(ledger).orderBy("user_id", "category").toPandas()
+    pd.testing.assert_frame_equal(found, expected, rtol=1e-6, atol=1e-6)
