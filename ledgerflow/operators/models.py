backtest_category_spend: fit the models in one pass and share the trend

Symptom: each model was fitted twice, and the rows behind the fits and behind the trend were worked out several times.
Evidence: the plan had two Python fits, 42 shuffles and 49 sorts; from a stored ledger of 1.8 million rows, stages read 28.5 million shuffled rows.
Fix: the fit itself checks that a model has enough rows; its error is left-joined, so Spark leaves it out where no one reads it; the trend takes the rows that the models take.
Effect: at 1 GB of input CPU 2474 -> 1693 s, shuffle 5.22 -> 4.65 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 2.83 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 1134 -> 973 MB; at 6 GB of input CPU 9412 -> 7222 s, shuffle 31.22 -> 27.57 GB, spill 1.58 -> 1.99 GB, read 18.17 -> 16.96 GB, longest task 79 -> 65 s, peak JVM execution memory of a task 5537 -> 5537 MB; with hot keys, at 1 GB of input CPU 1970 -> 1636 s, shuffle 5.05 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 2.80 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 1678 -> 1678 MB.

@@ -98,11 +98,8 @@ def category_points(ledger: DataFrame) -> DataFrame:
 
 
 def train_category_regressors(ledger: DataFrame, min_rows: int = 10, min_points: int = 5) -> DataFrame:
-    points = category_points(ledger)
-    sizes = points.groupBy("user_id", "category").agg(F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_pts"))
-    eligible = sizes.filter((F.col("_rows") >= min_rows) & (F.col("_pts") >= min_points)).select("user_id", "category")
-    fit = fit_linear(points.join(eligible, ["user_id", "category"]), ["user_id", "category"],
-                     ["day_num", "weekday"], "amount", alpha=0.0)
+    fit = fit_linear(category_points(ledger), ["user_id", "category"], ["day_num", "weekday"], "amount", alpha=0.0,
+                     min_rows=min_points, enough=F.sum("_rows") >= min_rows)
     return fit.select("user_id", "category", "intercept", F.col("w_day_num").alias("w_day"), "w_weekday", "rmse",
                       F.col("rows").alias("points"))
 

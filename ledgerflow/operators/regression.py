@@ -9,17 +9,18 @@ batch are solved at once with numpy. Residual errors are a second grouped pass.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.session import ship_package
 
 
-def _moments(df: DataFrame, keys: list[str], features: list[str], label: str) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("_n"), F.avg(label).alias(f"_m_{label}")]
+def _moments(df: DataFrame, keys: list[str], features: list[str], label: str, enough: Column) -> DataFrame:
+    aggs = [enough.alias("_enough"), F.count(F.lit(1)).alias("_n"), F.avg(label).alias(f"_m_{label}")]
     aggs += [F.avg(f).alias(f"_m_{f}") for f in features]
     for i, a in enumerate(features):
         for b in features[i:]:
@@ -29,15 +30,18 @@ def _moments(df: DataFrame, keys: list[str], features: list[str], label: str) ->
 
 
 def fit_linear(df: DataFrame, keys: Sequence[str], features: Sequence[str], label: str, alpha: float = 0.0,
-               min_rows: int = 1) -> DataFrame:
+               min_rows: int = 1, enough: Column | None = None) -> DataFrame:
     """Per key: intercept and weights minimising squared error + alpha * ||w||^2 (intercept not penalised).
 
-    With ``alpha = 0`` and a singular system the minimum-norm weights are returned.
+    With ``alpha = 0`` and a singular system the minimum-norm weights are returned. Keys with a null, fewer than
+    ``min_rows`` rows or an aggregate condition ``enough`` that does not hold get no model.
     Output: keys, ``intercept``, ``w_<feature>``..., ``rmse`` and ``rows``.
     """
     keys, features = list(keys), list(features)
     k = len(features)
-    moments = _moments(df, keys, features, label).filter(F.col("_n") >= min_rows)
+    df = df.where(reduce(Column.__and__, (F.col(c).isNotNull() for c in keys)))
+    moments = _moments(df, keys, features, label, F.lit(True) if enough is None else enough) \
+        .filter((F.col("_n") >= min_rows) & F.col("_enough")).drop("_enough")
     out_schema = T.StructType([df.schema[c] for c in keys]
                               + [T.StructField("intercept", T.DoubleType())]
                               + [T.StructField(f"w_{f}", T.DoubleType()) for f in features]
@@ -74,7 +78,8 @@ def fit_linear(df: DataFrame, keys: Sequence[str], features: Sequence[str], labe
         pred = pred + F.col(f"w_{f}") * F.col(f)
     err = df.join(coef, keys).groupBy(*keys).agg(
         F.sqrt(F.avg(F.pow(F.col(label) - pred, 2))).alias("rmse"))
-    return coef.join(err, keys)
+    # Every model has an error, but only after a left join can Spark leave out the second pass where no one reads it.
+    return coef.join(err, keys, "left")
 
 
 def pandas_ridge(x: np.ndarray, y: np.ndarray, alpha: float) -> tuple[float, np.ndarray]:

@@ -863,8 +863,10 @@ def backtest_category_spend(spark, folder, as_of: dt.datetime = AS_OF, days: int
     """Both forecasts of category spend made ``days`` days before ``as_of``, next to what was then spent."""
     cutoff = as_of - dt.timedelta(days=days)
     known = _ledger(spark, folder, cutoff)
+    # The model falls back to the same trend. From the same rows, dealt alike, Spark moves them once for both.
+    dealt = models.by_category(known.select("user_id", "category", "date", "amount"))
     return outcomes.backtest(models.model_category_spend(known, models.train_category_regressors(known), days),
-                             allocation.trend_category_spend(known, days), _ledger(spark, folder, as_of), cutoff)
+                             allocation.trend_category_spend(dealt, days), _ledger(spark, folder, as_of), cutoff)
 
 
 def train_allocation_model(spark, folder):

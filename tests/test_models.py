@@ -54,6 +54,23 @@ def test_least_squares_minimum_norm_when_singular(spark):
     assert math.isclose(got["intercept"], 1.0, abs_tol=1e-9)
 
 
+def test_fits_without_null_keys_and_with_enough_rows(spark):
+    """Rows made up for the test: a null key, a key with too few rows, one whose weights are too small, and one to fit."""
+    sizes = {None: (9, 1), 1: (2, 5), 2: (6, 1), 3: (6, 2)}
+    rows = [(key, float(d), 3.0 * d + 1, weight) for key, (days, weight) in sizes.items() for d in range(days)]
+    df = spark.createDataFrame(rows, "k long, x double, y double, weight long")
+    got = regression.fit_linear(df, ["k"], ["x"], "y", min_rows=3, enough=F.sum("weight") >= 10).collect()
+    assert [(r.k, r.rows) for r in got] == [(3, 6)]
+    assert math.isclose(got[0].w_x, 3.0) and got[0].rmse < 1e-9
+    assert {r.k for r in regression.fit_linear(df, ["k"], ["x"], "y").collect()} == {1, 2, 3}
+
+
+def test_predictions_fit_each_model_once(spark, small):
+    """Predictions do not read the models' errors, which take a second pass over the rows."""
+    for found in (jobs.model_category_spend(spark, small), jobs.backtest_category_spend(spark, small)):
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInPandas") == 1
+
+
 def test_depletion_model_per_user(spark, small):
     feats = jobs.depletion_features(spark, small).toPandas()
     fit = jobs.train_depletion_model(spark, small).toPandas().set_index("user_id")
