@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from ledgerflow.operators import budget
+from ledgerflow.operators import anomaly, budget, insights, stats
 
 
 def test_summary_deals_the_ledger_once(spark):
@@ -17,3 +17,13 @@ def test_summary_deals_the_ledger_once(spark):
         1: (4, 16.0, 2, 3), 2: (2, 9.0, 1, 0), 3: (1, 6.0, 0, None), None: (2, 7.0, 2, 1)}
     plan = budget.ledger_summary(ledger)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("hashpartitioning(") == 1
+
+
+def test_burn_rate_deals_by_day_for_consistency_only(spark):
+    """One row made up for the test; only the daily totals need a shuffle by user and day."""
+    ledger = spark.createDataFrame([(1, 1, dt.datetime(2025, 3, 1), 10.0, "lunch", "Food", 0)],
+                                   "user_id long, row_id long, date timestamp_ntz, amount double, description string, category string, position long")
+    found = insights.burn_rate(budget.ledger_summary(ledger), stats.spending_consistency(stats.daily_totals(ledger)), anomaly.list_anomalies(ledger))
+    assert found.first().daily_burn_rate == 10.0
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Initial Plan")[-1].count("hashpartitioning(") == 4
